@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from umzug.functions.cleansing import (hobby_name_of, hobby_parts, hobby_score_of, interest_labels,
+from umzug.functions.cleansing import (HOBBY_SCORE_REGEX, hobby_name_of, hobby_parts, hobby_score_of, interest_labels,
                                        parse_birthdate, recode_gender, split_address, split_name)
 from umzug.functions.text import digits_only, email_key
 
@@ -49,9 +49,16 @@ def cleanse_profile_rows(sheet: DataFrame) -> DataFrame:
     return sheet.select("src_file", "row_num", *cleanse_columns(sheet))
 
 
-def _score_over_100(part: Column) -> Column:
-    score = hobby_score_of(part)
-    return score.isNull() & hobby_name_of(part).isNotNull() | (score > 100)
+def _parse_part(part: Column) -> Column:
+    """(name, digits) of a rated-hobby part; both NULL when malformed."""
+    return F.struct(hobby_name_of(part).alias("name"),
+                    F.regexp_extract(part, HOBBY_SCORE_REGEX, 2).alias("digits"))
+
+
+def _score_over_100(parsed: Column) -> Column:
+    # Compare digit strings so that scores beyond the integer range count too.
+    digits = F.regexp_replace(parsed["digits"], "^0+", "")
+    return parsed["name"].isNotNull() & ((F.length(digits) > 3) | (digits.try_cast("int") > 100))
 
 
 def assess_sheet_rows(sheet: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ def assess_sheet_rows(sheet: DataFrame) -> DataFrame:
     cleansed = sheet.select(
         "src_file", "row_num", "hobbies", "interested_in",
         F.col("email").alias("raw_email"),
-        hobby_parts("hobbies").alias("_parts"),
+        F.transform(hobby_parts("hobbies"), _parse_part).alias("_parts"),
         interest_labels("interested_in").alias("_interests"),
         *cleanse_columns(sheet))
     too_long = F.lit(False)
@@ -71,7 +78,7 @@ def assess_sheet_rows(sheet: DataFrame) -> DataFrame:
         too_long = too_long | F.coalesce(F.length(c) > MAX_TEXT, F.lit(False))
     too_long = (too_long
                 | F.exists("_interests", lambda label: F.length(label) > MAX_TEXT)
-                | F.exists("_parts", lambda p: F.coalesce(F.length(hobby_name_of(p)) > MAX_TEXT, F.lit(False))))
+                | F.exists("_parts", lambda p: F.coalesce(F.length(p["name"]) > MAX_TEXT, F.lit(False))))
     checks = {
         "email_too_long": F.length("email") > MAX_EMAIL,
         "missing_email": F.col("raw_email").isNull(),

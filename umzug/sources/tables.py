@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Raw inputs of the migration, one Parquet table each.
 SOURCE_TABLES = ("profile_sheet", "hobby_xml", "user_docs", "photo_uploads", "account_requests")
@@ -15,6 +16,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than that.
+
+    A file with one large row group is read by one task; cleansing and
+    parsing are CPU-bound per row, so such inputs are dealt out round-robin.
+    Inputs of many files already have enough splits and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # The always-true partition-id filter is non-deterministic, so the
+        # optimizer keeps later filters on cleansed columns above the deal
+        # instead of evaluating them in the single scan task.
+        return df.repartition(cores).where(F.spark_partition_id() >= 0)
+    return df
+
+
 @dataclass(frozen=True)
 class Sources:
     """Lazily read raw source tables of one delivery folder."""
@@ -23,7 +40,7 @@ class Sources:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return spread(read_table(self.spark, self.folder, name))
 
     @property
     def profile_sheet(self) -> DataFrame:
