@@ -17,7 +17,7 @@ from umzug.plans.sheet import sheet_hobby_scores as _hobby_scores
 
 
 def _m(spark: SparkSession, folder: str) -> Migration:
-    return Migration.from_folder(spark, folder)
+    return Migration.from_folder(spark, folder).materialized()
 
 
 # ---- generic rule checks over any table ----------------------------------

@@ -16,9 +16,15 @@ from umzug.plans.sheet import sheet_hobby_scores as _hobby_scores
 
 
 def _m(spark: SparkSession, folder: str) -> Migration:
+    """The model computed straight from the raw tables (for row-wise jobs)."""
     return Migration.from_folder(spark, folder)
 
 
+def _built(spark: SparkSession, folder: str) -> Migration:
+    """The model over the written target tables of this delivery."""
+    return Migration.from_folder(spark, folder).materialized()
+
+
 # ---- scans ---------------------------------------------------------------
 
 def scan_profile_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +61,7 @@ def sheet_hobby_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_interest_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (user e-mail, gender label) interests of accepted rows."""
-    return _m(spark, folder).interest_pairs
+    return _built(spark, folder).interest_pairs
 
 
 def xml_hobby_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,74 +93,74 @@ def quarantine_document_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_genders(spark: SparkSession, folder: str) -> DataFrame:
     """The gender dictionary."""
-    return _m(spark, folder).genders
+    return _built(spark, folder).genders
 
 
 def build_hobbies(spark: SparkSession, folder: str) -> DataFrame:
     """The hobby dictionary over rated and own hobbies."""
-    return _m(spark, folder).hobbies
+    return _built(spark, folder).hobbies
 
 
 def build_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users merged from sheets and XML by e-mail key."""
-    return _m(spark, folder).users
+    return _built(spark, folder).users
 
 
 def build_user_interests(spark: SparkSession, folder: str) -> DataFrame:
     """The user-to-gender interest bridge with surrogate ids."""
-    return _m(spark, folder).user_interests
+    return _built(spark, folder).user_interests
 
 
 def build_hobby_preferences(spark: SparkSession, folder: str) -> DataFrame:
     """Users' hobby ratings, the first score per user and hobby winning."""
-    return _m(spark, folder).hobby_preferences
+    return _built(spark, folder).hobby_preferences
 
 
 def build_user_hobbies(spark: SparkSession, folder: str) -> DataFrame:
     """The bridge of users' own hobbies."""
-    return _m(spark, folder).user_hobbies
+    return _built(spark, folder).user_hobbies
 
 
 def build_likes(spark: SparkSession, folder: str) -> DataFrame:
     """Likes between known users, first per directed pair."""
-    return _m(spark, folder).likes
+    return _built(spark, folder).likes
 
 
 def build_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages between known users without key repeats."""
-    return _m(spark, folder).messages
+    return _built(spark, folder).messages
 
 
 def skipped_edges_log(spark: SparkSession, folder: str) -> DataFrame:
     """Likes and messages skipped for an unknown endpoint."""
-    return _m(spark, folder).skipped_edges
+    return _built(spark, folder).skipped_edges
 
 
 def build_friendships(spark: SparkSession, folder: str) -> DataFrame:
     """Undirected friendships between distinct known users."""
-    return _m(spark, folder).friendships
+    return _built(spark, folder).friendships
 
 
 def build_pictures(spark: SparkSession, folder: str) -> DataFrame:
     """Pictures of known users with one profile picture each."""
-    return _m(spark, folder).pictures.drop("content")
+    return _built(spark, folder).pictures.drop("content")
 
 
 # ---- importers -----------------------------------------------------------
 
 def import_profile_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Users as the workbook import leaves them (sheets only)."""
-    return _m(spark, folder).sheet_users
+    return _built(spark, folder).sheet_users
 
 
 def import_hobby_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Own (user, hobby) pairs loaded from the XML elements."""
-    return _m(spark, folder).user_hobbies
+    return _built(spark, folder).user_hobbies
 
 
 def import_user_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Attempted, inserted and skipped counts of the document import."""
-    m = _m(spark, folder)
+    m = _built(spark, folder)
     attempted = (m.resolved_likes.select(F.lit("likes").alias("kind"))
                  .unionByName(m.resolved_messages.select(F.lit("messages").alias("kind")))
                  .groupBy("kind").agg(F.count(F.lit(1)).alias("attempted")))

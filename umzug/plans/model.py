@@ -7,6 +7,8 @@ a plan, built once per object and evaluated only when a job runs it.
 
 from __future__ import annotations
 
+import hashlib
+import pathlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +24,43 @@ from umzug.plans.sheet import (USER_ATTRIBUTES, accepted_sheet_rows, assess_shee
 from umzug.plans.xml_hobbies import xml_hobby_slots, xml_people
 from umzug.sources.documents import scan_user_documents
 from umzug.sources.sheets import scan_profile_sheets
-from umzug.sources.tables import Sources
+from umzug.session import checkpoint_dir
+from umzug.sources.tables import SOURCE_TABLES, Sources
 from umzug.sources.xml_users import scan_xml_users
 
 USER_COLUMNS = ["email", *USER_ATTRIBUTES]
 
+# Tables the migration writes once per delivery, in dependency order; later
+# tables are computed from the written earlier ones.
+STORED_TABLES: list[str] = []
+
+
+def stored(fn):
+    """A model table that is read back from the written migration when present."""
+    name = fn.__name__
+    STORED_TABLES.append(name)
+
+    def getter(self):
+        if name not in self._tables:
+            self._tables[name] = self._read_stored(name) if self.store else None
+            if self._tables[name] is None:
+                self._tables[name] = fn(self)
+        return self._tables[name]
+
+    getter.__doc__ = fn.__doc__
+    return property(getter)
+
+
+def _code_fingerprint() -> str:
+    digest = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parent.parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+_CODE = _code_fingerprint()
+
 # Source ranks in the default load order; later sources win name conflicts.
 SHEET_RANK, XML_RANK = 0, 1
 
@@ -58,21 +92,72 @@ def merge_people(sheet_people: DataFrame, xml_names: DataFrame | None) -> DataFr
 class Migration:
     """Target tables of one migration run over one delivery folder."""
 
-    def __init__(self, sources: Sources, run_ts: str = "2025-01-01 00:00:00"):
+    def __init__(self, sources: Sources, run_ts: str = "2025-01-01 00:00:00", store: str | None = None):
         self.sources = sources
         self.spark: SparkSession = sources.spark
         self.run_ts = run_ts
+        self.store = store
+        self._tables: dict[str, DataFrame | None] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> "Migration":
         return cls(Sources(spark, folder), **kwargs)
 
+    # ---- written tables ---------------------------------------------------
+    def _fs(self, path: str):
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def source_fingerprint(self) -> str:
+        """Hash of the source files (paths, sizes, times), the run time and the code."""
+        digest = hashlib.sha1(f"{self.sources.folder}|{self.run_ts}|{_CODE}".encode())
+        for name in SOURCE_TABLES:
+            p, fs = self._fs(f"{self.sources.folder.rstrip('/')}/{name}.parquet")
+            if not fs.exists(p):
+                continue
+            files = fs.listFiles(p, True)
+            listing = []
+            while files.hasNext():
+                st = files.next()
+                listing.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+            digest.update("\n".join(sorted(listing)).encode())
+        return digest.hexdigest()[:20]
+
+    def _read_stored(self, name: str) -> DataFrame | None:
+        path = f"{self.store}/{name}"
+        p, fs = self._fs(f"{self.store}/_COMPLETE")
+        if not fs.exists(p):
+            return None
+        return self.spark.read.parquet(path)
+
+    def materialized(self, base: str | None = None) -> "Migration":
+        """This migration with its tables written under ``base`` (once per delivery).
+
+        ``base`` defaults to the shared checkpoint folder.  The folder name is
+        the fingerprint of the sources, so a changed delivery is built anew;
+        a build that stopped half way is rewritten from the start, and a
+        ``_COMPLETE`` marker is written last.
+        """
+        base = base or f"{checkpoint_dir(self.spark)}/umzug-tables"
+        store = f"{base.rstrip('/')}/{self.source_fingerprint()}"
+        built = Migration(self.sources, run_ts=self.run_ts, store=store)
+        marker, fs = self._fs(f"{store}/_COMPLETE")
+        if fs.exists(marker):
+            return built
+        for name in STORED_TABLES:
+            df = getattr(built, name)
+            df.write.mode("overwrite").parquet(f"{store}/{name}")
+            built._tables[name] = self.spark.read.parquet(f"{store}/{name}")
+        fs.create(marker, True).close()
+        return Migration(self.sources, run_ts=self.run_ts, store=store)
+
     # ---- sheet path -------------------------------------------------------
     @cached_property
     def sheet(self) -> DataFrame:
         return scan_profile_sheets(self.sources.profile_sheet)
 
-    @cached_property
+    @stored
     def assessed_sheet(self) -> DataFrame:
         return assess_sheet_rows(self.sheet)
 
@@ -85,12 +170,12 @@ class Migration:
         """Rated hobbies of accepted rows with the row's e-mail key."""
         return sheet_hobby_scores(self.accepted_sheet, keep=("email",))
 
-    @cached_property
+    @stored
     def interest_pairs(self) -> DataFrame:
         return sheet_interest_pairs(self.accepted_sheet)
 
     # ---- XML path ---------------------------------------------------------
-    @cached_property
+    @stored
     def xml_users(self) -> DataFrame:
         return scan_xml_users(self.sources.hobby_xml)
 
@@ -103,7 +188,7 @@ class Migration:
         return xml_people(self.xml_users)
 
     # ---- dictionaries -----------------------------------------------------
-    @cached_property
+    @stored
     def genders(self) -> DataFrame:
         """(id, label) over own genders and interest labels of accepted rows."""
         labels = (self.accepted_sheet.select(F.col("gender").alias("label"))
@@ -111,7 +196,7 @@ class Migration:
                   .where(F.col("label").isNotNull()).distinct())
         return assign_dense_ids(labels, ["label"]).select("id", "label")
 
-    @cached_property
+    @stored
     def hobbies(self) -> DataFrame:
         """(id, name) over rated hobbies of accepted rows and own XML hobbies."""
         names = (self.accepted_scores.select(F.col("hobby").alias("name"))
@@ -129,12 +214,14 @@ class Migration:
     def merged_people(self) -> DataFrame:
         return merge_people(self.accepted_sheet, self.xml_people)
 
-    @cached_property
+    @property
     def users(self) -> DataFrame:
         """One row per e-mail key over sheets and XML (no ids)."""
+        if self.store:
+            return self.users_with_ids.select(*USER_COLUMNS)
         return self.merged_people.select(*USER_COLUMNS)
 
-    @cached_property
+    @stored
     def users_with_ids(self) -> DataFrame:
         """Users with dense ids in order of first appearance and load times."""
         ordered = self.merged_people.select("first_ord", *USER_COLUMNS)
@@ -143,21 +230,21 @@ class Migration:
         return with_ids.select("id", *USER_COLUMNS, run_ts.alias("updated_at"), run_ts.alias("created_at"))
 
     # ---- bridges ----------------------------------------------------------
-    @cached_property
+    @stored
     def user_interests(self) -> DataFrame:
         users = self.users_with_ids.select(F.col("id").alias("user_id"), "email")
         genders = self.genders.select(F.col("id").alias("gender_id"), F.col("label").alias("gender"))
         return (self.interest_pairs.join(users, "email").join(genders, "gender")
                 .select("user_id", "gender_id", "email", "gender"))
 
-    @cached_property
+    @stored
     def hobby_preferences(self) -> DataFrame:
         """First score per (user, hobby) in sheet order; later rows never change it."""
         scored = self.accepted_scores.withColumn(
             "ord", F.struct(F.col("src_file"), F.col("row_num"), F.col("pos")))
         return first_row_per_key(scored, ["email", "hobby"], ["score"], "ord")
 
-    @cached_property
+    @stored
     def user_hobbies(self) -> DataFrame:
         """Distinct own (user, hobby) pairs over all XML elements with an e-mail."""
         return (self.xml_slots.where(F.col("email").isNotNull())
@@ -172,15 +259,15 @@ class Migration:
     def doc_summary(self) -> DataFrame:
         return scan_user_documents(self.docs)
 
-    @cached_property
+    @stored
     def doc_likes(self) -> DataFrame:
         return like_rules(document_likes(self.docs))
 
-    @cached_property
+    @stored
     def doc_messages(self) -> DataFrame:
         return message_rules(document_messages(self.docs))
 
-    @cached_property
+    @stored
     def doc_friends(self) -> DataFrame:
         return document_friend_lists(self.docs)
 
@@ -195,7 +282,7 @@ class Migration:
         clean = self.doc_messages.where(F.size("rules") == 0).select(*MESSAGE_COLUMNS)
         return resolve_endpoints(clean, self.users, "sender_key", "receiver_key")
 
-    @cached_property
+    @stored
     def likes(self) -> DataFrame:
         """First like per directed pair by (document id bytes, position)."""
         ordered = self.resolved_likes.withColumn("ord", F.struct("doc_id", "pos"))
@@ -203,7 +290,7 @@ class Migration:
         return first.select(F.col("liker_key").alias("liker_email"), F.col("liked_key").alias("liked_email"),
                             "status", "ts")
 
-    @cached_property
+    @stored
     def messages(self) -> DataFrame:
         """Messages between known users; repeats of a full key keep the first."""
         resolved = self.resolved_messages
@@ -216,7 +303,7 @@ class Migration:
                 F.col("receiver_key").alias("receiver_email"), "conversation_id", "content", "ts"]
         return firsts.select(*cols).unionByName(rest.select(*cols))
 
-    @cached_property
+    @stored
     def skipped_edges(self) -> DataFrame:
         """Skip log of likes and messages with an unknown endpoint."""
         keys = self.users.select(F.col("email").alias("_k"))
@@ -241,7 +328,7 @@ class Migration:
                 .unionByName(unknown_targets(self.doc_messages, "sender_key", "receiver_key", "messages",
                                              "empfänger fehlt")))
 
-    @cached_property
+    @stored
     def friendships(self) -> DataFrame:
         """One undirected friendship per pair of distinct known users."""
         edges = resolve_endpoints(self.doc_friends.where(F.col("owner_key") != F.col("friend_key")),
@@ -254,7 +341,7 @@ class Migration:
             (F.max(F.col("from_1").cast("int")) + F.min(F.col("from_1").cast("int")) == 1).alias("mutual"))
 
     # ---- pictures ---------------------------------------------------------
-    @cached_property
+    @stored
     def pictures(self) -> DataFrame:
         """Uploads of known users with bytes or a link; one profile picture each."""
         uploads = self.sources.photo_uploads.select(

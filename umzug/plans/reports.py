@@ -16,7 +16,7 @@ from umzug.plans.model import Migration
 
 
 def _m(spark: SparkSession, folder: str) -> Migration:
-    return Migration.from_folder(spark, folder)
+    return Migration.from_folder(spark, folder).materialized()
 
 
 def _count(name: str = "n") -> F.Column:
