@@ -1,8 +1,8 @@
-"""The sheet path agrees with independent SQL over the raw tables."""
+"""Sheet, XML and merge jobs agree with independent SQL over the raw tables."""
 
 import pytest
 
-from umzug.plans import loads, loads_sql
+from umzug.plans import audits, loads, loads_sql, reports
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -11,6 +11,15 @@ CASES = [
     (loads.import_profile_sheets, loads_sql.SHEET_USERS_SQL),
     (loads.sheet_interest_pairs, loads_sql.SHEET_INTEREST_PAIRS_SQL),
     (loads.build_hobby_preferences, loads_sql.HOBBY_PREFERENCES_SQL),
+    (loads.xml_hobby_slots, loads_sql.XML_HOBBY_SLOTS_SQL),
+    (loads.build_users, loads_sql.USERS_SQL),
+    (loads.build_user_hobbies, loads_sql.USER_HOBBIES_SQL),
+    (reports.users_per_gender, loads_sql.USERS_PER_GENDER_SQL),
+    (reports.users_per_city, loads_sql.USERS_PER_CITY_SQL),
+    (reports.hobbies_per_user, loads_sql.HOBBIES_PER_USER_SQL),
+    (reports.shared_phone_numbers, loads_sql.SHARED_PHONE_NUMBERS_SQL),
+    (reports.multi_interest_users, loads_sql.MULTI_INTEREST_USERS_SQL),
+    (audits.audit_duplicate_emails, loads_sql.DUPLICATE_EMAILS_SQL),
 ]
 
 

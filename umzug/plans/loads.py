@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from umzug.plans.documents import LIKE_COLUMNS, MESSAGE_COLUMNS, quarantine_document_edges as _edge_gate
 from umzug.plans.model import USER_COLUMNS, Migration
-from umzug.plans.sheet import cleanse_profile_rows as _cleanse, quarantine_sheet_rows as _sheet_gate
 from umzug.plans.sheet import sheet_hobby_scores as _hobby_scores
 
 
@@ -46,12 +45,13 @@ def scan_user_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleanse_profile_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every sheet row as typed user attributes."""
-    return _cleanse(_m(spark, folder).sheet)
+    return _built(spark, folder).assessed_sheet.select(
+        "src_file", "row_num", *USER_COLUMNS)
 
 
 def quarantine_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows that break target rules, with the rule names."""
-    return _sheet_gate(_m(spark, folder).sheet)
+    return _built(spark, folder).assessed_sheet.where(F.size("rules") > 0).select("src_file", "row_num", "rules")
 
 
 def sheet_hobby_scores(spark: SparkSession, folder: str) -> DataFrame:

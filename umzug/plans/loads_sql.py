@@ -132,3 +132,75 @@ SELECT s.email, s.hobby, arg_min(s.score, (s.src_file, s.row_num, s.pos)) AS sco
 FROM scores s JOIN accepted a USING (src_file, row_num)
 GROUP BY s.email, s.hobby
 """
+
+
+def _xml_text(expr: str) -> str:
+    """Decode the five predefined XML entities."""
+    return (f"replace(replace(replace(replace(replace({expr}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), "
+            f"'&apos;', ''''), '&amp;', '&')")
+
+
+XML_CTES = f"""
+xml_raw AS (
+  SELECT DISTINCT ON (src_file, elem_pos) src_file, elem_pos, fragment FROM hobby_xml
+),
+xml_users AS (
+  SELECT src_file, elem_pos,
+    {_key(_xml_text("regexp_extract(fragment, '<email>([^<]*)</email>', 1)"))} AS email,
+    nullif({_strip(_xml_text("regexp_extract(fragment, '<name>([^<]*)</name>', 1)"))}, '') AS name,
+    list_transform(regexp_extract_all(regexp_extract(fragment, '(?s)<hobbies>(.*?)</hobbies>', 1),
+                                      '<hobby>([^<]*)</hobby>|<hobby/>', 1), lambda h: {_xml_text('h')}) AS hobbies
+  FROM xml_raw
+),
+xml_slots AS (
+  SELECT src_file, elem_pos, CAST(slot AS INTEGER) AS slot, email, hobby FROM (
+    SELECT src_file, elem_pos, email, generate_subscripts(h, 1) AS slot, {_strip('unnest(h)')} AS hobby
+    FROM (SELECT src_file, elem_pos, email, hobbies[1:5] AS h FROM xml_users))
+  WHERE hobby <> ''
+),
+xml_people AS (
+  SELECT src_file, elem_pos, email, string_split(name, ',') AS np, name FROM xml_users WHERE email IS NOT NULL
+),
+people AS (
+  SELECT email, (0, src_file, row_num) AS ord, last_name, first_name, birthdate, phone, street, house_number,
+         postcode, city, gender FROM accepted
+  UNION ALL
+  SELECT email, (1, src_file, elem_pos) AS ord,
+    CASE WHEN len(np) >= 2 THEN nullif({_strip('np[1]')}, '') ELSE nullif({_strip('name')}, '') END,
+    CASE WHEN len(np) >= 2 THEN nullif({_strip('np[2]')}, '') END,
+    NULL, NULL, NULL, NULL, NULL, NULL, NULL
+  FROM xml_people
+),
+users AS (
+  SELECT email, {', '.join(f"arg_max({c}, CASE WHEN {c} IS NOT NULL THEN ord END) AS {c}" for c in _ATTRS)}
+  FROM people GROUP BY email
+),
+user_hobbies AS (SELECT DISTINCT email, hobby FROM xml_slots WHERE email IS NOT NULL)
+"""
+
+_ALL = f"WITH {SHEET_CTES}, {XML_CTES}"
+
+XML_HOBBY_SLOTS_SQL = f"{_ALL} SELECT src_file, elem_pos, slot, email, hobby FROM xml_slots"
+
+USERS_SQL = f"""{_ALL} SELECT email, last_name, first_name, birthdate, phone, street, house_number, postcode,
+city, gender FROM users"""
+
+USERS_PER_GENDER_SQL = f"{_ALL} SELECT gender, count(*) AS users FROM users GROUP BY gender"
+
+USERS_PER_CITY_SQL = f"{_ALL} SELECT city, count(*) AS users FROM users GROUP BY city"
+
+USER_HOBBIES_SQL = f"{_ALL} SELECT email, hobby FROM user_hobbies"
+
+HOBBIES_PER_USER_SQL = f"""{_ALL} SELECT email, count(*) AS hobby_count FROM user_hobbies
+WHERE email IN (SELECT email FROM users) GROUP BY email"""
+
+SHARED_PHONE_NUMBERS_SQL = f"""{_ALL} SELECT phone, count(*) AS users, list_sort(list(email)) AS emails
+FROM users WHERE phone IS NOT NULL GROUP BY phone HAVING count(*) >= 2"""
+
+DUPLICATE_EMAILS_SQL = f"""{_ALL} SELECT email, count(*) AS rows, count(DISTINCT raw_email) AS spellings
+FROM accepted GROUP BY email HAVING count(*) > 1"""
+
+MULTI_INTEREST_USERS_SQL = f"""{_ALL} SELECT email, count(DISTINCT gender) AS interests,
+array_to_string(list_sort(list(DISTINCT gender)), ', ') AS labels
+FROM (SELECT email, unnest(interests) AS gender FROM accepted) WHERE gender IS NOT NULL
+GROUP BY email HAVING count(DISTINCT gender) >= 2"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import pathlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,15 @@ def merge_people(sheet_people: DataFrame, xml_names: DataFrame | None) -> DataFr
     return merged
 
 
+# Written tables grouped so that each depends only on earlier groups.
+STORED_LEVELS = [
+    ["assessed_sheet", "xml_users", "doc_likes", "doc_messages", "doc_friends"],
+    ["interest_pairs", "hobby_preferences", "user_hobbies", "users_with_ids", "hobbies"],
+    ["genders", "likes", "messages", "friendships", "pictures", "skipped_edges"],
+    ["user_interests"],
+]
+
+
 class Migration:
     """Target tables of one migration run over one delivery folder."""
 
@@ -145,10 +155,14 @@ class Migration:
         marker, fs = self._fs(f"{store}/_COMPLETE")
         if fs.exists(marker):
             return built
-        for name in STORED_TABLES:
-            df = getattr(built, name)
-            df.write.mode("overwrite").parquet(f"{store}/{name}")
-            built._tables[name] = self.spark.read.parquet(f"{store}/{name}")
+        for level in STORED_LEVELS:
+            # Tables of one level depend only on earlier levels, so their
+            # jobs are submitted together and share the cluster.
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                list(pool.map(lambda name: getattr(built, name).write.mode("overwrite")
+                              .parquet(f"{store}/{name}"), level))
+            for name in level:
+                built._tables[name] = self.spark.read.parquet(f"{store}/{name}")
         fs.create(marker, True).close()
         return Migration(self.sources, run_ts=self.run_ts, store=store)
 
