@@ -20,10 +20,15 @@ CASES = [
     (reports.shared_phone_numbers, loads_sql.SHARED_PHONE_NUMBERS_SQL),
     (reports.multi_interest_users, loads_sql.MULTI_INTEREST_USERS_SQL),
     (audits.audit_duplicate_emails, loads_sql.DUPLICATE_EMAILS_SQL),
+    (loads.document_likes, loads_sql.DOCUMENT_LIKES_SQL),
+    (loads.build_likes, loads_sql.LIKES_SQL),
+    (loads.build_messages, loads_sql.MESSAGES_SQL),
+    (lambda spark, folder: loads.quarantine_document_edges(spark, folder).where("kind = 'like'"),
+     loads_sql.QUARANTINED_LIKES_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ if c[0].__name__ != "<lambda>" else "quarantined_likes" for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)

@@ -128,7 +128,7 @@ WHERE gender IS NOT NULL
 
 HOBBY_PREFERENCES_SQL = f"""
 WITH {SHEET_CTES}
-SELECT s.email, s.hobby, arg_min(s.score, (s.src_file, s.row_num, s.pos)) AS score
+SELECT s.email, s.hobby, arg_min({{'score': s.score}}, (s.src_file, s.row_num, s.pos)).score AS score
 FROM scores s JOIN accepted a USING (src_file, row_num)
 GROUP BY s.email, s.hobby
 """
@@ -204,3 +204,64 @@ MULTI_INTEREST_USERS_SQL = f"""{_ALL} SELECT email, count(DISTINCT gender) AS in
 array_to_string(list_sort(list(DISTINCT gender)), ', ') AS labels
 FROM (SELECT email, unnest(interests) AS gender FROM accepted) WHERE gender IS NOT NULL
 GROUP BY email HAVING count(DISTINCT gender) >= 2"""
+
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def _ts(expr: str) -> str:
+    s = _strip(expr)
+    return (f"CASE WHEN regexp_matches({s}, '{_TIME}') "
+            f"THEN try_strptime(replace({s}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END")
+
+
+def _bad_time(expr: str) -> str:
+    return f"coalesce({_strip(expr)} <> '' AND ({_ts(expr)}) IS NULL, false)"
+
+
+DOC_CTES = f"""
+doc_likes AS (
+  SELECT doc_id, CAST(pos AS INTEGER) AS pos, {_key('doc_id')} AS liker_key, {_key('l.liked_email')} AS liked_key,
+         l.status AS status, {_ts('l.timestamp')} AS ts,
+         list_sort(list_filter([CASE WHEN {_bad_time('l.timestamp')} THEN 'bad_time' END,
+                                CASE WHEN {_key('l.liked_email')} = {_key('doc_id')} THEN 'self_like' END,
+                                CASE WHEN length(l.status) > 100 THEN 'value_too_long' END],
+                               lambda x: x IS NOT NULL)) AS rules
+  FROM (SELECT _id AS doc_id, generate_subscripts(likes, 1) AS pos, unnest(likes) AS l FROM user_docs)
+),
+doc_messages AS (
+  SELECT doc_id, CAST(pos AS INTEGER) AS pos, {_key('doc_id')} AS sender_key,
+         {_key('m.receiver_email')} AS receiver_key, m.conversation_id AS conversation_id,
+         m.message AS content, {_ts('m.timestamp')} AS ts, {_bad_time('m.timestamp')} AS bad
+  FROM (SELECT _id AS doc_id, generate_subscripts(messages, 1) AS pos, unnest(messages) AS m FROM user_docs)
+),
+known_messages AS (
+  SELECT * FROM doc_messages WHERE NOT bad
+    AND sender_key IN (SELECT email FROM users) AND receiver_key IN (SELECT email FROM users)
+)
+"""
+
+_DOCS = f"WITH {SHEET_CTES}, {XML_CTES}, {DOC_CTES}"
+
+DOCUMENT_LIKES_SQL = f"{_DOCS} SELECT doc_id, pos, liker_key, liked_key, status, ts FROM doc_likes"
+
+QUARANTINED_LIKES_SQL = f"{_DOCS} SELECT doc_id, 'like' AS kind, pos, rules FROM doc_likes WHERE len(rules) > 0"
+
+LIKES_SQL = f"""{_DOCS}
+SELECT liker_email, liked_email, first.status AS status, first.ts AS ts FROM (
+  SELECT liker_key AS liker_email, liked_key AS liked_email,
+         arg_min({{'status': status, 'ts': ts}}, (doc_id, pos)) AS first
+  FROM (SELECT * FROM doc_likes WHERE len(rules) = 0
+          AND liker_key IN (SELECT email FROM users) AND liked_key IN (SELECT email FROM users))
+  GROUP BY liker_key, liked_key)
+"""
+
+MESSAGES_SQL = f"""{_DOCS}
+SELECT first.doc_id, first.pos, sender_email, receiver_email, conversation_id, first.content, ts FROM (
+  SELECT sender_key AS sender_email, receiver_key AS receiver_email, conversation_id, ts,
+         arg_min({{'doc_id': doc_id, 'pos': pos, 'content': content}}, (doc_id, pos)) AS first
+  FROM known_messages WHERE conversation_id IS NOT NULL AND ts IS NOT NULL
+  GROUP BY sender_key, receiver_key, conversation_id, ts)
+UNION ALL
+SELECT doc_id, pos, sender_key, receiver_key, conversation_id, content, ts
+FROM known_messages WHERE conversation_id IS NULL OR ts IS NULL
+"""
