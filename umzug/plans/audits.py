@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from umzug.functions.text import email_key, strip_or_null
 from umzug.plans.model import Migration
 from umzug.plans.sheet import USER_ATTRIBUTES
-from umzug.plans.sheet import sheet_hobby_scores as _hobby_scores
+from umzug.plans.sheet import hobby_entries
 
 
 def _m(spark: SparkSession, folder: str) -> Migration:
@@ -84,7 +84,7 @@ def audit_postcode_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_score_range(spark: SparkSession, folder: str) -> DataFrame:
     """Rated-hobby entries with a score outside -100..100."""
-    scores = _hobby_scores(_m(spark, folder).sheet)
+    scores = hobby_entries(_m(spark, folder).assessed_sheet)
     return scores.where(~F.col("score").between(-100, 100))
 
 

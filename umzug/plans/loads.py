@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from umzug.plans.documents import LIKE_COLUMNS, MESSAGE_COLUMNS, quarantine_document_edges as _edge_gate
 from umzug.plans.model import USER_COLUMNS, Migration
-from umzug.plans.sheet import sheet_hobby_scores as _hobby_scores
+from umzug.plans.sheet import hobby_entries
 
 
 def _m(spark: SparkSession, folder: str) -> Migration:
@@ -56,7 +56,7 @@ def quarantine_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_hobby_scores(spark: SparkSession, folder: str) -> DataFrame:
     """(position, hobby, score) entries of every rated-hobby cell."""
-    return _hobby_scores(_m(spark, folder).sheet)
+    return hobby_entries(_built(spark, folder).assessed_sheet)
 
 
 def sheet_interest_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,8 @@ from umzug.operators.ids import assign_dense_ids
 from umzug.operators.merge import first_row_per_key, merge_last_non_null
 from umzug.plans.documents import (LIKE_COLUMNS, MESSAGE_COLUMNS, document_friend_lists, document_likes,
                                    document_messages, like_rules, message_rules, resolve_endpoints)
-from umzug.plans.sheet import (USER_ATTRIBUTES, accepted_sheet_rows, assess_sheet_rows,
-                               sheet_hobby_scores, sheet_interest_pairs)
+from umzug.plans.sheet import (USER_ATTRIBUTES, assess_sheet_rows,
+                               hobby_entries, sheet_interest_pairs)
 from umzug.plans.xml_hobbies import xml_hobby_slots, xml_people
 from umzug.sources.documents import scan_user_documents
 from umzug.sources.sheets import scan_profile_sheets
@@ -177,12 +177,13 @@ class Migration:
 
     @cached_property
     def accepted_sheet(self) -> DataFrame:
-        return accepted_sheet_rows(self.sheet)
+        """Assessed rows that pass the gate (read from the written assessment when present)."""
+        return self.assessed_sheet.where(F.size("rules") == 0).drop("rules")
 
     @cached_property
     def accepted_scores(self) -> DataFrame:
         """Rated hobbies of accepted rows with the row's e-mail key."""
-        return sheet_hobby_scores(self.accepted_sheet, keep=("email",))
+        return hobby_entries(self.accepted_sheet, keep=("email",))
 
     @stored
     def interest_pairs(self) -> DataFrame:

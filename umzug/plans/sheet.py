@@ -49,10 +49,11 @@ def cleanse_profile_rows(sheet: DataFrame) -> DataFrame:
     return sheet.select("src_file", "row_num", *cleanse_columns(sheet))
 
 
-def _parse_part(part: Column) -> Column:
-    """(name, digits) of a rated-hobby part; both NULL when malformed."""
-    return F.struct(hobby_name_of(part).alias("name"),
-                    F.regexp_extract(part, HOBBY_SCORE_REGEX, 2).alias("digits"))
+def _parse_part(part: Column, index: Column) -> Column:
+    """(pos, name, digits, score) of a rated-hobby part; name NULL when malformed."""
+    digits = F.regexp_extract(part, HOBBY_SCORE_REGEX, 2)
+    return F.struct((index + 1).cast("int").alias("pos"), hobby_name_of(part).alias("name"),
+                    digits.alias("digits"), F.when(part.rlike(HOBBY_SCORE_REGEX), digits.try_cast("int")).alias("score"))
 
 
 def _score_over_100(parsed: Column) -> Column:
@@ -64,20 +65,23 @@ def _score_over_100(parsed: Column) -> Column:
 def assess_sheet_rows(sheet: DataFrame) -> DataFrame:
     """Cleansed rows plus ``rules``: the sorted names of every broken rule.
 
-    The raw ``hobbies``, ``interested_in`` and ``raw_email`` cells ride along
-    so that accepted rows can be exploded without a second scan or a join.
+    The raw ``hobbies``, ``interested_in`` and ``raw_email`` cells ride along,
+    as do the parsed cells: ``hobby_entries`` (pos, hobby, score of every
+    well-formed rated-hobby part) and ``interests`` (gender labels), so that
+    later steps explode them without parsing again.
     """
     cleansed = sheet.select(
         "src_file", "row_num", "hobbies", "interested_in",
         F.col("email").alias("raw_email"),
-        F.transform(hobby_parts("hobbies"), _parse_part).alias("_parts"),
-        interest_labels("interested_in").alias("_interests"),
+        F.coalesce(F.transform(hobby_parts("hobbies"), _parse_part),
+                   F.array().cast("array<struct<pos:int,name:string,digits:string,score:int>>")).alias("_parts"),
+        interest_labels("interested_in").alias("interests"),
         *cleanse_columns(sheet))
     too_long = F.lit(False)
     for c in ("last_name", "first_name", "street", "house_number", "city", "gender"):
         too_long = too_long | F.coalesce(F.length(c) > MAX_TEXT, F.lit(False))
     too_long = (too_long
-                | F.exists("_interests", lambda label: F.length(label) > MAX_TEXT)
+                | F.exists("interests", lambda label: F.length(label) > MAX_TEXT)
                 | F.exists("_parts", lambda p: F.coalesce(F.length(p["name"]) > MAX_TEXT, F.lit(False))))
     checks = {
         "email_too_long": F.length("email") > MAX_EMAIL,
@@ -87,7 +91,9 @@ def assess_sheet_rows(sheet: DataFrame) -> DataFrame:
         "value_too_long": too_long,
     }
     rules = F.array_compact(F.array(*[F.when(checks[name], F.lit(name)) for name in SHEET_RULES]))
-    return cleansed.withColumn("rules", rules).drop("_parts", "_interests")
+    entries = F.transform(F.filter("_parts", lambda p: p["name"].isNotNull()),
+                          lambda p: F.struct(p["pos"].alias("pos"), p["name"].alias("hobby"), p["score"].alias("score")))
+    return cleansed.withColumn("rules", rules).withColumn("hobby_entries", entries).drop("_parts")
 
 
 def quarantine_sheet_rows(sheet: DataFrame) -> DataFrame:
@@ -116,12 +122,17 @@ def sheet_hobby_scores(sheet: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
             .where(F.col("hobby").isNotNull()))
 
 
+def hobby_entries(assessed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The parsed rated-hobby entries of assessed rows, one row each."""
+    return (assessed.select("src_file", "row_num", *keep, F.explode("hobby_entries").alias("e"))
+            .select("src_file", "row_num", *keep, "e.pos", "e.hobby", "e.score"))
+
+
 def sheet_interest_pairs(accepted: DataFrame) -> DataFrame:
     """Distinct (e-mail key, gender label) pairs of accepted rows' interest cells.
 
     ``accepted`` is the output of :func:`accepted_sheet_rows`.
     """
-    return (accepted.select("email",
-                            F.explode(interest_labels("interested_in")).alias("gender"))
+    return (accepted.select("email", F.explode("interests").alias("gender"))
             .where(F.col("gender").isNotNull())
             .distinct())
