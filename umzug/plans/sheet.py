@@ -136,3 +136,20 @@ def sheet_interest_pairs(accepted: DataFrame) -> DataFrame:
     return (accepted.select("email", F.explode("interests").alias("gender"))
             .where(F.col("gender").isNotNull())
             .distinct())
+
+
+def gate(assessed: DataFrame, mode: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Split assessed rows into (clean, rejected) before anything is written.
+
+    ``mode="strict"`` instead fails the whole batch when any row breaks a
+    rule, as an all-or-nothing load does; the check is one count.
+    """
+    rejected = assessed.where(F.size("rules") > 0)
+    clean = assessed.where(F.size("rules") == 0).drop("rules")
+    if mode == "strict":
+        bad = rejected.limit(1).count()
+        if bad:
+            raise ValueError("batch rejected: at least one row breaks a target rule")
+    elif mode != "quarantine":
+        raise ValueError(f"unknown gate mode {mode!r}")
+    return clean, rejected

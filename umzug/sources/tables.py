@@ -75,3 +75,16 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
+
+
+def write_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str],
+               order: list[str], batch_size: int = 10_000) -> None:
+    """Append tables to a relational database, parents before children.
+
+    Merges and key checks happen in Spark before this, so the database only
+    receives rows that satisfy its keys.  Each partition commits on its own:
+    unlike a single transaction, a failed load may leave earlier tables in.
+    """
+    for name in order:
+        (tables[name].write.mode("append").option("batchsize", batch_size)
+         .jdbc(url, name, properties=properties))
