@@ -27,3 +27,13 @@ def test_dense_ids_follow_order_across_partitions(spark):
     got = assign_dense_ids(df, ["k"], start=10).orderBy("k").collect()
     assert [r["id"] for r in got] == list(range(10, 5010))
     assert [r["k"] for r in got] == sorted(r["k"] for r in got)
+
+
+def test_dense_ids_keep_every_row_under_concurrent_jobs(spark):
+    from concurrent.futures import ThreadPoolExecutor
+    base = spark.range(0, 20000).selectExpr("cast(id * 7919 % 100003 as string) as k").repartition(7, "k")
+
+    def run(_):
+        return assign_dense_ids(base.groupBy("k").count(), ["k"]).select("id").distinct().count()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        assert list(pool.map(run, range(4))) == [20000] * 4

@@ -67,14 +67,19 @@ def bfs_hops(adjacency: DataFrame, source: DataFrame) -> DataFrame:
     raise RuntimeError("breadth-first search did not finish")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             check_every: int = 5) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+             check_every: int = 10) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     ``nodes`` has ``id``; ``edges`` directed ``src``/``dst`` (repeats are
     merged).  Iterates rank(v) = (1-d)/N + d * (sum of rank(u)/out(u) over
     in-neighbours u + D/N), D the rank held by nodes without out-edges,
-    until the L1 change of one round falls below ``tol``.
+    until the L1 change over ``check_every`` rounds, which bounds the change
+    of the last round, falls below ``tol``.
+
+    A round reads the previous ranks twice (for D, a one-row aggregate
+    joined on a constant key, and for the inflow), so every round is
+    checkpointed: its plan stays one round deep instead of doubling.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -89,9 +94,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = base.select("id", "out", F.lit(1.0 / n).alias("rank")).checkpoint()
 
     def step(r: DataFrame) -> DataFrame:
-        # The dangling mass is a one-row aggregate, joined on a constant key.
-        dangling = r.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d")) \
-            .withColumn("_k", F.lit(0))
+        dangling = (r.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
+                    .withColumn("_k", F.lit(0)))
         inflow = (weighted.join(r.select(F.col("id").alias("src"), "rank"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
         return (base.join(inflow, "id", "left").withColumn("_k", F.lit(0))
@@ -100,10 +104,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                     F.coalesce("inflow", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("rank")))
 
     for _ in range(0, MAX_ROUNDS, check_every):
-        for _ in range(check_every - 1):
-            ranks = step(ranks)
-        before = ranks.checkpoint()
-        ranks = step(before).checkpoint()
+        before = ranks
+        for _ in range(check_every):
+            ranks = step(ranks).checkpoint()
         delta = (ranks.join(before.select("id", F.col("rank").alias("_prev")), "id")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
         if delta is not None and delta < tol:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from umzug.session import checkpoint_dir
+
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition in the upper bits
 
 
@@ -12,15 +14,20 @@ def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str = "id",
                      start: int | F.Column = 1) -> DataFrame:
     """Number rows 1, 2, ... (plus ``start - 1``) in ``order_cols`` order.
 
-    ``order_cols`` must identify a row uniquely so that a retried task
-    reproduces the same numbers.  Rows are range-partitioned and sorted on
+    ``order_cols`` must identify a row uniquely so that the numbering is
+    deterministic.  Rows are range-partitioned and sorted on
     the cluster; each partition numbers its own rows and a table with one
     row per partition supplies the offsets, so no single task sees all rows.
     """
+    checkpoint_dir(df.sparkSession)
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # Range boundaries come from a sample whose outcome depends on the order
+    # in which shuffle blocks arrive, so the partitioned rows are written
+    # once and both the counts and the numbering read that same copy.
     tagged = (ordered.withColumn("_mono", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mono", _PARTITION_BITS))
-              .withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part"), _PARTITION_BITS)))
+              .withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part"), _PARTITION_BITS))
+              .checkpoint())
     # One row per partition: small by construction, so broadcasting it is safe.
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
