@@ -98,3 +98,13 @@ def test_incremental_upserts_equal_one_shot_import(spark, odd_dir):
 def test_models_score_every_pending_like(spark, odd_dir):
     scored = learning.like_acceptance_model(spark, odd_dir)
     assert scored.where(~F.col("p_accept").between(0, 1)).count() == 0
+
+
+def test_written_tables_equal_their_plans(spark, medium_dir):
+    from umzug.plans.model import Migration
+    planned = Migration.from_folder(spark, medium_dir)
+    written = Migration.from_folder(spark, medium_dir).materialized()
+    assert written.users.count() == planned.merged_people.count()
+    for name in ("genders", "hobbies", "likes", "messages", "hobby_preferences", "user_hobbies"):
+        assert getattr(written, name).count() == getattr(planned, name).count(), name
+    assert written.users_with_ids.select("id").distinct().count() == written.users.count()

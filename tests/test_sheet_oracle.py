@@ -23,6 +23,20 @@ CASES = [
     (loads.document_likes, loads_sql.DOCUMENT_LIKES_SQL),
     (loads.build_likes, loads_sql.LIKES_SQL),
     (loads.build_messages, loads_sql.MESSAGES_SQL),
+    (reports.like_status_by_month, loads_sql.LIKE_STATUS_BY_MONTH_SQL),
+    (reports.daily_message_volume, loads_sql.DAILY_MESSAGE_VOLUME_SQL),
+    (reports.conversation_summary, loads_sql.CONVERSATION_SUMMARY_SQL),
+    (reports.top_liked_users, loads_sql.TOP_LIKED_USERS_SQL),
+    (reports.inactive_users, loads_sql.INACTIVE_USERS_SQL),
+    (reports.mutual_likes, loads_sql.MUTUAL_LIKES_SQL),
+    (reports.like_hobby_compatibility, loads_sql.LIKE_HOBBY_COMPATIBILITY_SQL),
+    (reports.count_overview, loads_sql.COUNT_OVERVIEW_SQL),
+    (reports.age_by_gender, loads_sql.AGE_BY_GENDER_SQL),
+    (reports.hobby_popularity, loads_sql.HOBBY_POPULARITY_SQL),
+    (audits.audit_self_likes, loads_sql.SELF_LIKES_SQL),
+    (audits.audit_message_key_duplicates, loads_sql.MESSAGE_KEY_DUPLICATES_SQL),
+    (reports.messages_by_sender, loads_sql.MESSAGES_BY_SENDER_SQL),
+    (reports.likes_by_user, loads_sql.LIKES_BY_USER_SQL),
     (lambda spark, folder: loads.quarantine_document_edges(spark, folder).where("kind = 'like'"),
      loads_sql.QUARANTINED_LIKES_SQL),
 ]

@@ -265,3 +265,104 @@ UNION ALL
 SELECT doc_id, pos, sender_key, receiver_key, conversation_id, content, ts
 FROM known_messages WHERE conversation_id IS NULL OR ts IS NULL
 """
+
+EDGE_CTES = f"""
+likes_t AS (
+  SELECT liker_email, liked_email, first.status AS status, first.ts AS ts FROM (
+    SELECT liker_key AS liker_email, liked_key AS liked_email,
+           arg_min({{'status': status, 'ts': ts}}, (doc_id, pos)) AS first
+    FROM (SELECT * FROM doc_likes WHERE len(rules) = 0
+            AND liker_key IN (SELECT email FROM users) AND liked_key IN (SELECT email FROM users))
+    GROUP BY liker_key, liked_key)
+),
+messages_t AS (
+  SELECT first.doc_id AS doc_id, first.pos AS pos, sender_email, receiver_email, conversation_id,
+         first.content AS content, ts FROM (
+    SELECT sender_key AS sender_email, receiver_key AS receiver_email, conversation_id, ts,
+           arg_min({{'doc_id': doc_id, 'pos': pos, 'content': content}}, (doc_id, pos)) AS first
+    FROM known_messages WHERE conversation_id IS NOT NULL AND ts IS NOT NULL
+    GROUP BY sender_key, receiver_key, conversation_id, ts)
+  UNION ALL
+  SELECT doc_id, pos, sender_key, receiver_key, conversation_id, content, ts
+  FROM known_messages WHERE conversation_id IS NULL OR ts IS NULL
+),
+user_prefs AS (
+  SELECT s.email, s.hobby, arg_min({{'score': s.score}}, (s.src_file, s.row_num, s.pos)).score AS score
+  FROM scores s JOIN accepted a USING (src_file, row_num) GROUP BY s.email, s.hobby
+)
+"""
+
+_EDGES = f"{_DOCS}, {EDGE_CTES}"
+
+LIKE_STATUS_BY_MONTH_SQL = f"""{_EDGES}
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, status, count(*) AS likes FROM likes_t GROUP BY 1, 2"""
+
+DAILY_MESSAGE_VOLUME_SQL = f"""{_EDGES}
+SELECT CAST(ts AS DATE) AS day, count(*) AS messages, count(DISTINCT sender_email) AS senders
+FROM messages_t GROUP BY 1"""
+
+CONVERSATION_SUMMARY_SQL = f"""{_EDGES}
+SELECT conversation_id,
+       list_sort(list_distinct(list_filter(flatten(list([sender_email, receiver_email])), lambda x: x IS NOT NULL)))
+         AS participants,
+       count(*) AS messages, min(ts) AS first_ts, max(ts) AS last_ts
+FROM messages_t WHERE conversation_id IS NOT NULL GROUP BY conversation_id"""
+
+TOP_LIKED_USERS_SQL = f"""{_EDGES}
+SELECT CAST(row_number() OVER (ORDER BY n DESC, liked_email) AS INTEGER) AS rank, liked_email AS email,
+       n AS likes_received
+FROM (SELECT liked_email, count(*) AS n FROM likes_t GROUP BY liked_email)
+QUALIFY rank <= 10"""
+
+INACTIVE_USERS_SQL = f"""{_EDGES}
+SELECT email FROM users WHERE email NOT IN (SELECT liker_email FROM likes_t)
+  AND email NOT IN (SELECT sender_email FROM messages_t WHERE sender_email IS NOT NULL)"""
+
+MUTUAL_LIKES_SQL = f"""{_EDGES}
+SELECT a.liker_email AS email_1, a.liked_email AS email_2, a.status AS status_1_to_2, b.status AS status_2_to_1
+FROM likes_t a JOIN likes_t b ON a.liker_email = b.liked_email AND a.liked_email = b.liker_email
+WHERE a.liker_email < a.liked_email"""
+
+LIKE_HOBBY_COMPATIBILITY_SQL = f"""{_EDGES}
+SELECT l.liker_email, l.liked_email, count(p.score) AS shared, coalesce(sum(p.score), 0) AS compatibility
+FROM likes_t l
+LEFT JOIN user_hobbies h ON h.email = l.liked_email
+LEFT JOIN user_prefs p ON p.email = l.liker_email AND p.hobby = h.hobby
+GROUP BY l.liker_email, l.liked_email"""
+
+COUNT_OVERVIEW_SQL = f"""{_EDGES}, hobby_names AS (
+  SELECT hobby FROM scores s JOIN accepted a USING (src_file, row_num)
+  UNION SELECT hobby FROM xml_slots WHERE email IS NOT NULL)
+SELECT (SELECT count(*) FROM users) AS users, (SELECT count(*) FROM hobby_names) AS hobbies,
+       (SELECT count(*) FROM likes_t) AS likes, (SELECT count(*) FROM messages_t) AS messages"""
+
+AGE_BY_GENDER_SQL = f"""{_EDGES}
+SELECT gender, count(*) AS users, avg(age) AS avg_age, CAST(min(age) AS INTEGER) AS min_age,
+       CAST(max(age) AS INTEGER) AS max_age
+FROM (SELECT gender, date_part('year', age(DATE '2025-01-01', birthdate)) AS age FROM users
+      WHERE birthdate IS NOT NULL) GROUP BY gender"""
+
+HOBBY_POPULARITY_SQL = f"""{_EDGES}, hobby_names AS (
+  SELECT hobby FROM scores s JOIN accepted a USING (src_file, row_num)
+  UNION SELECT hobby FROM xml_slots WHERE email IS NOT NULL)
+SELECT n.hobby, (SELECT count(*) FROM user_hobbies h WHERE h.hobby = n.hobby) AS owners,
+       (SELECT count(*) FROM user_prefs p WHERE p.hobby = n.hobby) AS raters,
+       (SELECT avg(score) FROM user_prefs p WHERE p.hobby = n.hobby) AS avg_score
+FROM hobby_names n"""
+
+SELF_LIKES_SQL = f"""{_EDGES}
+SELECT doc_id, pos, liker_key FROM doc_likes WHERE liked_key = liker_key"""
+
+MESSAGE_KEY_DUPLICATES_SQL = f"""{_EDGES}
+SELECT sender_key, receiver_key, conversation_id, ts, count(*) AS copies,
+       count(DISTINCT content) + max(CASE WHEN content IS NULL THEN 1 ELSE 0 END) AS contents
+FROM doc_messages WHERE sender_key IS NOT NULL AND receiver_key IS NOT NULL AND conversation_id IS NOT NULL
+  AND ts IS NOT NULL
+GROUP BY sender_key, receiver_key, conversation_id, ts HAVING count(*) >= 2"""
+
+MESSAGES_BY_SENDER_SQL = f"""{_EDGES}
+SELECT doc_id, pos, sender_email AS sender, receiver_email AS receiver, content, ts FROM messages_t
+WHERE sender_email ILIKE 'hallo.team%@%' AND receiver_email IS NOT NULL"""
+
+LIKES_BY_USER_SQL = f"""{_EDGES}
+SELECT liker_email AS liker, liked_email AS liked, status, ts FROM likes_t WHERE liker_email ILIKE 'mia.%@%'"""
