@@ -29,20 +29,30 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components labelled by the smallest label in each component.
 
     ``nodes`` has ``id`` and ``label`` (NULL for nodes that should never
-    name a component, such as shared-attribute nodes); ``edges`` has
-    undirected ``src``/``dst``.  Returns (id, component).
+    name a component, such as shared-attribute nodes); a non-NULL label must
+    be the id of a node in the same component.  ``edges`` has undirected
+    ``src``/``dst``.  Returns (id, component).
+
+    Each round takes the smallest label among a node and its neighbours,
+    then jumps: a node adopts its label's own label when smaller.  Labels
+    only shrink and always name a node of the component, so the loop ends
+    with the component minimum, in about logarithmically many rounds in
+    the component diameter instead of one round per hop.
     """
     checkpoint_dir(nodes.sparkSession)
     adj = undirected(edges).checkpoint()
     labels = nodes.select("id", F.col("label").alias("component")).checkpoint()
     for _ in range(MAX_ROUNDS):
         offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        updated = (labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-                   .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "id")
-                   .where(~F.col("component").eqNullSafe(F.col("_old"))).limit(1).count())
-        labels = updated
-        if changed == 0:
+        hop = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
+        parent = hop.select(F.col("id").alias("_pid"), F.col("component").alias("_pc"))
+        jumped = (hop.join(parent, hop["component"] == parent["_pid"], "left")
+                  .select("id", F.least("component", "_pc").alias("component")))
+        updated = (jumped.join(labels.withColumnRenamed("component", "_old"), "id")
+                   .withColumn("_changed", ~F.col("component").eqNullSafe(F.col("_old")))
+                   .drop("_old").checkpoint())
+        labels = updated.drop("_changed")
+        if updated.where("_changed").limit(1).count() == 0:
             return labels
     raise RuntimeError("connected components did not converge")
 
