@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 # Raw inputs of the migration, one Parquet table each.
 SOURCE_TABLES = ("profile_sheet", "hobby_xml", "user_docs", "photo_uploads", "account_requests")
+# Inputs whose rows need regex cleansing, XML parsing or exploding; only
+# these are worth dealing out when they arrive in too few splits, since the
+# deal also keeps filters from reaching the scan.
+CPU_HEAVY = ("profile_sheet", "hobby_xml", "user_docs")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,7 +44,8 @@ class Sources:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return spread(read_table(self.spark, self.folder, name))
+        df = read_table(self.spark, self.folder, name)
+        return spread(df) if name in CPU_HEAVY else df
 
     @property
     def profile_sheet(self) -> DataFrame:
