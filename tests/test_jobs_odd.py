@@ -108,3 +108,15 @@ def test_written_tables_equal_their_plans(spark, medium_dir):
     for name in ("genders", "hobbies", "likes", "messages", "hobby_preferences", "user_hobbies"):
         assert getattr(written, name).count() == getattr(planned, name).count(), name
     assert written.users_with_ids.select("id").distinct().count() == written.users.count()
+
+
+def test_deleting_dictionary_entries_removes_their_bridges(spark, odd_dir):
+    m = privacy._m(spark, odd_dir)
+    name = m.user_hobbies.first()["hobby"]
+    after = privacy.without_hobby(m, name)
+    assert all(t.where(F.col(c) == name).count() == 0 for t, c in
+               ((after["hobbies"], "name"), (after["user_hobbies"], "hobby"), (after["hobby_preferences"], "hobby")))
+    label = m.genders.first()["label"]
+    gone = privacy.without_gender_label(m, label)
+    assert gone["users"].where(F.col("gender") == label).count() == 0
+    assert gone["users"].count() == m.users.count()

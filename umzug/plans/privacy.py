@@ -205,6 +205,19 @@ def without_gender_label(m: Migration, label: str) -> dict[str, DataFrame]:
     }
 
 
+def without_hobby(m: Migration, name: str) -> dict[str, DataFrame]:
+    """Hobbies, own hobbies and ratings after deleting one hobby name (exact text).
+
+    Deleting a dictionary entry removes its bridge rows, as the target's
+    cascading foreign keys do; users stay.
+    """
+    return {
+        "hobbies": m.hobbies.where(F.col("name") != name),
+        "user_hobbies": m.user_hobbies.where(F.col("hobby") != name),
+        "hobby_preferences": m.hobby_preferences.where(F.col("hobby") != name),
+    }
+
+
 # ---- encryption ----------------------------------------------------------
 
 def picture_key(spark: SparkSession, key: bytes | str | None = None) -> bytes:
