@@ -120,3 +120,15 @@ def test_deleting_dictionary_entries_removes_their_bridges(spark, odd_dir):
     gone = privacy.without_gender_label(m, label)
     assert gone["users"].where(F.col("gender") == label).count() == 0
     assert gone["users"].count() == m.users.count()
+
+
+def test_concurrent_requests_share_one_build(spark, small_dir):
+    from concurrent.futures import ThreadPoolExecutor
+    from umzug.plans.model import Migration
+
+    def users(_):
+        return Migration.from_folder(spark, small_dir).materialized().users.count()
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        counts = list(pool.map(users, range(3)))
+    assert len(set(counts)) == 1
+    assert counts[0] == Migration.from_folder(spark, small_dir).merged_people.count()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import pathlib
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -62,6 +63,16 @@ def _code_fingerprint() -> str:
 
 _CODE = _code_fingerprint()
 
+# One lock per written-table folder: jobs of one application that ask for
+# the same delivery at once wait for a single build instead of racing.
+_BUILD_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _build_lock(store: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _BUILD_LOCKS.setdefault(store, threading.Lock())
+
 # Source ranks in the default load order; later sources win name conflicts.
 SHEET_RANK, XML_RANK = 0, 1
 
@@ -141,6 +152,17 @@ class Migration:
             return None
         return self.spark.read.parquet(path)
 
+    def _build(self, store: str) -> None:
+        built = Migration(self.sources, run_ts=self.run_ts, store=store)
+        for level in STORED_LEVELS:
+            # Tables of one level depend only on earlier levels, so their
+            # jobs are submitted together and share the cluster.
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                list(pool.map(lambda name: getattr(built, name).write.mode("overwrite")
+                              .parquet(f"{store}/{name}"), level))
+            for name in level:
+                built._tables[name] = self.spark.read.parquet(f"{store}/{name}")
+
     def materialized(self, base: str | None = None) -> "Migration":
         """This migration with its tables written under ``base`` (once per delivery).
 
@@ -151,19 +173,12 @@ class Migration:
         """
         base = base or f"{checkpoint_dir(self.spark)}/umzug-tables"
         store = f"{base.rstrip('/')}/{self.source_fingerprint()}"
-        built = Migration(self.sources, run_ts=self.run_ts, store=store)
         marker, fs = self._fs(f"{store}/_COMPLETE")
-        if fs.exists(marker):
-            return built
-        for level in STORED_LEVELS:
-            # Tables of one level depend only on earlier levels, so their
-            # jobs are submitted together and share the cluster.
-            with ThreadPoolExecutor(max_workers=len(level)) as pool:
-                list(pool.map(lambda name: getattr(built, name).write.mode("overwrite")
-                              .parquet(f"{store}/{name}"), level))
-            for name in level:
-                built._tables[name] = self.spark.read.parquet(f"{store}/{name}")
-        fs.create(marker, True).close()
+        if not fs.exists(marker):
+            with _build_lock(store):
+                if not fs.exists(marker):
+                    self._build(store)
+                    fs.create(marker, True).close()
         return Migration(self.sources, run_ts=self.run_ts, store=store)
 
     # ---- sheet path -------------------------------------------------------
