@@ -132,3 +132,19 @@ def test_concurrent_requests_share_one_build(spark, small_dir):
         counts = list(pool.map(users, range(3)))
     assert len(set(counts)) == 1
     assert counts[0] == Migration.from_folder(spark, small_dir).merged_people.count()
+
+
+def test_references_hold_after_erasure(spark, odd_dir):
+    import tempfile
+    m = privacy._m(spark, odd_dir)
+    paths = privacy.write_erasure(m, tempfile.mkdtemp(prefix="umzug-erased-"))
+    t = {name: spark.read.parquet(p) for name, p in paths.items()}
+    users = t["users"].select("email")
+    for name, cols in [("user_interests", ["email"]), ("hobby_preferences", ["email"]), ("user_hobbies", ["email"]),
+                       ("likes", ["liker_email", "liked_email"]), ("friendships", ["email_1", "email_2"]),
+                       ("pictures", ["owner_email"]), ("messages", ["sender_email", "receiver_email"])]:
+        for c in cols:
+            dangling = t[name].where(F.col(c).isNotNull()).join(users.withColumnRenamed("email", c), c, "left_anti")
+            assert dangling.count() == 0, (name, c)
+    erased = t["messages"].where(F.col("anonymized_at").isNotNull())
+    assert erased.where(F.col("sender_email").isNotNull() & F.col("receiver_email").isNotNull()).count() == 0

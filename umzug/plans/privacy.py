@@ -81,6 +81,20 @@ def erase(m: Migration) -> dict[str, DataFrame]:
     }
 
 
+def write_erasure(m: Migration, output: str) -> dict[str, str]:
+    """Rewrite every affected table without the erased users into ``output``.
+
+    ``output`` must be a new folder: the tables are read from the current
+    version while they are written.  Older versions are left for the
+    operator's retention process to remove.
+    """
+    paths = {}
+    for name, df in erase(m).items():
+        paths[name] = f"{output.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
 def erase_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed and messages anonymised per table by erasing requesting users."""
     m = _m(spark, folder)
