@@ -148,3 +148,15 @@ def test_references_hold_after_erasure(spark, odd_dir):
             assert dangling.count() == 0, (name, c)
     erased = t["messages"].where(F.col("anonymized_at").isNotNull())
     assert erased.where(F.col("sender_email").isNotNull() & F.col("receiver_email").isNotNull()).count() == 0
+
+
+def test_rectification_log_and_stamp(spark, odd_dir):
+    m = privacy._m(spark, odd_dir)
+    log = privacy.rectification_log(m)
+    applied = log.where("outcome = 'applied'").count()
+    assert applied == privacy.rectification_requests(m).groupBy("email_key", "field_name").count().count()
+    assert log.where("outcome = 'dropped' AND reason IS NULL").count() == 0
+    stamped = privacy.rectify_with_stamp(m, "2025-07-01 00:00:00")
+    assert stamped.count() == m.users.count()
+    touched = stamped.where("updated_at = timestamp'2025-07-01 00:00:00'").count()
+    assert touched <= applied

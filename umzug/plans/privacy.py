@@ -188,6 +188,39 @@ def rectify(users: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+def rectification_log(m: Migration) -> DataFrame:
+    """Every rectification request with 'applied' or 'dropped' and the reason."""
+    reqs = (requests_of_kind(m.sources.account_requests, "rectify")
+            .withColumn("field_name", F.lower(strip("field")))
+            .withColumn("value", cleansed_request_value(F.col("field_name"), F.col("new_value"))))
+    known = m.users.select(F.col("email").alias("email_key"), F.lit(True).alias("_known"))
+    winners = rectification_requests(m).groupBy("email_key", "field_name").agg(
+        F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id"))
+    marked = (reqs.join(known, "email_key", "left")
+              .join(winners.select("request_id", F.lit(True).alias("_won")), "request_id", "left"))
+    reason = (F.when(~F.col("field_name").isin(list(RECTIFIABLE)) | F.col("field_name").isNull(), "unknown_field")
+              .when(F.col("new_value").isNull(), "no_value")
+              .when(F.col("_known").isNull(), "unknown_user")
+              .when(F.col("value").isNull(), "invalid_value")
+              .when(F.col("_won").isNull(), "superseded"))
+    return marked.select("request_id", "email_key", "field_name", "value",
+                         F.when(reason.isNull(), "applied").otherwise("dropped").alias("outcome"),
+                         reason.alias("reason"))
+
+
+def rectify_with_stamp(m: Migration, run_ts: str) -> DataFrame:
+    """Users with ids after rectification; ``updated_at`` moves to ``run_ts`` where a value changed."""
+    before = m.users_with_ids
+    after = rectify(before, rectification_requests(m))
+    old = before.select("email", *[F.col(c).alias(f"_old_{c}") for c in RECTIFIABLE])
+    changed = F.lit(False)
+    for c in RECTIFIABLE:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    return (after.join(old, "email")
+            .withColumn("updated_at", F.when(changed, F.to_timestamp(F.lit(run_ts))).otherwise(F.col("updated_at")))
+            .drop(*[f"_old_{c}" for c in RECTIFIABLE]))
+
+
 def rectify_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users after applying their correction requests."""
     m = _m(spark, folder)
