@@ -54,3 +54,25 @@ def test_incremental_upserts_keep_ids_and_stamp_changes(spark):
     assert (run2["a@x"]["phone"], run2["a@x"]["city"]) == ("1", "Y")
     assert run2["a@x"]["updated_at"].month == 2 and run2["c@x"]["updated_at"].month == 1
     assert run2["b@x"]["first_file"] == "f2" and run2["a@x"]["first_file"] == "f1"
+
+
+def test_insert_if_absent_keeps_old_rows_and_appends_open_keys(spark):
+    from umzug.operators.merge import insert_if_absent
+    old = spark.createDataFrame([("a", 1, "old"), ("b", None, "open")], "k string, t int, v string")
+    new = spark.createDataFrame([("a", 1, "new"), ("c", 2, "c"), ("b", None, "open")], "k string, t int, v string")
+    got = sorted(map(tuple, insert_if_absent(old, new, ["k", "t"]).collect()), key=repr)
+    assert got == sorted([("a", 1, "old"), ("b", None, "open"), ("c", 2, "c"), ("b", None, "open")], key=repr)
+
+
+def test_reloading_documents_appends_only_open_key_messages(spark, odd_dir):
+    import tempfile
+    from pyspark.sql import functions as F
+    from umzug.plans.migrate import import_documents_into
+    first = import_documents_into(spark, odd_dir, tempfile.mkdtemp(prefix="umzug-docs-"))
+    second = import_documents_into(spark, odd_dir, tempfile.mkdtemp(prefix="umzug-docs-"),
+                                   previous=first["likes"].rsplit("/", 1)[0])
+    read = spark.read.parquet
+    assert read(second["likes"]).count() == read(first["likes"]).count()
+    msgs1, msgs2 = read(first["messages"]), read(second["messages"])
+    open_rows = msgs1.where(F.col("conversation_id").isNull() | F.col("ts").isNull()).count()
+    assert msgs2.count() == msgs1.count() + open_rows

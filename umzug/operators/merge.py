@@ -28,3 +28,16 @@ def first_row_per_key(df: DataFrame, keys: list[str], values: list[str], order:
     """One row per key holding the values of its earliest row, taken together."""
     picked = F.min_by(F.struct(*[F.col(v) for v in values]), F.col(order)).alias("_first")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_first." + v).alias(v) for v in values])
+
+
+def insert_if_absent(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """``old`` plus the rows of ``new`` whose key ``old`` lacks; existing rows always win.
+
+    ``new`` must already hold one row per key (see :func:`first_row_per_key`).
+    Rows with a NULL key part never conflict and are all added.
+    """
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    fresh = new.where(complete).join(old.where(complete).select(*keys), keys, "left_anti")
+    return old.unionByName(fresh).unionByName(new.where(~complete))
