@@ -1,6 +1,5 @@
 """Order-sensitive merges and the target tables on hand-built inputs."""
 
-import datetime as dt
 
 from umzug.operators.ids import assign_dense_ids
 from umzug.operators.merge import first_row_per_key, merge_last_non_null
