@@ -37,6 +37,19 @@ CASES = [
     (audits.audit_message_key_duplicates, loads_sql.MESSAGE_KEY_DUPLICATES_SQL),
     (reports.messages_by_sender, loads_sql.MESSAGES_BY_SENDER_SQL),
     (reports.likes_by_user, loads_sql.LIKES_BY_USER_SQL),
+    (audits.audit_score_range, loads_sql.SCORE_RANGE_SQL),
+    (audits.audit_postcode_city, loads_sql.POSTCODE_CITY_SQL),
+    (audits.audit_conflicting_attributes, loads_sql.CONFLICTING_ATTRIBUTES_SQL),
+    (audits.audit_profile_pictures, loads_sql.PROFILE_PICTURES_SQL),
+    (audits.audit_picture_content, loads_sql.PICTURE_CONTENT_SQL),
+    (audits.audit_orphan_references, loads_sql.ORPHAN_REFERENCES_SQL),
+    (reports.source_coverage, loads_sql.SOURCE_COVERAGE_SQL),
+    (reports.probable_duplicate_people, loads_sql.PROBABLE_DUPLICATE_PEOPLE_SQL),
+    (reports.hobby_name_variants, loads_sql.HOBBY_NAME_VARIANTS_SQL),
+    (reports.user_hobby_scores, loads_sql.USER_HOBBY_SCORES_SQL),
+    (reports.find_users_by_email, loads_sql.FIND_USERS_SQL),
+    (loads.document_messages, loads_sql.DOCUMENT_MESSAGES_SQL),
+    (loads.document_friend_lists, loads_sql.FRIEND_LISTS_SQL),
     (lambda spark, folder: loads.quarantine_document_edges(spark, folder).where("kind = 'like'"),
      loads_sql.QUARANTINED_LIKES_SQL),
 ]

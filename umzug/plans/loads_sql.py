@@ -366,3 +366,68 @@ WHERE sender_email ILIKE 'hallo.team%@%' AND receiver_email IS NOT NULL"""
 
 LIKES_BY_USER_SQL = f"""{_EDGES}
 SELECT liker_email AS liker, liked_email AS liked, status, ts FROM likes_t WHERE liker_email ILIKE 'mia.%@%'"""
+
+SCORE_RANGE_SQL = f"""{_ALL}
+SELECT src_file, row_num, pos, hobby, score FROM scores WHERE score > 100 OR score < -100"""
+
+POSTCODE_CITY_SQL = f"""{_ALL}
+SELECT postcode, list_sort(list(DISTINCT city)) AS cities, count(*) AS rows FROM accepted
+WHERE postcode IS NOT NULL AND city IS NOT NULL GROUP BY postcode HAVING count(DISTINCT city) >= 2"""
+
+CONFLICTING_ATTRIBUTES_SQL = f"""{_ALL}
+SELECT email, column_name, count(DISTINCT value) AS "values" FROM (
+  UNPIVOT (SELECT email, last_name, first_name, CAST(birthdate AS VARCHAR) AS birthdate, phone, street,
+                  house_number, postcode, city, gender FROM accepted)
+  ON last_name, first_name, birthdate, phone, street, house_number, postcode, city, gender
+  INTO NAME column_name VALUE value)
+WHERE value IS NOT NULL GROUP BY email, column_name HAVING count(DISTINCT value) >= 2"""
+
+PROFILE_PICTURES_SQL = f"""
+SELECT {_key('owner_email')} AS owner_key, count(*) AS uploads, list_sort(list(upload_id)) AS upload_ids
+FROM photo_uploads WHERE kind = 'profile' GROUP BY 1 HAVING count(*) >= 2"""
+
+PICTURE_CONTENT_SQL = f"""
+SELECT upload_id, owner_email, kind FROM photo_uploads
+WHERE content IS NULL AND (link IS NULL OR {_strip('link')} = '')"""
+
+ORPHAN_REFERENCES_SQL = f"""{_ALL}
+SELECT * FROM (
+  SELECT 'photo_uploads' AS source, CAST(upload_id AS VARCHAR) AS ref, owner_email AS raw_email FROM photo_uploads
+  UNION ALL SELECT 'account_requests', CAST(request_id AS VARCHAR), email FROM account_requests
+  UNION ALL SELECT 'user_docs', _id, _id FROM user_docs)
+WHERE {_key('raw_email')} IS NULL OR {_key('raw_email')} NOT IN (SELECT email FROM users)"""
+
+SOURCE_COVERAGE_SQL = f"""{_ALL}, keys AS (
+  SELECT email, 1 AS s, 0 AS x, 0 AS d FROM accepted
+  UNION ALL SELECT email, 0, 1, 0 FROM xml_people
+  UNION ALL SELECT {_key('_id')}, 0, 0, 1 FROM user_docs)
+SELECT in_sheet, in_xml, in_docs, count(*) AS people FROM (
+  SELECT email, max(s) = 1 AS in_sheet, max(x) = 1 AS in_xml, max(d) = 1 AS in_docs FROM keys
+  WHERE email IS NOT NULL GROUP BY email) GROUP BY ALL"""
+
+PROBABLE_DUPLICATE_PEOPLE_SQL = f"""{_ALL}
+SELECT lower(last_name) AS last_name, lower(first_name) AS first_name, birthdate, list_sort(list(email)) AS emails
+FROM users WHERE last_name IS NOT NULL AND first_name IS NOT NULL AND birthdate IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2"""
+
+HOBBY_NAME_VARIANTS_SQL = f"""{_ALL}, hobby_names AS (
+  SELECT hobby FROM scores s JOIN accepted a USING (src_file, row_num)
+  UNION SELECT hobby FROM xml_slots WHERE email IS NOT NULL)
+SELECT lower(hobby) AS name_lower, list_sort(list(hobby)) AS names FROM hobby_names
+GROUP BY 1 HAVING count(*) >= 2"""
+
+USER_HOBBY_SCORES_SQL = f"""{_EDGES}
+SELECT h.email, h.hobby, p.score FROM user_hobbies h
+LEFT JOIN user_prefs p ON p.email = h.email AND p.hobby = h.hobby WHERE h.email ILIKE 'mia.%@%'"""
+
+FIND_USERS_SQL = f"""{_ALL}
+SELECT email, last_name, first_name, birthdate, phone, street, house_number, postcode, city, gender
+FROM users WHERE email ILIKE 'mia.%@%'"""
+
+DOCUMENT_MESSAGES_SQL = f"""{_DOCS}
+SELECT doc_id, pos, sender_key, receiver_key, conversation_id, content, ts FROM doc_messages"""
+
+FRIEND_LISTS_SQL = f"""
+SELECT _id AS doc_id, CAST(generate_subscripts(friends, 1) AS INTEGER) AS pos, {_key('_id')} AS owner_key,
+       {_key('unnest(friends)')} AS friend_key
+FROM user_docs"""
