@@ -50,6 +50,13 @@ CASES = [
     (reports.find_users_by_email, loads_sql.FIND_USERS_SQL),
     (loads.document_messages, loads_sql.DOCUMENT_MESSAGES_SQL),
     (loads.document_friend_lists, loads_sql.FRIEND_LISTS_SQL),
+    (loads.skipped_edges_log, loads_sql.SKIPPED_EDGES_SQL),
+    (loads.build_friendships, loads_sql.FRIENDSHIPS_SQL),
+    (loads.build_pictures, loads_sql.PICTURES_SQL),
+    (loads.scan_user_documents, loads_sql.DOCUMENT_SUMMARY_SQL),
+    (reports.email_quality_report, loads_sql.EMAIL_QUALITY_SQL),
+    (reports.name_conflicts_across_sources, loads_sql.NAME_CONFLICTS_SQL),
+    (reports.list_interests, loads_sql.LIST_INTERESTS_SQL),
     (lambda spark, folder: loads.quarantine_document_edges(spark, folder).where("kind = 'like'"),
      loads_sql.QUARANTINED_LIKES_SQL),
 ]

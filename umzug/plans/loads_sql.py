@@ -431,3 +431,83 @@ FRIEND_LISTS_SQL = f"""
 SELECT _id AS doc_id, CAST(generate_subscripts(friends, 1) AS INTEGER) AS pos, {_key('_id')} AS owner_key,
        {_key('unnest(friends)')} AS friend_key
 FROM user_docs"""
+
+SKIPPED_EDGES_SQL = f"""{_EDGES}, owners AS (
+  SELECT _id, likes, messages, {_key('_id')} AS owner_key FROM user_docs)
+SELECT 'likes' AS kind, _id AS doc_id, 0 AS pos, _id AS raw_email, 'liker fehlt' AS reason FROM owners
+WHERE (owner_key IS NULL OR owner_key NOT IN (SELECT email FROM users)) AND len(likes) > 0
+UNION ALL
+SELECT 'messages', _id, 0, _id, 'sender fehlt' FROM owners
+WHERE (owner_key IS NULL OR owner_key NOT IN (SELECT email FROM users)) AND len(messages) > 0
+UNION ALL
+SELECT 'likes', doc_id, pos, l.liked_email, 'liked fehlt' FROM (
+  SELECT _id AS doc_id, CAST(generate_subscripts(likes, 1) AS INTEGER) AS pos, unnest(likes) AS l FROM user_docs)
+WHERE {_key('doc_id')} IN (SELECT email FROM users)
+  AND ({_key('l.liked_email')} IS NULL OR {_key('l.liked_email')} NOT IN (SELECT email FROM users))
+UNION ALL
+SELECT 'messages', doc_id, pos, m.receiver_email, 'empfänger fehlt' FROM (
+  SELECT _id AS doc_id, CAST(generate_subscripts(messages, 1) AS INTEGER) AS pos, unnest(messages) AS m
+  FROM user_docs)
+WHERE {_key('doc_id')} IN (SELECT email FROM users)
+  AND ({_key('m.receiver_email')} IS NULL OR {_key('m.receiver_email')} NOT IN (SELECT email FROM users))"""
+
+FRIENDSHIPS_SQL = f"""{_EDGES}, f AS (
+  SELECT {_key('_id')} AS o, {_key('unnest(friends)')} AS fr FROM user_docs),
+known AS (SELECT o, fr FROM f WHERE o <> fr AND o IN (SELECT email FROM users) AND fr IN (SELECT email FROM users))
+SELECT least(o, fr) AS email_1, greatest(o, fr) AS email_2,
+       bool_or(o < fr) AND bool_or(o > fr) AS mutual
+FROM known GROUP BY 1, 2"""
+
+PICTURES_SQL = f"""{_ALL}, usable AS (
+  SELECT upload_id, {_key('owner_email')} AS owner_key, kind, content, uploaded_at,
+         nullif({_strip('link')}, '') AS link
+  FROM photo_uploads WHERE {_key('owner_email')} IN (SELECT email FROM users)),
+kept AS (SELECT * FROM usable WHERE content IS NOT NULL OR link IS NOT NULL),
+winners AS (SELECT arg_max(upload_id, (uploaded_at, upload_id)) AS upload_id FROM kept WHERE kind = 'profile'
+            GROUP BY owner_key)
+SELECT upload_id, owner_key AS owner_email, upload_id IN (SELECT upload_id FROM winners) AS is_profile,
+       content IS NOT NULL AS has_content, link FROM kept"""
+
+DOCUMENT_SUMMARY_SQL = f"""
+SELECT _id AS doc_id, {_key('_id')} AS email_key,
+       CAST(coalesce(len(likes), 0) AS INTEGER) AS likes_count,
+       CAST(coalesce(len(messages), 0) AS INTEGER) AS messages_count,
+       CAST(coalesce(len(friends), 0) AS INTEGER) AS friends_count,
+       CASE WHEN regexp_matches({_strip('createdAt')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+            THEN try_strptime({_strip('createdAt')}, '%Y-%m-%dT%H:%M:%S') END AS created_at,
+       CASE WHEN regexp_matches({_strip('updatedAt')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+            THEN try_strptime({_strip('updatedAt')}, '%Y-%m-%dT%H:%M:%S') END AS updated_at
+FROM user_docs"""
+
+EMAIL_QUALITY_SQL = f"""{_ALL}, keys AS (
+  SELECT DISTINCT email FROM (
+    SELECT email FROM cleansed UNION ALL SELECT email FROM xml_users
+    UNION ALL SELECT {_key('_id')} FROM user_docs
+    UNION ALL SELECT {_key('l.liked_email')} FROM (SELECT unnest(likes) AS l FROM user_docs)
+    UNION ALL SELECT {_key('m.receiver_email')} FROM (SELECT unnest(messages) AS m FROM user_docs))
+  WHERE email IS NOT NULL),
+flagged AS (
+  SELECT email, list_filter([
+      CASE WHEN length(email) - length(replace(email, '@', '')) <> 1 THEN 'at_count' END,
+      CASE WHEN contains(email, '..') THEN 'double_dot' END,
+      CASE WHEN regexp_matches(email, '{_WS}') THEN 'inner_space' END,
+      CASE WHEN regexp_matches(email, '[^\\x{{00}}-\\x{{7F}}]') THEN 'non_ascii' END,
+      CASE WHEN ends_with(email, '.') THEN 'trailing_dot' END], lambda x: x IS NOT NULL) AS issues
+  FROM keys)
+SELECT email, issues FROM flagged WHERE len(issues) > 0"""
+
+NAME_CONFLICTS_SQL = f"""{_ALL}, sheet_names AS (
+  SELECT email, arg_max(last_name, CASE WHEN last_name IS NOT NULL THEN (src_file, row_num) END) AS sl,
+         arg_max(first_name, CASE WHEN first_name IS NOT NULL THEN (src_file, row_num) END) AS sf
+  FROM accepted GROUP BY email),
+xml_names AS (
+  SELECT email, arg_max(last_name, CASE WHEN last_name IS NOT NULL THEN ord END) AS xl,
+         arg_max(first_name, CASE WHEN first_name IS NOT NULL THEN ord END) AS xf
+  FROM people WHERE ord[1] = 1 GROUP BY email)
+SELECT email, sl AS sheet_last, sf AS sheet_first, xl AS xml_last, xf AS xml_first
+FROM sheet_names JOIN xml_names USING (email)
+WHERE sl IS DISTINCT FROM xl OR sf IS DISTINCT FROM xf"""
+
+LIST_INTERESTS_SQL = f"""{_ALL}
+SELECT DISTINCT email, gender FROM (SELECT email, unnest(interests) AS gender FROM accepted)
+WHERE gender IS NOT NULL"""
