@@ -2,7 +2,7 @@
 
 import pytest
 
-from umzug.plans import audits, loads, loads_sql, reports
+from umzug.plans import audits, loads, loads_sql, privacy, reports
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -57,6 +57,11 @@ CASES = [
     (reports.email_quality_report, loads_sql.EMAIL_QUALITY_SQL),
     (reports.name_conflicts_across_sources, loads_sql.NAME_CONFLICTS_SQL),
     (reports.list_interests, loads_sql.LIST_INTERESTS_SQL),
+    (privacy.anonymized_messages, loads_sql.ANONYMIZED_MESSAGES_SQL),
+    (privacy.purge_anonymized_messages, loads_sql.PURGED_MESSAGES_SQL),
+    (privacy.erase_accounts, loads_sql.ERASE_ACCOUNTS_SQL),
+    (privacy.delete_gender_label, loads_sql.DELETE_GENDER_LABEL_SQL),
+    (privacy.rectify_users, loads_sql.RECTIFIED_USERS_SQL),
     (lambda spark, folder: loads.quarantine_document_edges(spark, folder).where("kind = 'like'"),
      loads_sql.QUARANTINED_LIKES_SQL),
 ]

@@ -511,3 +511,81 @@ WHERE sl IS DISTINCT FROM xl OR sf IS DISTINCT FROM xf"""
 LIST_INTERESTS_SQL = f"""{_ALL}
 SELECT DISTINCT email, gender FROM (SELECT email, unnest(interests) AS gender FROM accepted)
 WHERE gender IS NOT NULL"""
+
+PRIVACY_CTES = f"""
+erased AS (
+  SELECT {_key('email')} AS email, min(requested_at) AS erased_at FROM account_requests
+  WHERE lower({_strip('kind')}) = 'erase' AND {_key('email')} IN (SELECT email FROM users) GROUP BY 1
+),
+anonymized AS (
+  SELECT m.doc_id, m.pos, CASE WHEN s.email IS NULL THEN m.sender_email END AS sender_email,
+         CASE WHEN r.email IS NULL THEN m.receiver_email END AS receiver_email, m.content,
+         CASE WHEN s.erased_at IS NULL THEN r.erased_at WHEN r.erased_at IS NULL THEN s.erased_at
+              ELSE greatest(s.erased_at, r.erased_at) END AS anonymized_at
+  FROM messages_t m LEFT JOIN erased s ON s.email = m.sender_email LEFT JOIN erased r ON r.email = m.receiver_email
+)
+"""
+
+_PRIVACY = f"{_EDGES}, {PRIVACY_CTES}"
+
+ANONYMIZED_MESSAGES_SQL = f"{_PRIVACY} SELECT * FROM anonymized"
+
+PURGED_MESSAGES_SQL = f"""{_PRIVACY}
+SELECT * FROM anonymized
+WHERE anonymized_at IS NULL OR anonymized_at > TIMESTAMPTZ '2026-03-01 00:00:00+00' - INTERVAL 12 MONTH"""
+
+ERASE_ACCOUNTS_SQL = f"""{_PRIVACY}, e AS (SELECT email FROM erased),
+pictures_t AS (SELECT {_key('owner_email')} AS owner FROM photo_uploads
+               WHERE (content IS NOT NULL OR nullif({_strip('link')}, '') IS NOT NULL)
+                 AND {_key('owner_email')} IN (SELECT email FROM users)),
+friends_t AS (SELECT DISTINCT least(o, fr) AS a, greatest(o, fr) AS b FROM (
+                SELECT {_key('_id')} AS o, {_key('unnest(friends)')} AS fr FROM user_docs)
+              WHERE o <> fr AND o IN (SELECT email FROM users) AND fr IN (SELECT email FROM users)),
+interests_t AS (SELECT DISTINCT email, gender FROM (SELECT email, unnest(interests) AS gender FROM accepted)
+                WHERE gender IS NOT NULL)
+SELECT 'users' AS table_name, (SELECT count(*) FROM users WHERE email IN (SELECT email FROM e)) AS removed,
+       0 AS anonymized
+UNION ALL SELECT 'user_interests', (SELECT count(*) FROM interests_t WHERE email IN (SELECT email FROM e)), 0
+UNION ALL SELECT 'hobby_preferences', (SELECT count(*) FROM user_prefs WHERE email IN (SELECT email FROM e)), 0
+UNION ALL SELECT 'user_hobbies', (SELECT count(*) FROM user_hobbies WHERE email IN (SELECT email FROM e)), 0
+UNION ALL SELECT 'likes', (SELECT count(*) FROM likes_t WHERE liker_email IN (SELECT email FROM e)
+                             OR liked_email IN (SELECT email FROM e)), 0
+UNION ALL SELECT 'friendships', (SELECT count(*) FROM friends_t WHERE a IN (SELECT email FROM e)
+                                   OR b IN (SELECT email FROM e)), 0
+UNION ALL SELECT 'pictures', (SELECT count(*) FROM pictures_t WHERE owner IN (SELECT email FROM e)), 0
+UNION ALL SELECT 'messages', 0, (SELECT count(*) FROM anonymized WHERE anonymized_at IS NOT NULL)"""
+
+DELETE_GENDER_LABEL_SQL = f"""{_ALL}, labels AS (
+  SELECT gender AS label FROM accepted WHERE gender IS NOT NULL
+  UNION SELECT unnest(interests) FROM accepted),
+interests_t AS (SELECT DISTINCT email, gender FROM (SELECT email, unnest(interests) AS gender FROM accepted)
+                WHERE gender IS NOT NULL)
+SELECT 'genders' AS table_name, (SELECT count(*) FROM labels WHERE label = 'divers') AS removed, 0 AS nulled
+UNION ALL SELECT 'user_interests', (SELECT count(*) FROM interests_t WHERE gender = 'divers'), 0
+UNION ALL SELECT 'users', 0, (SELECT count(*) FROM users WHERE gender = 'divers')"""
+
+RECTIFIED_USERS_SQL = f"""{_ALL}, reqs AS (
+  SELECT request_id, requested_at, {_key('email')} AS email, lower({_strip('field')}) AS field, new_value
+  FROM account_requests WHERE lower({_strip('kind')}) = 'rectify'),
+valued AS (
+  SELECT *, CASE
+      WHEN field = 'birthdate' THEN CASE WHEN regexp_full_match({_strip('new_value')}, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}')
+                                         THEN CAST(CAST(try_strptime({_strip('new_value')}, '%d.%m.%Y') AS DATE) AS VARCHAR) END
+      WHEN field = 'phone' THEN nullif(regexp_replace(new_value, '[^0-9]', '', 'g'), '')
+      WHEN field = 'postcode' THEN CASE WHEN regexp_full_match({_strip('new_value')}, '[0-9]{{4,5}}')
+                                        THEN {_strip('new_value')} END
+      ELSE nullif({_strip('new_value')}, '') END AS value
+  FROM reqs WHERE field IN ('last_name', 'first_name', 'birthdate', 'phone', 'street', 'house_number', 'postcode',
+                            'city') AND new_value IS NOT NULL AND email IN (SELECT email FROM users)),
+winners AS (
+  SELECT email, field, arg_max(value, (requested_at, request_id)) AS value FROM valued
+  WHERE value IS NOT NULL GROUP BY email, field)
+SELECT u.email,
+  {', '.join(f"coalesce((SELECT value FROM winners w WHERE w.email = u.email AND w.field = '{c}'), u.{c}) AS {c}"
+             for c in ['last_name', 'first_name'])},
+  coalesce((SELECT CAST(value AS DATE) FROM winners w WHERE w.email = u.email AND w.field = 'birthdate'),
+           u.birthdate) AS birthdate,
+  {', '.join(f"coalesce((SELECT value FROM winners w WHERE w.email = u.email AND w.field = '{c}'), u.{c}) AS {c}"
+             for c in ['phone', 'street', 'house_number', 'postcode', 'city'])},
+  u.gender
+FROM users u"""
