@@ -62,6 +62,12 @@ CASES = [
     (privacy.erase_accounts, loads_sql.ERASE_ACCOUNTS_SQL),
     (privacy.delete_gender_label, loads_sql.DELETE_GENDER_LABEL_SQL),
     (privacy.rectify_users, loads_sql.RECTIFIED_USERS_SQL),
+    (loads.scan_profile_sheets, loads_sql.SCANNED_SHEET_SQL),
+    (loads.sheet_hobby_scores, loads_sql.SHEET_HOBBY_SCORES_SQL),
+    (loads.scan_xml_users, loads_sql.XML_USERS_SQL),
+    (loads.quarantine_document_edges, loads_sql.QUARANTINED_EDGES_SQL),
+    (reports.interest_health, loads_sql.INTEREST_HEALTH_SQL),
+    (loads.import_user_documents, loads_sql.IMPORT_DOCUMENT_COUNTS_SQL),
     (lambda spark, folder: loads.quarantine_document_edges(spark, folder).where("kind = 'like'"),
      loads_sql.QUARANTINED_LIKES_SQL),
 ]

@@ -149,7 +149,7 @@ xml_users AS (
     {_key(_xml_text("regexp_extract(fragment, '<email>([^<]*)</email>', 1)"))} AS email,
     nullif({_strip(_xml_text("regexp_extract(fragment, '<name>([^<]*)</name>', 1)"))}, '') AS name,
     list_transform(regexp_extract_all(regexp_extract(fragment, '(?s)<hobbies>(.*?)</hobbies>', 1),
-                                      '<hobby>([^<]*)</hobby>|<hobby/>', 1), lambda h: {_xml_text('h')}) AS hobbies
+                                      '<hobby>([^<]*)</hobby>|<hobby/>', 1), lambda h: coalesce({_xml_text('h')}, '')) AS hobbies
   FROM xml_raw
 ),
 xml_slots AS (
@@ -589,3 +589,36 @@ SELECT u.email,
              for c in ['phone', 'street', 'house_number', 'postcode', 'city'])},
   u.gender
 FROM users u"""
+
+SCANNED_SHEET_SQL = f"WITH {SHEET_CTES} SELECT * FROM sheet"
+
+SHEET_HOBBY_SCORES_SQL = f"WITH {SHEET_CTES} SELECT src_file, row_num, pos, hobby, score FROM scores"
+
+XML_USERS_SQL = f"{_ALL} SELECT src_file, elem_pos, email, name, hobbies FROM xml_users"
+
+QUARANTINED_EDGES_SQL = f"""{_DOCS}
+SELECT doc_id, 'like' AS kind, pos, rules FROM doc_likes WHERE len(rules) > 0
+UNION ALL
+SELECT doc_id, 'message', pos, ['bad_time'] FROM doc_messages WHERE bad"""
+
+INTEREST_HEALTH_SQL = f"""{_ALL}, pairs AS (
+  SELECT DISTINCT email, gender FROM (SELECT email, unnest(interests) AS gender FROM accepted) WHERE gender IS NOT NULL)
+SELECT
+  CASE WHEN EXISTS (SELECT email FROM pairs GROUP BY email HAVING count(DISTINCT gender) >= 2)
+       THEN 'OK: Mehrfach-Interessen vorhanden' ELSE 'WARN: Keine Person mit mehreren Interessen gefunden' END
+    AS multi_ok,
+  CASE WHEN EXISTS (SELECT email, gender FROM pairs GROUP BY email, gender HAVING count(*) > 1)
+       THEN 'FEHLER: Duplikate in interessiert_an (gleiche Person/Geschlecht mehrfach)' ELSE 'OK' END
+    AS duplicates_ok,
+  CASE WHEN EXISTS (SELECT email FROM users WHERE email NOT IN (SELECT email FROM pairs))
+       THEN 'WARN: Es gibt Nutzer ohne Eintrag in interessiert_an' ELSE 'OK' END AS coverage_ok"""
+
+IMPORT_DOCUMENT_COUNTS_SQL = f"""{_EDGES}, attempted AS (
+  SELECT 'likes' AS kind, count(*) AS n FROM doc_likes WHERE len(rules) = 0
+    AND liker_key IN (SELECT email FROM users) AND liked_key IN (SELECT email FROM users)
+  UNION ALL SELECT 'messages', count(*) FROM known_messages)
+SELECT a.kind, a.n AS attempted,
+       CASE a.kind WHEN 'likes' THEN (SELECT count(*) FROM likes_t) ELSE (SELECT count(*) FROM messages_t) END
+         AS inserted,
+       (SELECT count(*) FROM ({SKIPPED_EDGES_SQL}) s WHERE s.kind = a.kind) AS skipped
+FROM attempted a"""
