@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from umzug.llm.stored import stored
+from umzug.llm.stored import content_key, small, stored
 from umzug.sources.tables import read_table
 
 #: Words that must agree in a row.  Items with fewer count as a whole.
@@ -23,8 +23,6 @@ SPAN = 13
 PIECE, WINDOW = 6, 8
 #: Share of a document's words from which it counts as contaminated.
 CONTAMINATED_FROM = 1 / 20
-#: Fingerprints of the benchmark that are sent to every executor at most (16 bytes each); more are shuffled.
-BROADCAST_ROWS = 1_000_000
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -77,11 +75,6 @@ def _runs(words: str, length: int) -> Column:
         i.alias("at"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, i + 1, length), F.lit(length)).alias("run")))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Send a written table to all executors if it is within the bound."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _covered(spans: Column) -> Column:
     """Number of places within any of the (at, length) spans, sorted by place."""
     start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
@@ -106,7 +99,7 @@ def marked(docs: DataFrame, benchmark: DataFrame, span: int = SPAN) -> DataFrame
     kinds = [("long", F.col("length") == span, min(PIECE, span), 3 if span >= PIECE + WINDOW - 1 else 0)]
     if shortest:
         kinds.append(("short", F.col("length") < span, shortest, 0))
-    key = F.xxhash64("doc_id", "text")
+    key = content_key("doc_id", "text")
     prints = docs.select(key.alias("key"), loose_words(F.col("text")).alias("words"))
     of_items = []
     for name, which, piece, doublings in kinds:
@@ -114,14 +107,14 @@ def marked(docs: DataFrame, benchmark: DataFrame, span: int = SPAN) -> DataFrame
         of_items.append(with_fingerprints(items.where(which).select("loose"), "loose", "prints", piece, doublings)
                         .select(F.explode_outer("prints").alias("print")))
     wanted = of_items[0] if len(of_items) == 1 else of_items[0].union(of_items[1])
-    wanted = _small(stored(wanted.distinct(), "benchmark-prints"))
+    wanted = small(stored(wanted.distinct(), "benchmark-prints"))
     all_prints = F.concat(*[F.col(name) for name, *_ in kinds])
     suspects = (prints.select("key", F.explode_outer(all_prints).alias("print")).join(wanted, "print", "left_semi")
                 .select("key").distinct())
     suspects = stored(suspects, "suspects")
 
     # Word by word: every run of the required length in a suspect against those of the items.
-    texts = (docs.select(key.alias("key"), "text").join(_small(suspects), "key", "left_semi")
+    texts = (docs.select(key.alias("key"), "text").join(small(suspects), "key", "left_semi")
              .groupBy("key").agg(F.first("text").alias("text")).select("key", exact_words(F.col("text")).alias("words")))
     lengths = [r[0] for r in items.select("length").distinct().collect()]
     none = F.array().cast("array<struct<at:int,length:int,run:bigint>>")
@@ -129,7 +122,7 @@ def marked(docs: DataFrame, benchmark: DataFrame, span: int = SPAN) -> DataFrame
     item_runs = stored(items.select("item", F.explode_outer(F.transform(
         F.sequence(F.lit(1), F.size("words") - F.col("length") + 1),
         lambda i: F.xxhash64(F.slice("words", i, F.col("length")), F.col("length")))).alias("run")).distinct(), "benchmark-runs")
-    found = (texts.select("key", F.explode_outer(runs).alias("r")).select("key", "r.*").join(_small(item_runs), "run")
+    found = (texts.select("key", F.explode_outer(runs).alias("r")).select("key", "r.*").join(small(item_runs), "run")
              .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("at", "length"))).alias("hits"),
                                  F.sort_array(F.collect_set("item")).alias("items"))
              .withColumn("n_hit", _covered(F.col("hits"))))

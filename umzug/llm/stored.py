@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from umzug.session import checkpoint_dir
 
@@ -24,3 +25,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def content_key(*columns: str) -> Column:
+    """Ninety-six bits of hash over the given columns, the same for equal rows in every scan.
+
+    It stands in for a row where ids may be NULL or repeat.
+    """
+    return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"))
+
+
+#: Rows of a few dozen bytes that are sent to every executor at most; larger tables are shuffled.
+BROADCAST_ROWS = 1_000_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """Have a written table of narrow rows broadcast if it is within the bound."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
