@@ -129,7 +129,7 @@ def marked(docs: DataFrame, benchmark: DataFrame, span: int = SPAN) -> DataFrame
     own = ("n_words", "n_hit", "items", "hits")
     kept = [F.col(c) for c in docs.columns if c.lower() not in own]
     counted = docs.select(*kept, key.alias("_key"), F.size(loose_words(F.col("text"))).cast("long").alias("n_words"))
-    found = found.withColumnRenamed("key", "_key")
+    found = small(stored(found.withColumnRenamed("key", "_key"), "benchmark-hits"), 100_000)
     return counted.join(found, "_key", "left").select(
         *kept, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
