@@ -7,10 +7,11 @@ a band of four registers are candidates.  Candidates whose estimated
 similarity, corrected for chance agreement, is clearly too low are dropped;
 the others are compared on their full sets.
 
-Equal sets count once.  Within a band, documents are compared with hubs
-rather than with each other: first with the one that shares most bands with
-others, usually the text that the others were copied from.  Those not linked
-to it get hubs of their own, four times as many each time, until none is left.
+Equal sets count once.  Within a band, documents are first compared with one
+hub only, the one that shares most bands with others; usually the others were
+copied from it.  Strays, which are not connected with the band's hub, are then
+compared with the whole band, so that every pair of a band is either connected
+or compared.
 """
 
 from __future__ import annotations
@@ -35,11 +36,14 @@ SIMILAR_PERCENT = 75
 BUCKET_BITS, MANTISSA_BITS = 7, 10
 REGISTERS = 1 << BUCKET_BITS
 BAND_REGISTERS = 4
-EMPTY = 0xFFFF
+#: Buckets from which an empty one borrows: the first of these that isn't empty, in an order of its own.
+LENDERS = np.random.RandomState(11).randint(0, REGISTERS, (REGISTERS, 64))
 #: Standard errors below the threshold at which an estimate rules a pair out.
-SURE_ERRORS = 5
-#: Documents compared with one copy of a hub's set.
-HUB_MEMBERS = 1000
+SURE_ERRORS = 4
+#: Full sets held in memory together, and documents that stream past one copy of them.
+SETS_TOGETHER, SETS_MEMBERS = 64, 1000
+#: Sketches held in memory together.
+SKETCHES_TOGETHER = 256
 
 
 def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
@@ -64,29 +68,42 @@ def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
-    """The sketch of a sorted set of 64-bit hashes."""
-    out = np.full(REGISTERS, EMPTY, np.uint16)
+    """The sketch of a sorted set of 64-bit hashes, all zeros for an empty one.
+
+    Small sets leave buckets empty.  These borrow from others, so that a band
+    of registers always stands for several shingles of the set.
+    """
+    out = np.zeros(REGISTERS, np.uint16)
+    if not len(shingles):
+        return out
     width = 64 - BUCKET_BITS
-    buckets = shingles >> np.uint64(width)
-    least = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]])) if len(shingles) else []
+    buckets = (shingles >> np.uint64(width)).astype(int)
+    least = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]]))
     # Without its last bits a value is exact as a float, whose exponent and fraction are what is wanted.
     values = (shingles[least] & np.uint64((1 << width) - 16)) | np.uint64(16)
     fraction, exponent = np.frexp(values.astype(np.float64))
-    out[buckets[least].astype(int)] = ((width - exponent) << MANTISSA_BITS) + ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(int)
+    filled = buckets[least]
+    out[filled] = ((width - exponent) << MANTISSA_BITS) + ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(int)
+    if len(filled) < REGISTERS:
+        known = np.zeros(REGISTERS, bool)
+        known[filled] = True
+        empty = np.flatnonzero(~known)
+        lends = known[LENDERS[empty]]
+        first = LENDERS[empty, lends.argmax(1)]
+        following = filled[np.searchsorted(filled, empty) % len(filled)]
+        out[empty] = out[np.where(lends.any(1), first, following)]
     return out
 
 
-def estimated(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated similarity of sketches, row by row, and the registers that it rests on.
+def estimated(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Estimated similarity of sketches, row by row.
 
     ``n`` and ``m`` are the set sizes; they give the number of registers that
     agree by chance, which is taken off.
     """
-    used = ((a != EMPTY) | (b != EMPTY)).sum(1)
-    equal = ((a == b) & (a != EMPTY)).sum(1)
     ratio = np.minimum(n, m) / np.maximum(np.maximum(n, m), 1)
     chance = 0.169919487 * 2.0 ** (BUCKET_BITS - MANTISSA_BITS) * 4 * ratio / (1 + ratio) ** 2
-    return np.clip((equal - chance) / np.maximum(used, 1), 0, 1), used
+    return np.clip(((a == b).sum(1) - chance) / REGISTERS, 0, 1)
 
 
 def sketched(docs: DataFrame) -> DataFrame:
@@ -109,36 +126,88 @@ def sketched(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketch, T.StructType(fields))
 
 
+def lowest_estimate(n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Estimates below this rule a pair of sets of these sizes out."""
+    wanted = SIMILAR_PERCENT / 100
+    filled = REGISTERS * -np.expm1(-np.minimum(n, m) / REGISTERS)  # the other registers only repeat these
+    return np.where(np.minimum(n, m) < wanted * np.maximum(n, m), 2, wanted - SURE_ERRORS * np.sqrt(wanted * (1 - wanted) / filled))
+
+
 def plausible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs (node, hub) whose sketches leave a similarity above the threshold possible."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in (2, 3))
-                similar, used = estimated(a, b, *(batch.column(c).to_numpy() for c in (4, 5)))
-                wanted = SIMILAR_PERCENT / 100
-                margin = SURE_ERRORS * np.sqrt(wanted * (1 - wanted) / np.maximum(used, 1))
-                yield batch.select([0, 1]).filter(pa.array(similar >= wanted - margin))
+                n, m = (batch.column(c).to_numpy() for c in (4, 5))
+                yield batch.select([0, 1]).filter(pa.array(estimated(a, b, n, m) >= lowest_estimate(n, m)))
 
     sides = [nodes.select(F.col("node").alias(n), F.col("registers").alias(f"{n}_r"), F.col("n_shingles").alias(f"{n}_n"))
              for n in ("node", "hub")]
-    return (pairs.join(sides[0], "node").join(sides[1], "hub")
-            .where(100 * F.least("node_n", "hub_n") >= SIMILAR_PERCENT * F.greatest("node_n", "hub_n"))
-            .select("node", "hub", "node_r", "hub_r", "node_n", "hub_n").mapInArrow(keep, "node long, hub long"))
+    return (pairs.join(sides[0], "node").join(sides[1], "hub").select("node", "hub", "node_r", "hub_r", "node_n", "hub_n")
+            .mapInArrow(keep, "node long, hub long"))
+
+
+def stray_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Plausible pairs of a stray (as ``hub``) and any member of its band in another group.
+
+    ``near`` is the group of the band's hub.  Sketches of strays are held in
+    memory, a block at a time, while the band's other sketches stream past;
+    only plausible pairs become rows.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, strays, table = None, [], None
+        for batch in batches:
+            rows = []
+            for band, block, turn, node, group, near, raw, n in zip(*(c.to_pylist() for c in batch.columns)):
+                if (band, block) != at:
+                    at, strays, table = (band, block), [], None
+                if turn == 0:
+                    strays.append((node, group, n, np.frombuffer(raw, np.uint16)))
+                    continue
+                if table is None:
+                    table = [np.array(c) for c in zip(*strays)]
+                others, other_groups, sizes, sketches = table
+                similar = estimated(sketches, np.frombuffer(raw, np.uint16), sizes, n)
+                for k in np.flatnonzero((similar >= lowest_estimate(sizes, n)) & (other_groups != group)):
+                    rows.append((node, int(others[k]), near, float(similar[k])))
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.float64())],
+                                             names=["node", "hub", "near", "similar"])
+
+    near = hubs.join(groups.select(F.col("node").alias("hub"), F.col("group").alias("near")), "hub").select("band", "near")
+    placed = members.select("band", "node").join(groups, "node").join(near, "band")
+    blocks = (placed.where("group != near").groupBy("band")
+              .agg(F.ceil(F.count(F.lit(1)) / SKETCHES_TOGETHER).alias("blocks")))
+    placed = stored(placed.join(blocks, "band"), "open-bands")
+    strays = placed.where("group != near").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("turn", F.lit(0))
+    others = placed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn("turn", F.lit(1))
+    return (strays.unionByName(others).join(nodes.select("node", "registers", "n_shingles"), "node")
+            .select("band", "block", "turn", "node", "group", "near", "registers", "n_shingles")
+            .repartition("band", "block").sortWithinPartitions("band", "block", "turn")
+            .mapInArrow(compare, "node long, hub long, near long, similar double")
+            .groupBy("node", "hub").agg(F.min("near").alias("near"), F.max("similar").alias("similar")))
 
 
 def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs (node, hub) whose full sets are similar enough.
+    """Those of the pairs (node, hub, near) whose full sets are similar enough.
 
-    A hub with many partners has its set copied, once for every HUB_MEMBERS of
-    them, so no task gets more; sets stream past it, one in memory at a time.
+    The sets of hubs with the same ``near`` are held in memory, some at a
+    time, while those of their partners stream past.  Where there are many
+    partners, several tasks get a copy of the hubs.
     """
-    parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / HUB_MEMBERS).alias("parts"))
-    asked = pairs.join(parts, "hub").select("node", "hub", F.pmod(F.xxhash64("node"), "parts").alias("part"), F.lit(1).alias("turn"))
-    hubs = parts.select(F.col("hub").alias("node"), "hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-                        F.lit(0).alias("turn"))
-    roles = stored(asked.unionByName(hubs).join(nodes.select("node", "key"), "node")
-                   .groupBy("key", "node").agg(F.collect_list(F.struct("hub", "part", "turn")).alias("roles")), "roles")
+    key = ["near", "some"]
+    hubs = pairs.select("near", "hub").distinct()
+    counts = hubs.groupBy("near").agg(F.ceil(F.count(F.lit(1)) / SETS_TOGETHER).alias("n"))
+    some = F.pmod(F.xxhash64("hub"), "n").alias("some")
+    asked = pairs.join(counts, "near").select("near", some, "node", "hub").groupBy(*key, "node").agg(F.collect_set("hub").alias("hubs"))
+    parts = asked.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / SETS_MEMBERS).alias("parts"))
+    asked = asked.join(parts, key).select("node", *key, F.pmod(F.xxhash64("node"), "parts").alias("part"), F.lit(1).alias("turn"), "hubs")
+    held = (hubs.join(counts, "near").select("near", some, "hub").join(parts, key)
+            .select(F.col("hub").alias("node"), *key, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                    F.lit(0).alias("turn"), F.array("hub").alias("hubs")))
+    roles = stored(asked.unionByName(held).join(nodes.select("node", "key"), "node")
+                   .groupBy("key", "node").agg(F.collect_list(F.struct(*key, "part", "turn", "hubs")).alias("roles")), "roles")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,25 +217,40 @@ def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                     + [pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())], names=["node", "roles", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub = np.zeros(0, np.uint64)
+        at, known = None, {}
         for batch in batches:
-            similar = []
-            for turn, raw in zip(batch.column(3).to_pylist(), batch.column(4)):
-                own = np.frombuffer(raw.as_buffer(), np.uint64)
+            rows = []
+            for node, near, part_of, part, turn, hubs, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                if (near, part_of, part) != at:
+                    at, known = (near, part_of, part), {}
+                own = np.frombuffer(raw, np.uint64)
                 if turn == 0:
-                    hub = own
-                common = len(np.intersect1d(own, hub, assume_unique=True)) if turn else 0
-                similar.append(turn == 1 and 100 * common >= SIMILAR_PERCENT * (len(own) + len(hub) - common))
-            yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
+                    known[node] = own
+                    continue
+                for hub in hubs:
+                    common = len(np.intersect1d(own, known[hub], assume_unique=True))
+                    if 100 * common >= SIMILAR_PERCENT * (len(own) + len(known[hub]) - common):
+                        rows.append((node, hub))
+            columns = list(zip(*rows)) or [()] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["node", "hub"])
 
     with_text = docs.select(content_key("doc_id", "text").alias("key"), "text").join(small(roles), "key")
     role_type = roles.schema["roles"].dataType.simpleString()
     return (with_text.select("node", "text", "roles").mapInArrow(sets, f"node long, roles {role_type}, shingles binary")
             .select("node", F.explode("roles").alias("r"), "shingles").select("node", "r.*", "shingles")
-            .repartition("hub", "part").sortWithinPartitions("hub", "part", "turn")
+            .repartition(*key, "part").sortWithinPartitions(*key, "part", "turn")
             .mapInArrow(compare, "node long, hub long"))
 
 
+def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The group of every node, named by its smallest node."""
+    inside = links.select("node").union(links.select("hub")).distinct()
+    joined = min_label_components(inside.select(F.col("node").alias("id"), F.col("node").alias("label")),
+                                  links.select(F.col("node").alias("src"), F.col("hub").alias("dst")))
+    return stored(nodes.select("node").join(joined.withColumnRenamed("id", "node"), "node", "left")
+                  .select("node", F.coalesce("component", "node").alias("group")), "groups")
+
+
 def grouped(docs: DataFrame) -> DataFrame:
     """Connected groups of near-duplicates, one row per document.
 
@@ -184,35 +268,28 @@ def grouped(docs: DataFrame) -> DataFrame:
                    .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     width = 2 * BAND_REGISTERS
-    bands = [F.when(F.substring("registers", at, width) != F.lit(b"\xff" * width),
-                    F.xxhash64(F.substring("registers", at, width), F.lit(at))) for at in range(1, 2 * REGISTERS, width)]
-    members = nodes.select("node", F.explode(F.array_compact(F.array(*bands))).alias("band"))
+    bands = [F.xxhash64(F.substring("registers", at, width), F.lit(at)) for at in range(1, 2 * REGISTERS, width)]
+    members = nodes.select("node", F.explode(F.array(*bands)).alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "band"), "band-members")
     standing = members.groupBy("node").agg(F.sum("size").alias("standing"))
     members = stored(members.select("band", "node").join(standing, "node"), "band-members")
 
-    links, groups = None, nodes.select("node", F.col("node").alias("group"))
-    hubs_each = 1
-    while members.limit(1).count():
-        hubs = members.groupBy("band").agg(F.slice(F.sort_array(F.collect_list(F.struct("standing", "node")), False), 1, hubs_each)
-                                           .alias("hubs")) if hubs_each > 1 else members.groupBy("band").agg(
-            F.array(F.max(F.struct("standing", "node"))).alias("hubs"))
-        hubs = stored(hubs.select("band", F.explode("hubs.node").alias("hub")), "hubs")
-        pairs = members.select("band", "node").join(hubs, "band").where("node != hub").select("node", "hub").distinct()
-        found = stored(linked(stored(plausible(pairs, nodes), "plausible-pairs"), nodes, docs), "links")
-        links = found if links is None else links.unionByName(found)
-        inside = links.select("node").union(links.select("hub")).distinct()
-        joined = min_label_components(inside.select(F.col("node").alias("id"), F.col("node").alias("label")),
-                                      links.select(F.col("node").alias("src"), F.col("hub").alias("dst")))
-        groups = nodes.select("node").join(joined.withColumnRenamed("id", "node"), "node", "left").select(
-            "node", F.coalesce("component", "node").alias("group"))
-        # Whoever now belongs to a hub's group is done in this band; the others go on among themselves.
-        settled = hubs.join(groups.withColumnRenamed("node", "hub"), "hub").select("band", "group").distinct()
-        left = members.join(groups, "node").join(settled, ["band", "group"], "left_anti")
-        open_bands = left.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
-        members = stored(left.join(open_bands, "band", "left_semi").select("band", "node", "standing"), "band-members")
-        hubs_each *= 4
+    hubs = stored(members.groupBy("band").agg(F.max(F.struct("standing", "node")).alias("best"))
+                  .select("band", F.col("best.node").alias("hub")), "hubs")
+    pairs = members.select("band", "node").join(hubs, "band").where("node != hub").select("node", "hub").distinct()
+    pairs = stored(plausible(pairs, nodes), "plausible-pairs").withColumn("near", F.col("hub"))
+    links = stored(linked(pairs, nodes, docs), "links")
+    groups = connected(nodes, links)
+    # Most strays that belong to a group at all are linked to the member most like them; the rest is compared in full.
+    pairs = stored(stray_pairs(members, hubs, groups, nodes), "stray-pairs")
+    best = pairs.groupBy("hub").agg(F.max_by(F.struct("node", "near"), F.struct("similar", "node")).alias("best")).select("best.*", "hub")
+    for compared in (best, pairs):
+        apart = compared.join(groups, "node").join(groups.select(F.col("node").alias("hub"), F.col("group").alias("other")), "hub")
+        apart = stored(apart.where("group != other").select("node", "hub", "near"), "pairs-apart")
+        if apart.limit(1).count():
+            links = links.unionByName(stored(linked(apart, nodes, docs), "links"))
+            groups = connected(nodes, links)
 
     groups = nodes.join(groups, "node")
     names = groups.groupBy("group").agg(F.min("least_id").alias("component_id"),
