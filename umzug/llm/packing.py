@@ -218,13 +218,16 @@ class Bins:
         ends as soon as no packing could use fewer bins.
         """
         least = math.ceil(sum(self.fill) / self.size)
-        order = sorted((b for b in range(len(self.items)) if self.fill[b] < self.size), key=lambda b: self.fill[b])
-        for giver in order:
-            for taker in reversed(order):
-                while taker != giver and self.fill[taker] >= self.fill[giver] > 0 and self.exchange(lengths, giver, taker):
-                    pass
-            if sum(f > 0 for f in self.fill) <= least and self.fill[giver]:
-                break
+        stepped = True
+        while stepped:
+            stepped = False
+            order = sorted((b for b in range(len(self.items)) if 0 < self.fill[b] < self.size), key=lambda b: self.fill[b])
+            for giver in order:
+                if sum(f > 0 for f in self.fill) <= least:
+                    return
+                for taker in reversed(order):
+                    while taker != giver and self.fill[taker] >= self.fill[giver] > 0 and self.exchange(lengths, giver, taker):
+                        stepped = True
 
 
 def pack_lengths(lengths: list[int], size: int) -> tuple[list[int], list[int], int]:
