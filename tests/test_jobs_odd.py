@@ -74,7 +74,9 @@ def test_encrypted_pictures_decrypt_only_with_the_key(spark, odd_dir):
     original = privacy._m(spark, odd_dir).pictures.select("upload_id", F.col("content").alias("bytes"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, original.join(back.select("upload_id"),
                                                                                   "upload_id").collect()))
-    assert plain.count() >= 0
+    assert plain.count() == privacy._m(spark, odd_dir).pictures.count()
+    with pytest.raises(Exception):
+        enc.select(privacy.decrypt_column("content", key[::-1])).collect()
 
 
 def test_streams_equal_batch_results(spark, odd_dir):

@@ -9,13 +9,15 @@ Spark driver are per-round scalars (a change count, a rank sum).
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from umzug.session import checkpoint_dir
 
-# Safety stop for loops that converge in far fewer rounds on real graphs;
-# reaching it raises rather than returning an unconverged answer.
+# PageRank approaches its limit by degrees; reaching this raises rather than
+# returning an unconverged answer.
 MAX_ROUNDS = 10_000
 
 
@@ -42,7 +44,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     checkpoint_dir(nodes.sparkSession)
     adj = undirected(edges).checkpoint()
     labels = nodes.select("id", F.col("label").alias("component")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
         hop = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
         parent = hop.select(F.col("id").alias("_pid"), F.col("component").alias("_pc"))
@@ -54,7 +56,6 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated.drop("_changed")
         if updated.where("_changed").limit(1).count() == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def bfs_hops(adjacency: DataFrame, source: DataFrame) -> DataFrame:
@@ -67,14 +68,13 @@ def bfs_hops(adjacency: DataFrame, source: DataFrame) -> DataFrame:
     adj = adjacency.checkpoint()
     seen = source.select("id", F.lit(0).alias("hops")).distinct().checkpoint()
     frontier = seen.select("id")
-    for hop in range(1, MAX_ROUNDS):
+    for hop in itertools.count(1):
         reached = (frontier.join(adj, frontier["id"] == adj["src"]).select(F.col("dst").alias("id")).distinct()
                    .join(seen.select("id"), "id", "left_anti")).checkpoint()
         if reached.limit(1).count() == 0:
             return seen
         seen = seen.unionByName(reached.select("id", F.lit(hop).alias("hops"))).checkpoint()
         frontier = reached
-    raise RuntimeError("breadth-first search did not finish")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from umzug.functions.text import strip
@@ -73,25 +73,24 @@ def like_acceptance_model(spark: SparkSession, folder: str) -> DataFrame:
 # ---- taste clusters ------------------------------------------------------
 
 def hobby_taste_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
-    """Users grouped into k taste clusters by the scores they give hobbies.
+    """Everyone who rates hobbies, grouped into k taste clusters by all of their scores."""
+    return taste_clusters(_m(spark, folder).hobby_preferences.select("email", "hobby", "score"), k)
 
-    Each user becomes a vector of scores over the most-rated hobbies (the
-    vocabulary is the hobbies rated by at least a hundredth of raters, so
-    its size does not grow with the user count); users without ratings on
-    them are left out.
+
+def taste_clusters(ratings: DataFrame, k: int = 8) -> DataFrame:
+    """Cluster users by their ratings (email, hobby, score): email, cluster.
+
+    A user's vector has 64 sums over all of their scores.  In each sum a
+    hobby counts as plus or minus, by one bit of its name's hash.  Users who
+    score hobbies alike thus get close vectors, however rare the hobbies are,
+    and the width does not grow with the number of hobbies.
     """
-    prefs = _m(spark, folder).hobby_preferences
-    raters = prefs.select("email").distinct().count()
-    vocab = (prefs.groupBy("hobby").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") >= F.lit(max(1, raters // 100))).select("hobby"))
-    # At most a hundred hobbies pass the threshold, so numbering them in one
-    # partition and broadcasting them is bounded.
-    vocab = vocab.withColumn("slot", F.row_number().over(Window.orderBy("hobby")) - 1)
-    size = vocab.count()
-    wide = (prefs.join(F.broadcast(vocab), "hobby").groupBy("email").pivot("slot", list(range(size)))
-            .agg(F.first("score")).fillna(0))
-    cols = [str(i) for i in range(size)]
-    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(wide)
+    hashed = ratings.where(F.col("score").isNotNull()).withColumn("_bits", F.xxhash64("hobby"))
+    columns = [f"s{bit}" for bit in range(64)]
+    sums = hashed.groupBy("email").agg(*[
+        F.sum(F.col("score") * (1 - 2 * F.shiftrightunsigned("_bits", bit).bitwiseAND(F.lit(1)))).cast("double").alias(name)
+        for bit, name in enumerate(columns)])
+    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(sums)
     model = KMeans(k=k, seed=SEED, maxIter=30).fit(vectors)
     return model.transform(vectors).select("email", F.col("prediction").cast("int").alias("cluster"))
 

@@ -7,7 +7,6 @@ stays with erased endpoints cleared), rectification a keyed merge.
 
 from __future__ import annotations
 
-import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -268,11 +267,11 @@ def without_hobby(m: Migration, name: str) -> dict[str, DataFrame]:
 # ---- encryption ----------------------------------------------------------
 
 def picture_key(spark: SparkSession, key: bytes | str | None = None) -> bytes:
-    """The AES key for picture bytes: given, from ``umzug.pictures.key``, or a fresh one."""
+    """The AES key for picture bytes: given, or from the setting ``umzug.pictures.key``."""
     if key is None:
         key = spark.conf.get("umzug.pictures.key", None)
     if key is None:
-        return secrets.token_bytes(32)
+        raise ValueError("pictures are encrypted with a key; pass one or set umzug.pictures.key")
     return key.encode("utf-8") if isinstance(key, str) else key
 
 

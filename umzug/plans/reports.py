@@ -197,8 +197,8 @@ def inactive_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users who never liked anyone and never sent a message."""
     m = _m(spark, folder)
     return (m.users.select("email")
-            .join(m.likes.select(F.col("liker_email").alias("email")), "email", "left_anti")
-            .join(m.messages.select(F.col("sender_email").alias("email")), "email", "left_anti"))
+            .join(m.likes.select(F.col("liker_email").alias("email")).distinct(), "email", "left_anti")
+            .join(m.messages.select(F.col("sender_email").alias("email")).distinct(), "email", "left_anti"))
 
 
 def like_hobby_compatibility(spark: SparkSession, folder: str) -> DataFrame:

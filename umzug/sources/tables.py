@@ -21,19 +21,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than that.
+    """Deal a scan out to as many partitions as ``umzug.scan.partitions`` says, if it is set.
 
-    A file with one large row group is read by one task; cleansing and
-    parsing are CPU-bound per row, so such inputs are dealt out round-robin.
-    Inputs of many files already have enough splits and pass unchanged.
+    A file with one large row group is read by one task, while cleansing and
+    parsing are CPU-bound per row.  The setting is for such inputs; it costs a
+    shuffle of the raw rows and keeps filters from reaching the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # The always-true partition-id filter is non-deterministic, so the
-        # optimizer keeps later filters on cleansed columns above the deal
-        # instead of evaluating them in the single scan task.
-        return df.repartition(cores).where(F.spark_partition_id() >= 0)
-    return df
+    wanted = df.sparkSession.conf.get("umzug.scan.partitions", None)
+    if not wanted:
+        return df
+    # The always-true partition-id filter is non-deterministic, so the
+    # optimizer keeps later filters on cleansed columns above the deal
+    # instead of evaluating them in the single scan task.
+    return df.repartition(int(wanted)).where(F.spark_partition_id() >= 0)
 
 
 @dataclass(frozen=True)

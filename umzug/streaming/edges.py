@@ -11,6 +11,7 @@ order in which files arrive or on how they are split into batches.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,8 @@ def _read_parts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def _state_folder(spark: SparkSession, name: str, source: str) -> str:
-    key = Migration.from_folder(spark, source).source_fingerprint()
+    """Named by the stream and its source folder alone, so that later files go on from the same state."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/umzug-streams/{name}/{key}"
 
 
