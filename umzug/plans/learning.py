@@ -98,41 +98,56 @@ def taste_clusters(ratings: DataFrame, k: int = 8) -> DataFrame:
 # ---- fuzzy duplicates ----------------------------------------------------
 
 def _letters(c: str) -> F.Column:
-    """Lower-cased letters only, umlauts folded, for spelling-tolerant keys."""
-    folded = F.translate(F.lower(F.col(c)), "äöüß", "aous")
-    return F.regexp_replace(folded, "[^a-z]", "")
+    """Lower-cased letters of any script; NULL counts as none."""
+    return F.regexp_replace(F.lower(F.coalesce(F.col(c), F.lit(""))), r"[^\p{L}]", "")
 
 
-def fuzzy_duplicate_people(spark: SparkSession, folder: str) -> DataFrame:
-    """People entered more than once under misspelt names, addresses or e-mails.
-
-    Users are linked through shared blocking signatures -- a sound code of
-    the names with the birth date, the e-mail's local part without digits
-    and punctuation with the birth date, or the sound code of the last name
-    with street and house number -- and grouped as connected components of
-    user-signature edges, so a common signature adds one edge per user
-    instead of one per pair.  Returns (email, cluster, size) for groups of
-    two or more, cluster being the smallest e-mail.
+def _without_one(c: str) -> F.Column:
+    """The text itself and every form of it that lacks one character."""
+    return F.expr(f"array_distinct(transform(sequence(0, length({c})), "
+                  f"i -> concat(substring({c}, 1, i - 1), substring({c}, i + 1))))")
+
+
+def misspelt_people(users: DataFrame) -> DataFrame:
+    """Group users who are one person entered under different spellings.
+
+    Two users belong together if
+
+    - their e-mails are equal without spaces and surplus dots, or
+    - they share the birth date, and their full names of eight letters or
+      more differ by one letter missing, added, wrong or moved, or
+    - they share name and address, and their birth dates differ by one digit.
+
+    Texts that differ by one character agree in a form that lacks one, so
+    equal keys find such users and no pairs are compared.  A shared address or
+    birth date alone links nobody.  Returns (email, cluster, size) for groups
+    of two or more, cluster being the smallest e-mail.
     """
-    users = _m(spark, folder).users
-    local = F.regexp_replace(F.lower(F.substring_index("email", "@", 1)), "[^a-zäöüß]", "")
-    sigs = [
-        F.when(F.col("birthdate").isNotNull() & F.col("last_name").isNotNull() & F.col("first_name").isNotNull(),
-               F.concat_ws("|", F.lit("names"), F.soundex(_letters("last_name")), F.soundex(_letters("first_name")),
-                           F.col("birthdate").cast("string"))),
-        F.when(F.col("birthdate").isNotNull() & (F.length(local) >= 4),
-               F.concat_ws("|", F.lit("mail"), local, F.col("birthdate").cast("string"))),
-        F.when(F.col("last_name").isNotNull() & F.col("street").isNotNull() & F.col("house_number").isNotNull(),
-               F.concat_ws("|", F.lit("home"), F.soundex(_letters("last_name")), F.lower("street"),
-                           F.lower("house_number"))),
-    ]
-    links = (users.select(F.col("email").alias("src"), F.explode(F.array(*sigs)).alias("dst"))
-             .where(F.col("dst").isNotNull()))
-    nodes = (users.select(F.col("email").alias("id"), F.col("email").alias("label"))
-             .unionByName(links.select(F.col("dst").alias("id"), F.lit(None).cast("string").alias("label")))
-             .distinct())
-    comps = min_label_components(nodes, links)
-    members = comps.join(users.select(F.col("email").alias("id")), "id", "left_semi")
+    mail = F.regexp_replace(F.regexp_replace(F.lower("email"), r"\s+", ""), r"\.+", ".")
+    rows = users.where(F.col("email").isNotNull()).select(
+        "email", F.regexp_replace(F.regexp_replace(mail, r"\.(@|$)", "$1"), r"(^|@)\.", "$1").alias("mail"),
+        F.concat(_letters("first_name"), F.lit(" "), _letters("last_name")).alias("name"),
+        F.date_format("birthdate", "yyyyMMdd").alias("born"),
+        F.concat_ws(" ", F.lower("street"), F.lower("house_number")).alias("home"),
+        (F.col("street").isNotNull() & F.col("house_number").isNotNull()).alias("has_home"))
+    long_name = F.col("born").isNotNull() & (F.length("name") > 8)
+    none = F.array().cast("array<string>")
+    keys = F.concat(
+        F.array(F.concat(F.lit("mail|"), "mail")),
+        F.when(long_name, F.transform(_without_one("name"), lambda n: F.concat_ws("|", F.lit("name"), "born", n))).otherwise(none),
+        F.when(long_name & F.col("has_home"), F.transform(
+            _without_one("born"), lambda b: F.concat_ws("|", F.lit("born"), "name", "home", b))).otherwise(none))
+    keyed = rows.select("email", F.explode(keys).alias("key"))
+    # Everyone with a key is linked to the first of them: one link a user instead of one a pair.
+    first = keyed.groupBy("key").agg(F.min("email").alias("first"), F.max("email").alias("last")).where("first != last")
+    links = (keyed.join(first, "key").where(F.col("email") != F.col("first"))
+             .select(F.col("email").alias("src"), F.col("first").alias("dst")).distinct())
+    nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct().withColumn("label", F.col("id"))
+    members = min_label_components(nodes, links)
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return (members.join(sizes, "component").where(F.col("size") >= 2)
-            .select(F.col("id").alias("email"), F.col("component").alias("cluster"), "size"))
+    return members.join(sizes, "component").select(F.col("id").alias("email"), F.col("component").alias("cluster"), "size")
+
+
+def fuzzy_duplicate_people(spark: SparkSession, folder: str) -> DataFrame:
+    """People entered more than once under misspelt names, birth dates or e-mails: email, cluster, size."""
+    return misspelt_people(_m(spark, folder).users)
