@@ -11,7 +11,8 @@ Equal sets count once.  Within a band, documents are first compared with one
 hub only, the one that shares most bands with others; usually the others were
 copied from it.  Strays, which are not connected with the band's hub, are then
 compared with the whole band, so that every pair of a band is either connected
-or compared.
+or compared.  A second, finer sketch of 1,024 registers rules out most of those
+pairs; for short texts it is nearly the whole set.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BUCKET_BITS, MANTISSA_BITS = 7, 10
 REGISTERS = 1 << BUCKET_BITS
+#: The finer sketch, for pairs that the first one can't rule out.
+FINE_BITS = 10
 BAND_REGISTERS = 4
 #: Buckets from which an empty one borrows: the first of these that isn't empty, in an order of its own.
 LENDERS = np.random.RandomState(11).randint(0, REGISTERS, (REGISTERS, 64))
@@ -67,27 +70,31 @@ def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
             yield whole
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """The sketch of a sorted set of 64-bit hashes, all zeros for an empty one.
-
-    Small sets leave buckets empty.  These borrow from others, so that a band
-    of registers always stands for several shingles of the set.
-    """
-    out = np.zeros(REGISTERS, np.uint16)
+def least_hashes(shingles: np.ndarray, bucket_bits: int) -> np.ndarray:
+    """The smallest hash of every bucket of a sorted set, compressed; 0 for an empty bucket."""
+    out = np.zeros(1 << bucket_bits, np.uint16)
     if not len(shingles):
         return out
-    width = 64 - BUCKET_BITS
+    width = 64 - bucket_bits
     buckets = (shingles >> np.uint64(width)).astype(int)
     least = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]]))
     # Without its last bits a value is exact as a float, whose exponent and fraction are what is wanted.
     values = (shingles[least] & np.uint64((1 << width) - 16)) | np.uint64(16)
     fraction, exponent = np.frexp(values.astype(np.float64))
-    filled = buckets[least]
-    out[filled] = ((width - exponent) << MANTISSA_BITS) + ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(int)
-    if len(filled) < REGISTERS:
-        known = np.zeros(REGISTERS, bool)
-        known[filled] = True
-        empty = np.flatnonzero(~known)
+    out[buckets[least]] = ((width - exponent + 1) << MANTISSA_BITS) + ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(int)
+    return out
+
+
+def registers(shingles: np.ndarray) -> np.ndarray:
+    """The sketch of a sorted set of 64-bit hashes, all zeros for an empty one.
+
+    Small sets leave buckets empty.  These borrow from others, so that a band
+    of registers always stands for several shingles of the set.
+    """
+    out = least_hashes(shingles, BUCKET_BITS)
+    known = out > 0
+    filled, empty = np.flatnonzero(known), np.flatnonzero(~known)
+    if len(filled) and len(empty):
         lends = known[LENDERS[empty]]
         first = LENDERS[empty, lends.argmax(1)]
         following = filled[np.searchsorted(filled, empty) % len(filled)]
@@ -106,23 +113,36 @@ def estimated(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.
     return np.clip(((a == b).sum(1) - chance) / REGISTERS, 0, 1)
 
 
+def finely_plausible(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: int) -> np.ndarray:
+    """Whether fine sketches, row by row of ``a``, leave a similarity above the threshold possible.
+
+    The registers filled on either side are a random part of the union, drawn
+    without repeats, so the estimate is exact where that part is the whole.
+    """
+    wanted = SIMILAR_PERCENT / 100
+    filled = ((a > 0) | (b > 0)).sum(1)
+    union = np.maximum((n + m) / (1 + wanted), filled)
+    error = np.sqrt(wanted * (1 - wanted) / filled * (1 - filled / union))
+    return ((a == b) & (a > 0)).sum(1) + 1 >= (wanted - SURE_ERRORS * error) * filled
+
+
 def sketched(docs: DataFrame) -> DataFrame:
-    """doc_id, key, n_shingles, a 128-bit digest of the set (a, b) and its registers, per document."""
+    """doc_id, key, n_shingles, a 128-bit digest of the set (a, b) and its two sketches, per document."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column(2)):
                 rows = []
                 for found in shingle_sets(texts):
                     digest = [int(mixed(found ^ np.uint64(seed)).sum(dtype=np.uint64).astype(np.int64)) for seed in (1, 2)]
-                    rows.append((len(found), *digest, registers(found).tobytes()))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                    rows.append((len(found), *digest, registers(found).tobytes(), least_hashes(found, FINE_BITS).tobytes()))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays(
                     [c.slice(texts.first, len(texts)) for c in batch.columns[:2]] + columns,
-                    names=["doc_id", "key", "n_shingles", "a", "b", "registers"])
+                    names=["doc_id", "key", "n_shingles", "a", "b", "registers", "fine"])
 
     rows = docs.select("doc_id", content_key("doc_id", "text").alias("key"), "text")
     fields = [*rows.schema.fields[:2], *[T.StructField(n, T.LongType()) for n in ("n_shingles", "a", "b")],
-              T.StructField("registers", T.BinaryType())]
+              *[T.StructField(n, T.BinaryType()) for n in ("registers", "fine")]]
     return rows.mapInArrow(sketch, T.StructType(fields))
 
 
@@ -148,7 +168,7 @@ def plausible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .mapInArrow(keep, "node long, hub long"))
 
 
-def stray_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+def stray_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame, nodes: DataFrame, sketches: DataFrame) -> DataFrame:
     """Plausible pairs of a stray (as ``hub``) and any member of its band in another group.
 
     ``near`` is the group of the band's hub.  Sketches of strays are held in
@@ -159,17 +179,18 @@ def stray_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame, nodes: D
         at, strays, table = None, [], None
         for batch in batches:
             rows = []
-            for band, block, turn, node, group, near, raw, n in zip(*(c.to_pylist() for c in batch.columns)):
+            for band, block, turn, node, group, near, raw, fine, n in zip(*(c.to_pylist() for c in batch.columns)):
                 if (band, block) != at:
                     at, strays, table = (band, block), [], None
                 if turn == 0:
-                    strays.append((node, group, n, np.frombuffer(raw, np.uint16)))
+                    strays.append((node, group, n, np.frombuffer(raw, np.uint16), np.frombuffer(fine, np.uint16)))
                     continue
                 if table is None:
                     table = [np.array(c) for c in zip(*strays)]
-                others, other_groups, sizes, sketches = table
-                similar = estimated(sketches, np.frombuffer(raw, np.uint16), sizes, n)
-                for k in np.flatnonzero((similar >= lowest_estimate(sizes, n)) & (other_groups != group)):
+                others, other_groups, sizes, coarse, detailed = table
+                similar = estimated(coarse, np.frombuffer(raw, np.uint16), sizes, n)
+                open_pairs = np.flatnonzero((similar >= lowest_estimate(sizes, n)) & (other_groups != group))
+                for k in open_pairs[finely_plausible(detailed[open_pairs], np.frombuffer(fine, np.uint16), sizes[open_pairs], n)]:
                     rows.append((node, int(others[k]), near, float(similar[k])))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.float64())],
@@ -182,8 +203,10 @@ def stray_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame, nodes: D
     placed = stored(placed.join(blocks, "band"), "open-bands")
     strays = placed.where("group != near").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("turn", F.lit(0))
     others = placed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn("turn", F.lit(1))
-    return (strays.unionByName(others).join(nodes.select("node", "registers", "n_shingles"), "node")
-            .select("band", "block", "turn", "node", "group", "near", "registers", "n_shingles")
+    compared = stored(placed.select("node").distinct().join(nodes.select("node", "key", "registers", "n_shingles"), "node"), "open-nodes")
+    fine = sketches.select("key", "fine").join(small(compared.select("key", "node")), "key").select("node", "fine").dropDuplicates(["node"])
+    return (strays.unionByName(others).join(compared.join(fine, "node"), "node")
+            .select("band", "block", "turn", "node", "group", "near", "registers", "fine", "n_shingles")
             .repartition("band", "block").sortWithinPartitions("band", "block", "turn")
             .mapInArrow(compare, "node long, hub long, near long, similar double")
             .groupBy("node", "hub").agg(F.min("near").alias("near"), F.max("similar").alias("similar")))
@@ -282,7 +305,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     links = stored(linked(pairs, nodes, docs), "links")
     groups = connected(nodes, links)
     # Most strays that belong to a group at all are linked to the member most like them; the rest is compared in full.
-    pairs = stored(stray_pairs(members, hubs, groups, nodes), "stray-pairs")
+    pairs = stored(stray_pairs(members, hubs, groups, nodes, sketches), "stray-pairs")
     best = pairs.groupBy("hub").agg(F.max_by(F.struct("node", "near"), F.struct("similar", "node")).alias("best")).select("best.*", "hub")
     for compared in (best, pairs):
         apart = compared.join(groups, "node").join(groups.select(F.col("node").alias("hub"), F.col("group").alias("other")), "hub")
@@ -295,7 +318,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     names = groups.groupBy("group").agg(F.min("least_id").alias("component_id"),
                                         F.min_by("key", F.struct(F.col("least_id").isNull(), "least_id", "key")).alias("chosen"))
     of_set = groups.select(*same, "group").join(names, "group").drop("group")
-    return (sketches.drop("registers").join(of_set, same, "left")
+    return (sketches.drop("registers", "fine").join(of_set, same, "left")
             .select("doc_id", "key", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
                     .alias("component_id"), F.coalesce("chosen", "key").alias("chosen")))
 
