@@ -39,6 +39,8 @@ REGISTERS = 1 << BUCKET_BITS
 #: The finer sketch, for pairs that the first one can't rule out.
 FINE_BITS = 10
 BAND_REGISTERS = 4
+#: A band's key ends in so many bits of its number; 32 bands.
+BAND_BITS = 5
 #: Buckets from which an empty one borrows: the first of these that isn't empty, in an order of its own.
 LENDERS = np.random.RandomState(11).randint(0, REGISTERS, (REGISTERS, 64))
 #: Standard errors below the threshold at which an estimate rules a pair out.
@@ -173,7 +175,9 @@ def stray_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame, nodes: D
 
     ``near`` is the group of the band's hub.  Sketches of strays are held in
     memory, a block at a time, while the band's other sketches stream past;
-    only plausible pairs become rows.
+    only plausible pairs become rows.  Each does so once: in the first band
+    that the two share, and for two strays on the side of the greater node.
+    As their groups differ, one of them is a stray in every band they share.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, strays, table = None, [], None
@@ -189,7 +193,9 @@ def stray_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame, nodes: D
                     table = [np.array(c) for c in zip(*strays)]
                 others, other_groups, sizes, coarse, detailed = table
                 similar = estimated(coarse, np.frombuffer(raw, np.uint16), sizes, n)
-                open_pairs = np.flatnonzero((similar >= lowest_estimate(sizes, n)) & (other_groups != group))
+                first_shared = (coarse == np.frombuffer(raw, np.uint16)).reshape(len(coarse), -1, BAND_REGISTERS).all(2).argmax(1)
+                once = (first_shared == band % (1 << BAND_BITS)) & ((group == near) | (others < node))
+                open_pairs = np.flatnonzero((similar >= lowest_estimate(sizes, n)) & (other_groups != group) & once)
                 for k in open_pairs[finely_plausible(detailed[open_pairs], np.frombuffer(fine, np.uint16), sizes[open_pairs], n)]:
                     rows.append((node, int(others[k]), near, float(similar[k])))
             columns = list(zip(*rows)) or [()] * 4
@@ -291,7 +297,8 @@ def grouped(docs: DataFrame) -> DataFrame:
                    .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     width = 2 * BAND_REGISTERS
-    bands = [F.xxhash64(F.substring("registers", at, width), F.lit(at)) for at in range(1, 2 * REGISTERS, width)]
+    bands = [F.shiftleft(F.xxhash64(F.substring("registers", at, width)), BAND_BITS) + F.lit(number).cast("long")
+             for number, at in enumerate(range(1, 2 * REGISTERS, width))]
     members = nodes.select("node", F.explode(F.array(*bands)).alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "band"), "band-members")
