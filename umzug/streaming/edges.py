@@ -21,11 +21,11 @@ from umzug.functions.times import utc_hour_start
 from umzug.operators.merge import first_row_per_key
 from umzug.plans.documents import (LIKE_COLUMNS, MESSAGE_COLUMNS, document_likes, document_messages,
                                    like_rules, message_rules, resolve_endpoints)
-from umzug.plans.model import USER_COLUMNS, Migration
-from umzug.plans.sheet import USER_ATTRIBUTES, accepted_sheet_rows, assess_sheet_rows, sheet_interest_pairs
+from umzug.plans.model import Migration
+from umzug.plans.sheet import USER_ATTRIBUTES, assess_sheet_rows, hobby_entries, sheet_interest_pairs
 from umzug.session import checkpoint_dir
 from umzug.sources.sheets import scan_profile_sheets
-from umzug.sources.tables import Sources
+from umzug.sources.tables import read_table
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -197,31 +197,38 @@ def _latest_columns() -> list:
             for c in USER_ATTRIBUTES]
 
 
-def stream_sheet_upserts(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
-    """Upsert users from workbook rows as files arrive; returns the final users.
+def stream_sheet_upserts(spark: SparkSession, folder: str, max_files: int = 1, return_table: str = "users") -> DataFrame:
+    """Upsert users, interests and hobby ratings from workbook rows as files arrive.
 
     Per e-mail key and column the value with the latest source position
     wins, even when a row arrives after a later-ordered one: every batch
     keeps (position, value) of its latest non-NULL value per column and the
     batches merge with ``max``.  Interests merge as a set union and hobby
-    ratings first-wins, the same way.
+    ratings first-wins, the same way.  ``return_table`` names the table to
+    return: ``users``, ``interests`` or ``preferences``.
     """
     state = _state_folder(spark, "sheet_upserts", folder)
     stream = stream_table(spark, folder, "profile_sheet", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sheet = scan_profile_sheets(batch)
-        assessed = assess_sheet_rows(sheet)
+        assessed = assess_sheet_rows(scan_profile_sheets(batch)).persist()
         _write_part(assessed.where(F.size("rules") > 0).select("src_file", "row_num", "rules"),
                     f"{state}/quarantine", batch_id)
-        accepted = accepted_sheet_rows(sheet)
+        accepted = assessed.where(F.size("rules") == 0).drop("rules")
         _write_part(accepted.groupBy("email").agg(*_latest_columns()), f"{state}/users", batch_id)
         _write_part(sheet_interest_pairs(accepted), f"{state}/interests", batch_id)
+        scores = hobby_entries(accepted, keep=("email",)).withColumn("ord", F.struct("src_file", "row_num", "pos"))
+        _write_part(first_row_per_key(scores, ["email", "hobby"], ["ord", "score"], "ord"), f"{state}/preferences", batch_id)
+        assessed.unpersist()
 
     run_available(stream, handle, state)
-    parts = spark.read.parquet(f"{state}/users").drop("batch_id") if _path_exists(spark, f"{state}/users") \
-        else None
-    if parts is None:
-        return spark.createDataFrame([], Sources(spark, folder).profile_sheet.schema).select(*USER_COLUMNS)
+    if not _path_exists(spark, f"{state}/preferences"):
+        # Nothing has arrived yet.  Empty parts give the tables their columns; the first batch replaces them.
+        handle(read_table(spark, folder, "profile_sheet").limit(0), 0)
+    parts = spark.read.parquet(f"{state}/{return_table}").drop("batch_id")
+    if return_table == "interests":
+        return parts.distinct()
+    if return_table == "preferences":
+        return first_row_per_key(parts, ["email", "hobby"], ["score"], "ord")
     merged = parts.groupBy("email").agg(*[F.max(c).alias(c) for c in USER_ATTRIBUTES])
     return merged.select("email", *[F.col(f"{c}.v").alias(c) for c in USER_ATTRIBUTES])
