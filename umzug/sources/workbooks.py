@@ -5,11 +5,12 @@ standard library, shared strings resolved, and every row below the header
 emitted with its file and row number.  Cells that are not text (numbers,
 dates, booleans) become NULL for the name, address and phone columns, as
 the migration only trusts typed text there; other columns keep the cell's
-text form.  Files are never split, so parallelism comes from many files.
+text form, date cells as day.month.year.  Files are never split, so parallelism comes from many files.
 """
 
 from __future__ import annotations
 
+import datetime
 import io
 import re
 import zipfile
@@ -35,6 +36,9 @@ HEADER_MAP = {
 # Columns whose non-text cells are discarded.
 TEXT_ONLY = ("name", "address", "phone")
 
+# Number formats of the file format itself that show a day.
+DAY_FORMATS = {14, 15, 16, 17, 22}
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 ROW_SCHEMA = "src_file string, row_num bigint, " + ", ".join(f"{c} string" for c in SHEET_CELLS)
@@ -60,6 +64,31 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles that show a number as a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ET.fromstring(z.read("xl/styles.xml"))
+    days = set(DAY_FORMATS)
+    for own in styles.findall("m:numFmts/m:numFmt", _NS):
+        letters = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", own.get("formatCode", "")).lower()
+        if "d" in letters or "y" in letters:
+            days.add(int(own.get("numFmtId")))
+    return {i for i, xf in enumerate(styles.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in days}
+
+
+def _day_text(serial: str, from_1904: bool) -> str:
+    """The day that a date cell shows, as day.month.year; numbers that are no day stay as they are."""
+    days = int(float(serial))
+    if not 0 < days < 2_900_000:
+        return serial
+    if from_1904:
+        start = datetime.date(1904, 1, 1)
+    else:  # counts a 29 February 1900 that never was
+        start = datetime.date(1899, 12, 31 if days < 60 else 30)
+    return (start + datetime.timedelta(days)).strftime("%d.%m.%Y")
+
+
 def decode_workbook(content: bytes) -> Iterator[tuple[int, list[tuple[str | None, bool]]]]:
     """Yield (row number, [(text, is_text), ...]) for every row of the first sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -67,6 +96,9 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[tuple[str | None
         if "xl/sharedStrings.xml" in z.namelist():
             for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        date_styles = _date_styles(z)
+        settings = ET.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         sheet = ET.fromstring(z.read(_first_sheet_path(z)))
         for row in sheet.iter(f"{{{_NS['m']}}}row"):
             cells: dict[int, tuple[str | None, bool]] = {}
@@ -83,6 +115,8 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[tuple[str | None
                     cells[_column_index(c.get("r"))] = (shared[int(v.text)], True)
                 elif kind == "str":
                     cells[_column_index(c.get("r"))] = (v.text, True)
+                elif kind in (None, "n") and v.text and int(c.get("s", 0)) in date_styles:
+                    cells[_column_index(c.get("r"))] = (_day_text(v.text, from_1904), False)
                 else:
                     cells[_column_index(c.get("r"))] = (v.text, False)
             width = max(cells) + 1 if cells else 0
