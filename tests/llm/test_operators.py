@@ -68,6 +68,15 @@ def test_packed_pieces_fill_sequences_without_gaps(docs):
     assert len(sequences) <= sum(r["length"] for r in found) / 256 + 3
 
 
+def test_thousands_of_empty_texts_are_all_packed(spark):
+    lengths = F.when(F.col("id") % 10 == 0, 900).otherwise(1).cast("long")
+    for pieces, least in ((spark.range(9000).withColumn("length", F.lit(1).cast("long")), 3),
+                          (spark.range(9000).withColumn("length", lengths), 225)):
+        found = packing.packed(pieces).groupBy("sequence_id").agg(F.count("id").alias("n"), F.sum("length").alias("fill")).collect()
+        assert sum(r["n"] for r in found) == 9000
+        assert max(r["fill"] for r in found) <= 4096 and len(found) <= least + 2
+
+
 def test_exchanges_empty_bins():
     bins = packing.Bins(10)
     lengths = [6, 3, 5, 4, 2]

@@ -30,8 +30,8 @@ from umzug.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 #: Id written after the last token of every document.
 END_ID = 1
-#: Pieces that one task packs together.
-BLOCK_PIECES = 2000
+#: Pieces that one task packs together, and how many sequences they fill at least: short pieces come in larger blocks.
+BLOCK_PIECES, BLOCK_SEQUENCES = 2000, 16
 #: Distinct words whose ids a Python worker remembers.
 KNOWN_WORDS = 1_500_000
 #: Printable ASCII and accented Latin letters: one character each in every normal form and letter case.
@@ -230,8 +230,8 @@ class Bins:
                         stepped = True
 
 
-def pack_lengths(lengths: list[int], size: int) -> tuple[list[int], list[int], int]:
-    """Bin and offset of each piece, and the number of the emptiest bin."""
+def pack_lengths(lengths: list[int], size: int) -> tuple[list[int], list[int], int | None]:
+    """Bin and offset of each piece, and the number of the emptiest bin if there are others."""
     bins = Bins(size)
     bins.best_fit(lengths)
     bins.improve(lengths)
@@ -242,15 +242,19 @@ def pack_lengths(lengths: list[int], size: int) -> tuple[list[int], list[int], i
             places[i], offsets[i] = b, at
             at += lengths[i]
     used = [b for b in range(len(bins.fill)) if bins.fill[b]]
-    return places, offsets, min(used, key=lambda b: bins.fill[b], default=0)
+    return places, offsets, min(used, key=lambda b: bins.fill[b]) if len(used) > 1 else None
 
 
-def block_packer(size: int, turn: int, last: bool) -> Callable[[pa.Table], pa.Table]:
-    """Function that packs one block; unless it is the ``last``, it marks the pieces of its emptiest bin."""
+def block_packer(size: int, number: int, last: bool) -> Callable[[pa.Table], pa.Table]:
+    """Function that packs one block; unless it is the ``last``, it marks the pieces of its emptiest bin.
+
+    A block that fills a single bin marks none, so every block places something.
+    Blocks are numbered from ``number``.
+    """
 
     def pack_block(block: pa.Table) -> pa.Table:
         places, offsets, open_bin = pack_lengths(block["length"].to_pylist(), size)
-        first = (turn << 56) + (block["_block"][0].as_py() << 24)
+        first = number + block["_block"][0].as_py() << 24
         return (block.drop_columns("_block")
                 .append_column("sequence_id", pa.array([first + b for b in places], pa.int64()))
                 .append_column("offset", pa.array(offsets, pa.int64()))
@@ -269,18 +273,16 @@ def packed(pieces: DataFrame, size: int = SEQUENCE_TOKENS, block_pieces: int = B
     """
     columns = pieces.columns
     left = stored(pieces, "pieces")
-    done = []
-    for turn in range(64):
-        count = left.count()
-        blocks = max(1, math.ceil(count / block_pieces))
-
+    done, blocks, number = [], 0, 0
+    while blocks != 1:
+        number += blocks
+        count, tokens = left.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+        blocks = max(1, min(math.ceil(count / block_pieces), tokens // (size * BLOCK_SEQUENCES)))
         schema = T.StructType([*left.schema.fields, T.StructField("sequence_id", T.LongType()),
                                T.StructField("offset", T.LongType()), T.StructField("_open", T.BooleanType())])
         placed = stored(left.withColumn("_block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
-                        .groupBy("_block").applyInArrow(block_packer(size, turn, blocks == 1), schema), "placed")
+                        .groupBy("_block").applyInArrow(block_packer(size, number, blocks == 1), schema), "placed")
         done.append(placed.where(~F.col("_open")).drop("_open"))
-        if blocks == 1:
-            break
         left = placed.where("_open").select(*columns)
     result = done[0]
     for more in done[1:]:
