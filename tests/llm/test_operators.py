@@ -77,6 +77,15 @@ def test_thousands_of_empty_texts_are_all_packed(spark):
         assert max(r["fill"] for r in found) <= 4096 and len(found) <= least + 2
 
 
+def test_pieces_meet_partners_from_other_blocks(spark):
+    length = F.when(F.xxhash64("id") % 2 == 0, 2500).otherwise(1596).cast("long")
+    pieces = spark.range(4000).withColumn("length", length)
+    found = packing.packed(pieces, block_pieces=100).groupBy("sequence_id").agg(F.count("id").alias("n"), F.sum("length").alias("fill"))
+    sequences = found.collect()
+    assert sum(r["n"] for r in sequences) == 4000 and max(r["fill"] for r in sequences) == 4096
+    assert len(sequences) == max(pieces.where("length = 2500").count(), 2000)
+
+
 def test_exchanges_empty_bins():
     bins = packing.Bins(10)
     lengths = [6, 3, 5, 4, 2]

@@ -4,8 +4,8 @@ Documents are tokenized and cut into pieces of at most one sequence.  Pieces
 are dealt into blocks; each block is packed best fit first and then improved
 by local search: documents move or are exchanged between bins that still have
 room, always towards the fuller bin, so that the sum of squared fills grows
-and the emptiest bins dissolve.  What is left in the emptiest bin of every
-block is dealt out again until one block holds all that remains.
+and the emptiest bins dissolve.  The pieces of all bins that still have room
+are dealt out again, to meet those of other blocks, as long as that saves bins.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces that one task packs together, and how many sequences they fill at least: short pieces come in larger blocks.
 BLOCK_PIECES, BLOCK_SEQUENCES = 2000, 16
+#: Sequences with a larger share of free room are packed again together with those of other blocks.
+FREE_ROOM = 1 / 256
 #: Distinct words whose ids a Python worker remembers.
 KNOWN_WORDS = 1_500_000
 #: Printable ASCII and accented Latin letters: one character each in every normal form and letter case.
@@ -230,8 +232,8 @@ class Bins:
                         stepped = True
 
 
-def pack_lengths(lengths: list[int], size: int) -> tuple[list[int], list[int], int | None]:
-    """Bin and offset of each piece, and the number of the emptiest bin if there are others."""
+def pack_lengths(lengths: list[int], size: int) -> tuple[list[int], list[int], list[int]]:
+    """Bin and offset of each piece, and the fill of each bin."""
     bins = Bins(size)
     bins.best_fit(lengths)
     bins.improve(lengths)
@@ -241,24 +243,19 @@ def pack_lengths(lengths: list[int], size: int) -> tuple[list[int], list[int], i
         for i in sorted(items):
             places[i], offsets[i] = b, at
             at += lengths[i]
-    used = [b for b in range(len(bins.fill)) if bins.fill[b]]
-    return places, offsets, min(used, key=lambda b: bins.fill[b]) if len(used) > 1 else None
+    return places, offsets, bins.fill
 
 
-def block_packer(size: int, number: int, last: bool) -> Callable[[pa.Table], pa.Table]:
-    """Function that packs one block; unless it is the ``last``, it marks the pieces of its emptiest bin.
-
-    A block that fills a single bin marks none, so every block places something.
-    Blocks are numbered from ``number``.
-    """
+def block_packer(size: int, number: int) -> Callable[[pa.Table], pa.Table]:
+    """Function that packs one block and marks the pieces in bins with room; blocks are numbered from ``number``."""
 
     def pack_block(block: pa.Table) -> pa.Table:
-        places, offsets, open_bin = pack_lengths(block["length"].to_pylist(), size)
+        places, offsets, fill = pack_lengths(block["length"].to_pylist(), size)
         first = number + block["_block"][0].as_py() << 24
         return (block.drop_columns("_block")
                 .append_column("sequence_id", pa.array([first + b for b in places], pa.int64()))
                 .append_column("offset", pa.array(offsets, pa.int64()))
-                .append_column("_open", pa.array([not last and b == open_bin for b in places], pa.bool_())))
+                .append_column("_open", pa.array([size - fill[b] > size * FREE_ROOM for b in places], pa.bool_())))
 
     return pack_block
 
@@ -273,20 +270,29 @@ def packed(pieces: DataFrame, size: int = SEQUENCE_TOKENS, block_pieces: int = B
     """
     columns = pieces.columns
     left = stored(pieces, "pieces")
-    done, blocks, number = [], 0, 0
-    while blocks != 1:
-        number += blocks
-        count, tokens = left.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    schema = T.StructType([*left.schema.fields, T.StructField("sequence_id", T.LongType()),
+                           T.StructField("offset", T.LongType()), T.StructField("_open", T.BooleanType())])
+    begins, is_open = F.col("offset") == 0, F.col("_open")  # one piece of every sequence begins it
+    count, tokens = left.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    done, number, with_room, sequences = [], 0, None, math.inf
+    while True:
         blocks = max(1, min(math.ceil(count / block_pieces), tokens // (size * BLOCK_SEQUENCES)))
-        schema = T.StructType([*left.schema.fields, T.StructField("sequence_id", T.LongType()),
-                               T.StructField("offset", T.LongType()), T.StructField("_open", T.BooleanType())])
         placed = stored(left.withColumn("_block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
-                        .groupBy("_block").applyInArrow(block_packer(size, number, blocks == 1), schema), "placed")
-        done.append(placed.where(~F.col("_open")).drop("_open"))
-        left = placed.where("_open").select(*columns)
-    result = done[0]
-    for more in done[1:]:
-        result = result.unionByName(more)
+                        .groupBy("_block").applyInArrow(block_packer(size, number), schema), "placed")
+        number += blocks
+        now, still_open, count, tokens = placed.agg(
+            F.count_if(begins), F.count_if(begins & is_open), F.count_if(is_open),
+            F.coalesce(F.sum(F.when(is_open, F.col("length"))), F.lit(0))).first()
+        if now >= sequences:  # nothing saved: the sequences from before stay as they were
+            break
+        done.append(placed.where(~is_open))
+        with_room, sequences = placed.where(is_open), still_open
+        if blocks == 1 or sequences <= math.ceil(tokens / size):
+            break
+        left = with_room.select(*columns)
+    result = with_room.drop("_open")
+    for more in done:
+        result = result.unionByName(more.drop("_open"))
     return result
 
 
