@@ -42,6 +42,12 @@ def test_benchmark_words_are_found_exactly(spark, docs):
     assert decontamination.marked(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_sigma_at_the_end_of_a_word_is_found_whatever_follows(spark):
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ.ΑΒ"), (2, "ΟΔΟΣ ΑΒ"), (3, "ΟΔΟΙ ΑΒ")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "ΟΔΟΣ ΑΒ")], "item_id long, text string")
+    assert {r["doc_id"]: r["n_hit"] for r in decontamination.marked(docs, benchmark).collect()} == {1: 2, 2: 2, 3: 0}
+
+
 def test_url_rules_take_the_longest(spark):
     urls = {"http://A.example.ORG/en/12?x": ("example.org/en/1", "block"), "https://example.org/es/": ("example.org/es/", "block"),
             "http://org/x": ("org/", "allow"), "http://borg/x": (None, "allow"), "http://example.org": (None, "allow"),

@@ -38,8 +38,11 @@ def exact_words(text: Column) -> Column:
 
 
 def loose_words(text: Column) -> Column:
-    """Words after lower-casing all letters: faster, and equal wherever ``exact_words`` are."""
-    return word_list(F.lower(text))
+    """Words after lower-casing all letters: faster, and equal wherever ``exact_words`` are.
+
+    Whether a capital sigma becomes ς or σ depends on what follows the word, so both count as σ.
+    """
+    return word_list(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")))
 
 
 def _positions(words: str, length: int) -> Column:
