@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that the one before has kept.  All but the
-last return the columns of ``documents``; the last returns where each piece of
-each document lies in the training sequences.
+last return the columns of ``documents``; the last returns the token ids of each
+piece of each document and where it lies in the training sequences.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all tokens of the remaining documents in sequences of equal length."""
-    return packing.pack_table(docs)
+    return packing.pack_table(docs, with_ids=True)
 
 
 STAGES = [

@@ -4,6 +4,8 @@ import base64
 import hashlib
 import os
 import re
+import struct
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -92,6 +94,14 @@ def test_pieces_meet_partners_from_other_blocks(spark):
     assert len(sequences) == max(pieces.where("length = 2500").count(), 2000)
 
 
+def test_sequences_can_be_built_from_packed_ids(docs):
+    found = packing.pack_table(docs.union(docs.limit(5)), with_ids=True).collect()
+    assert len({r["doc_id"] for r in found}) == len({r[0] for r in made_up_documents()})
+    assert len({(r["sequence_id"], r["offset"]) for r in found}) == len(found)
+    for r in found:
+        assert len(r["ids"]) == r["length"] and zlib.crc32(struct.pack(f"<{r['length']}I", *r["ids"])) == r["ids_crc32"]
+
+
 def test_exchanges_empty_bins():
     bins = packing.Bins(10)
     lengths = [6, 3, 5, 4, 2]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from umzug.llm.bytewords import Texts, slices, words
-from umzug.llm.stored import stored
+from umzug.llm.stored import small, stored
 from umzug.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -34,6 +34,8 @@ END_ID = 1
 BLOCK_PIECES, BLOCK_SEQUENCES = 2000, 16
 #: Sequences with a larger share of free room are packed again together with those of other blocks.
 FREE_ROOM = 1 / 256
+#: Tokens after which a task passes on the ids it has, so that it never holds those of many long texts.
+BATCH_TOKENS = 1 << 19
 #: Distinct words whose ids a Python worker remembers.
 KNOWN_WORDS = 1_500_000
 #: Printable ASCII and accented Latin letters: one character each in every normal form and letter case.
@@ -132,21 +134,32 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
     shared = docs.sparkSession.sparkContext.broadcast(spec)
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
+    def as_batch(rows: list[tuple], parts: list[np.ndarray]) -> pa.RecordBatch:
+        arrays = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+        if with_ids:
+            ends = np.cumsum([0] + [len(p) for p in parts]).astype(np.int32)
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view("<i4"))))
+        return pa.RecordBatch.from_arrays(arrays, names=names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, parts, held = [], [], 0
             for doc, ids in zip(batch.column(0).to_pylist(), token_ids(batch.column(1), shared.value)):
                 for piece, at in enumerate(range(0, len(ids), size)):
                     part = ids[at:at + size]
-                    row = (doc, piece, at, len(part), zlib.crc32(part))
-                    rows.append((*row, part) if with_ids else row)
+                    rows.append((doc, piece, at, len(part), zlib.crc32(part)))
+                    if with_ids:
+                        parts.append(part)
+                        held += len(part)
+                        if held >= BATCH_TOKENS:
+                            yield as_batch(rows, parts)
+                            rows, parts, held = [], [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+                yield as_batch(rows, parts)
 
     id_type = docs.schema["doc_id"].dataType
     types = [pa.string() if isinstance(id_type, T.StringType) else pa.int64(), pa.int32(), pa.int64(),
-             pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * with_ids
+             pa.int64(), pa.int64()]
     schema = f"doc_id {'string' if isinstance(id_type, T.StringType) else 'long'}, piece int, start long, " \
              "length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
@@ -306,7 +319,13 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_table(read_table(spark, folder, "documents"))
 
 
-def pack_table(docs: DataFrame) -> DataFrame:
-    """``pack_documents`` for a given table of documents."""
+def pack_table(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """``pack_documents`` for a given table of documents; on request also with the ``ids`` of each piece."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed(tokenized_pieces(docs, tokenizer_file))
+    pieces = tokenized_pieces(docs, tokenizer_file, with_ids=with_ids)
+    if not with_ids:
+        return packed(pieces)
+    # Only lengths take part in packing; the ids join their places afterwards.
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "tokens")
+    places = stored(packed(pieces.select("_row", "length")).drop("length"), "places")
+    return pieces.join(small(places), "_row").drop("_row")
