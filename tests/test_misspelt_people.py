@@ -27,3 +27,23 @@ def test_misspelt_people_are_grouped_and_relatives_stay_apart(spark):
     jana, bernd = ("jana.holt@x.de", "jana..holt.@x.de", "jh@y.de"), ("bernd@x.de", "b.o@y.de")
     assert found == {(e, min(group), len(group)) for group in (jana, bernd) for e in group}
     assert misspelt_people(users.limit(0)).count() == 0
+
+
+def test_short_names_are_grouped_where_the_address_agrees(spark):
+    people = [
+        ("max.berg@x.de", "Max", "Berg", "1985-03-03", "Gasse", "4"),
+        ("mb@y.de", "Max", "Berg", "1985-03-03", "Gasse", "4"),
+        ("m.berg@z.de", "Maks", "Berg", "1985-03-03", "Gasse", "4"),  # too far from Max, two letters
+        ("berg@z.de", "Max", "Bergh", "1985-03-03", "Gasse", "4"),  # one letter more
+        ("max@q.de", "Max", "Berg", "1985-03-03", "Chaussee", "7"),  # another person of that name
+        ("li@x.de", "Li", "Wu", "1990-01-01", "Hof", "2"),
+        ("li.wu@y.de", "Li", "Wu", "1990-01-01", "Hof", "2"),
+        ("fang@x.de", "芳", "王", "1990-01-01", "Hof", "3"),
+        ("li.wang@x.de", "丽", "王", "1990-01-01", "Hof", "3"),  # twin sister
+        ("a@x.de", None, "Kim", "1990-01-01", "Hof", "5"),
+        ("b@x.de", None, "Kim", "1990-01-01", "Hof", "5"),  # nothing says that they are one
+    ]
+    users = spark.createDataFrame(people, COLUMNS).selectExpr("*", "date(born) as birthdate")
+    found = {tuple(r) for r in misspelt_people(users).collect()}
+    groups = ("max.berg@x.de", "mb@y.de", "berg@z.de"), ("li@x.de", "li.wu@y.de")
+    assert found == {(e, min(group), len(group)) for group in groups for e in group}

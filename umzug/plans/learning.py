@@ -116,7 +116,9 @@ def misspelt_people(users: DataFrame) -> DataFrame:
     - their e-mails are equal without spaces and surplus dots, or
     - they share the birth date, and their full names of eight letters or
       more differ by one letter missing, added, wrong or moved, or
-    - they share name and address, and their birth dates differ by one digit.
+    - they share birth date and address, and their full names of five letters
+      or more differ so, or
+    - they share name and address, and their birth dates differ by one digit at most.
 
     Texts that differ by one character agree in a form that lacks one, so
     equal keys find such users and no pairs are compared.  A shared address or
@@ -131,11 +133,16 @@ def misspelt_people(users: DataFrame) -> DataFrame:
         F.concat_ws(" ", F.lower("street"), F.lower("house_number")).alias("home"),
         (F.col("street").isNotNull() & F.col("house_number").isNotNull()).alias("has_home"))
     long_name = F.col("born").isNotNull() & (F.length("name") > 8)
+    # With the address, shorter names do too.  Eight letters are among them, as a letter may be missing.
+    short_name = F.col("born").isNotNull() & F.col("has_home") & F.length("name").between(6, 9)
+    full_name = F.col("born").isNotNull() & F.col("name").rlike(r"^\S+ \S+$")
     none = F.array().cast("array<string>")
     keys = F.concat(
         F.array(F.concat(F.lit("mail|"), "mail")),
         F.when(long_name, F.transform(_without_one("name"), lambda n: F.concat_ws("|", F.lit("name"), "born", n))).otherwise(none),
-        F.when(long_name & F.col("has_home"), F.transform(
+        F.when(short_name, F.transform(
+            _without_one("name"), lambda n: F.concat_ws("|", F.lit("home"), "born", "home", n))).otherwise(none),
+        F.when((long_name | full_name) & F.col("has_home"), F.transform(
             _without_one("born"), lambda b: F.concat_ws("|", F.lit("born"), "name", "home", b))).otherwise(none))
     keyed = rows.select("email", F.explode(keys).alias("key"))
     # Everyone with a key is linked to the first of them: one link a user instead of one a pair.
