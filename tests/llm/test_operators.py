@@ -145,6 +145,13 @@ def test_languages_and_quality_on_held_out_documents(spark, medium_dir):
     assert scores.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_codewords_of_many_languages_differ_in_many_bits():
+    for languages in (8, 12, 20):
+        code = language.codewords(languages)
+        distances = [(a != b).sum() for i, a in enumerate(code) for b in code[:i]]
+        assert min(distances) >= 0.35 * code.shape[1]
+
+
 def test_predictions_without_anything_to_learn_from(docs):
     assert {r["lang_pred"] for r in language.predicted(docs, language.fit(docs.limit(0))).collect()} == {"und"}
     assert {r["score"] for r in quality_votes.scored(docs, None).collect()} == {0.5}

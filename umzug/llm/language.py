@@ -47,7 +47,7 @@ def codewords(languages: int) -> np.ndarray:
     draw, best, width = np.random.RandomState(7), None, 10 * int(np.ceil(np.log2(languages)))
     for _ in range(300):
         code = draw.choice([-1.0, 1.0], (languages, width))
-        apart = width - np.abs(code @ code.T - 2 * width * np.eye(languages)).max()
+        apart = width - (code @ code.T - 2 * width * np.eye(languages)).max()  # twice the least distance
         if (np.abs(code.sum(0)) < languages).all() and (best is None or apart > best[0]):
             best = apart, code
     return best[1]
