@@ -10,7 +10,6 @@ codewords differ in several bits.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ BUCKETS = 1 << 13
 #: Documents of each language to learn from, at most.
 SAMPLE_PER_LANGUAGE = 3000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: A lead over the second language below this marks a prediction as ambiguous.
 CLEAR_LEAD = 0.2
 
@@ -135,14 +133,17 @@ def predicted(docs: DataFrame, model: Model | None) -> DataFrame:
     """Predict from ``text`` alone: doc_id, lang_pred, score, ambiguous.
 
     A NULL text or one without any letter is ``und`` with score 0, as is
-    every text if there was nothing to learn from.
+    every text if there was nothing to learn from.  Numeric signs such as ²
+    or ½ are no letters.  Each row is judged by its whole text alone, so
+    repeated rows get equal results.  Of languages that fit equally well, the
+    first by name is taken and the prediction marked as ambiguous.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for texts in slices(batch.column(1)):
                 column = batch.column(1).slice(texts.first, len(texts))
-                lettered = np.array([bool(t and LETTER.search(t)) for t in column.to_pylist()], bool)
+                lettered = np.array([any(map(str.isalpha, t or "")) for t in column.to_pylist()], bool)
                 if model is None:
                     found += [(UNKNOWN, 0.0, False)] * len(texts)
                     continue

@@ -331,10 +331,14 @@ def grouped(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of every group, with all its columns."""
-    chosen = grouped(docs).select(F.col("chosen").alias("_key")).distinct()
-    return (docs.withColumn("_key", content_key("doc_id", "text")).join(chosen, "_key", "left_semi")
-            .dropDuplicates(["_key"]).drop("_key"))
+    """Keep one document of every group, with all its columns.
+
+    Of rows with equal doc_id and text one stays, as they are one document.
+    Documents without words stay.
+    """
+    chosen = grouped(docs).select(F.col("chosen").alias("chosen_document")).distinct()
+    return (docs.join(chosen, content_key("doc_id", "text") == F.col("chosen_document"), "left_semi")
+            .dropDuplicates(["doc_id", "text"]))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Packing tokenized documents into fixed-length training sequences.
 
 Documents are tokenized and cut into pieces of at most one sequence.  Pieces
-are dealt into blocks; each block is packed best fit first and then improved
-by local search: documents move or are exchanged between bins that still have
+are dealt into blocks; each block is packed in the order in which its pieces
+come, each into the fullest bin with room, and then improved by local search:
+documents move or are exchanged between bins that still have
 room, always towards the fuller bin, so that the sum of squared fills grows
 and the emptiest bins dissolve.  The pieces of all bins that still have room
 are dealt out again, to meet those of other blocks, as long as that saves bins.
@@ -37,7 +38,7 @@ FREE_ROOM = 1 / 256
 #: Tokens after which a task passes on the ids it has, so that it never holds those of many long texts.
 BATCH_TOKENS = 1 << 19
 #: Distinct words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 300_000
 #: Printable ASCII and accented Latin letters: one character each in every normal form and letter case.
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]*")
 
@@ -68,19 +69,25 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.numbers: dict[int, int] = {}  # by hash
-        self.parts: dict[str, list[int]] = {}  # ids of the matches within words
+        self.parts: dict[str, list[int]] = {}  # ids of the matches within words of several
         self.ids, self.starts, self.used = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.int64), 0
 
     def word_ids(self, word: str) -> list[int]:
         if not PLAIN_WORD.fullmatch(word):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
+        parts = self.split(word.lower())
+        if len(parts) == 1:
+            return self.part_ids(parts[0])
         ids = []
-        for part in self.split(word.lower()):
+        for part in parts:
             if part not in self.parts:
-                self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(part.translate(self.byte_names))]
+                self.parts[part] = self.part_ids(part)
             ids += self.parts[part]
         return ids
 
+    def part_ids(self, part: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(part.translate(self.byte_names))]
+
     def learn(self, key: int, word: bytes) -> int:
         ids, number = self.word_ids(word.decode()), len(self.numbers)
         while self.used + len(ids) > len(self.ids):
@@ -172,11 +179,10 @@ class Bins:
         self.size, self.items, self.fill = size, [], []
 
     def best_fit(self, lengths: list[int]) -> None:
-        """Longest piece first, each into the fullest bin that has room."""
+        """Each piece, in the order given, into the fullest bin that has room."""
         rooms: list[list[int]] = [[] for _ in range(self.size + 1)]
         known = 0  # bit r is set if some bin has room r
-        for item in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-            n = lengths[item]
+        for item, n in enumerate(lengths):
             fitting = known >> n
             if fitting:
                 room = n + (fitting & -fitting).bit_length() - 1

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from umzug.llm.bytewords import Texts, mixed, prefix_sums, slices, span_hashes
-from umzug.llm.stored import BROADCAST_ROWS, content_key, small, stored
+from umzug.llm.stored import BROADCAST_ROWS, bundled, content_key, small, stored, unbundled
 from umzug.llm.suffix_order import suffix_order
 from umzug.sources.tables import read_table
 
@@ -310,12 +310,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def readable(left: pd.Series) -> pd.Series:
         return left.map(lambda data: bytes(data).decode(errors="ignore"))
 
-    found = with_repeats_cut(docs)
+    followed = [c for c in docs.columns if c == "n_chars"]
+    found = with_repeats_cut(bundled(docs, *followed))
     cut = found.where("size(removed) > 0 and octet_length(left) > 0").withColumn("text", readable("left"))
-    out = found.where("size(removed) = 0").unionByName(cut).select(*docs.columns)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out
+    for name in followed:
+        cut = cut.withColumn(name, F.length("text").cast(docs.schema[name].dataType))
+    return unbundled(found.where("size(removed) = 0").unionByName(cut), docs.columns)
 
 
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,24 @@ def content_key(*columns: str) -> Column:
     return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"))
 
 
+def bundled(docs: DataFrame, *named: str) -> DataFrame:
+    """``doc_id``, ``text`` and the columns ``named``; all others in one struct ``others``.
+
+    An operator can then add columns of any name without meeting one of the table's own.
+    """
+    named = ("doc_id", "text", *named)
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in named]
+    return docs.select(*[c for c in docs.columns if c in named], *[F.struct(*others).alias("others")] * bool(others))
+
+
+def unbundled(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that a table had before it was ``bundled``, for the rows that are left."""
+    plain = rows.columns
+    in_struct = set(rows.schema["others"].dataType.names) if "others" in plain else set()
+    return rows.select(*[F.col("others").getField(f"c{i}").alias(c) if f"c{i}" in in_struct else F.col(c)
+                         for i, c in enumerate(columns)])
+
+
 #: Rows of a few dozen bytes that are sent to every executor at most; larger tables are shuffled.
 BROADCAST_ROWS = 1_000_000
 
