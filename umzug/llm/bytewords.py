@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at once; a single longer text is hashed as a whole.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 #: Odd, so that its powers modulo 2**64 have inverses.
 BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = tuple(b"\t\n\x0b\x0c\r ")

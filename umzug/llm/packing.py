@@ -37,8 +37,8 @@ BLOCK_PIECES, BLOCK_SEQUENCES = 2000, 16
 FREE_ROOM = 1 / 256
 #: Tokens after which a task passes on the ids it has, so that it never holds those of many long texts.
 BATCH_TOKENS = 1 << 19
-#: Distinct words whose ids a Python worker remembers.
-KNOWN_WORDS = 300_000
+#: Distinct words whose ids a task remembers.
+KNOWN_WORDS = 150_000
 #: Printable ASCII and accented Latin letters: one character each in every normal form and letter case.
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]*")
 
@@ -117,7 +117,7 @@ class WordEncoder:
 
 
 def token_ids(column: pa.Array, spec: str) -> Iterator[np.ndarray]:
-    """Ids of each text, ``END_ID`` last; a worker process keeps its encoder."""
+    """Ids of each text, ``END_ID`` last; a worker process keeps its encoder from task to task."""
     key = zlib.crc32(spec.encode())
     encode = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(spec))
     for texts in slices(column):
@@ -163,6 +163,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
                             rows, parts, held = [], [], 0
             if rows:
                 yield as_batch(rows, parts)
+        for encoder in _encoders.values():  # the process goes on to other tasks, perhaps of other operators
+            encoder.forget()
 
     id_type = docs.schema["doc_id"].dataType
     types = [pa.string() if isinstance(id_type, T.StringType) else pa.int64(), pa.int32(), pa.int64(),
