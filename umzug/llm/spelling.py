@@ -1,11 +1,11 @@
 """Grouping the spelling variants of a corpus's words.
 
 Two words are near if one letter is inserted, deleted or replaced.  Then
-their letter counts differ by one or two, as squared distance.  Words are
-dealt into blocks by length and by the number of letters from the first half
-of the alphabet; near words lie in equal or neighbouring blocks.  For two
-blocks one matrix product gives all squared distances, and only words at most
-two apart are compared letter by letter.
+their letter counts differ by two at most, as squared distance.  Words are
+dealt into blocks by length and by the numbers of letters from two parts of the
+alphabet; near words lie in equal or neighbouring blocks.  For two blocks one
+matrix product gives all squared distances, and only words at most two apart
+are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -27,8 +27,14 @@ LETTERS = r"[A-Za-zÀ-ÿ]+"
 LEAST_LETTERS, LEAST_COUNT = 6, 5
 #: A form is at least so many times as frequent as its variant.
 FORM_TIMES = 5
+#: The parts of the alphabet whose letters are counted for the blocks; the rest is the third.
+PARTS = ("a-e", "f-n")
+#: How blocks of near words can differ: in length, and in letters of the two parts.
+STEPS = ((0, 0, 0), (0, 1, -1), (0, 1, 0), (0, 0, 1), (1, 0, 0), (1, 1, 0), (1, 0, 1))
 #: Words of a block that are compared together.
-TILE_WORDS = 1000
+TILE_WORDS = 2000
+#: Letters are counted by the last five bits of their code: a to z apart, accented ones together with some others.
+COUNTED = 32
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -48,16 +54,18 @@ def letter_counts(words: list[str]) -> np.ndarray:
     """A row of letter counts for each word."""
     sizes = np.fromiter(map(len, words), int, len(words))
     points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(int)
-    flat = np.repeat(np.arange(len(words)) * 256, sizes) + points
-    return np.bincount(flat, minlength=len(words) * 256).reshape(-1, 256)[:, ord("a"):].astype(np.float64)
+    flat = np.repeat(np.arange(len(words)) * COUNTED, sizes) + points % COUNTED
+    # Squares of longer words need more digits than a single-precision number has.
+    return np.bincount(flat, minlength=len(words) * COUNTED).reshape(-1, COUNTED).astype(np.float32 if sizes.max() < 2000 else np.float64)
 
 
 def near_pairs(left: list[str], right: list[str] | None) -> Iterator[tuple[int, int]]:
     """Places of near words in two blocks, or within one if ``right`` is None."""
     a = letter_counts(left)
     b = a if right is None else letter_counts(right)
-    distances = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T
-    close = distances <= 2
+    # With half the squared lengths as further columns, the product is half the squared distance, negative.
+    half_a, half_b = ((m * m).sum(1, keepdims=True) / 2 for m in (a, b))
+    close = np.hstack([a, -half_a, np.ones_like(half_a)]) @ np.hstack([b, np.ones_like(half_b), -half_b]).T >= -1
     if right is None:
         close, right = np.triu(close, 1), left
     for i, j in np.argwhere(close).tolist():
@@ -78,27 +86,27 @@ def compare_blocks(rows: pa.Table) -> pa.Table:
 
 def near_words(counts: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
     """(word, near, near_n): every word with each of its near words; ``counts`` is written already."""
-    early = F.length(F.regexp_replace("word", "[^a-l]", ""))
-    placed = counts.select("word", "n", F.length("word").alias("letters"), early.alias("early"))
-    block = ["letters", "early"]
+    block = ["letters", "p0", "p1"]
+    parts = [F.length(F.regexp_replace("word", f"[^{part}]+", "")).alias(f"p{i}") for i, part in enumerate(PARTS)]
+    placed = counts.select("word", "n", F.length("word").alias("letters"), *parts)
     blocks = placed.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / tile_words).cast("int").alias("tiles"))
     placed = placed.join(blocks, block).withColumn("tile", F.pmod(F.xxhash64("word"), "tiles").cast("int"))
-    # One letter more or less changes the length by one; either half of the alphabet may lose or gain it.
-    steps = F.array(*[F.struct(F.lit(more).alias("more"), F.lit(e).alias("e")) for more in (0, 1) for e in (0, 1)])
-    others = blocks.select(F.col("letters").alias("other_letters"), F.col("early").alias("other_early"), F.col("tiles").alias("other_tiles"))
-    pairs = (blocks.select(*block, "tiles", F.explode(steps).alias("s"))
-             .withColumn("other_letters", F.col("letters") + F.col("s.more")).withColumn("other_early", F.col("early") + F.col("s.e"))
-             .join(others, ["other_letters", "other_early"])
+    steps = F.array(*[F.array(*map(F.lit, step)) for step in STEPS])
+    stepped = blocks.select(*block, "tiles", F.explode(steps).alias("step"))
+    for i, c in enumerate(block):
+        stepped = stepped.withColumn(f"other_{c}", F.col(c) + F.col("step")[i])
+    others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in [*block, "tiles"]])
+    same_block = F.col("step") == F.array(*map(F.lit, STEPS[0]))
+    pairs = (stepped.join(others, [f"other_{c}" for c in block])
              .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
-             .withColumn("two", (F.col("s.more") + F.col("s.e") > 0) | (F.col("tile") != F.col("other_tile")))
-             .where("s.more + s.e > 0 or tile <= other_tile"))
-    left, right = F.struct(*block, "tile"), F.struct(F.col("other_letters").alias("letters"), F.col("other_early").alias("early"),
-                                                     F.col("other_tile").alias("tile"))
-    sides = (pairs.select(left.alias("a"), right.alias("b"), "two")
-             .select("a", "b", "two", F.explode(F.when(F.col("two"), F.array(
-                 F.struct(F.lit(0).alias("side"), F.col("a").alias("at")), F.struct(F.lit(1).alias("side"), F.col("b").alias("at"))))
-                 .otherwise(F.array(F.struct(F.lit(0).alias("side"), F.col("a").alias("at"))))).alias("s"))
+             .where(~same_block | (F.col("tile") <= F.col("other_tile"))))
+    a = F.struct(*block, "tile")
+    b = F.struct(*[F.col(f"other_{c}").alias(c) for c in [*block, "tile"]])
+    sides = (pairs.select(a.alias("a"), b.alias("b"), (a != b).alias("two"))
+             .withColumn("s", F.explode(F.filter(F.array(
+                 F.struct(F.lit(0).alias("side"), F.col("a").alias("at")), F.struct(F.lit(1).alias("side"), F.col("b").alias("at"))),
+                 lambda s: F.col("two") | (s["side"] == 0))))
              .select("a", "b", "two", "s.side", "s.at.*"))
     return (sides.join(placed, [*block, "tile"]).select("a", "b", "two", "side", "word", "n")
             .groupBy("a", "b").applyInArrow(compare_blocks, "word string, near string, near_n long"))
