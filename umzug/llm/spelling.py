@@ -10,8 +10,6 @@ are compared letter by letter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +31,8 @@ PARTS = ("a-e", "f-n")
 STEPS = ((0, 0, 0), (0, 1, -1), (0, 1, 0), (0, 0, 1), (1, 0, 0), (1, 1, 0), (1, 0, 1))
 #: Words of a block that are compared together.
 TILE_WORDS = 2000
+#: Letters of candidate words that are compared at once.
+LETTERS_TOGETHER = 1 << 22
 #: Letters are counted by the last five bits of their code: a to z apart, accented ones together with some others.
 COUNTED = 32
 
@@ -44,44 +44,53 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_COUNT))
 
 
-def one_letter_apart(a: str, b: str) -> bool:
-    """Whether one inserted, deleted or replaced letter makes ``a`` the different word ``b``."""
-    first = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return a[first + (len(a) >= len(b)):] == b[first + (len(b) >= len(a)):]
+def letter_codes(words: list[str]) -> np.ndarray:
+    """A row of letters for each of some equally long words; all letters in question have one-byte codes."""
+    return np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1)
 
 
-def letter_counts(words: list[str]) -> np.ndarray:
+def letter_counts(codes: np.ndarray) -> np.ndarray:
     """A row of letter counts for each word."""
-    sizes = np.fromiter(map(len, words), int, len(words))
-    points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(int)
-    flat = np.repeat(np.arange(len(words)) * COUNTED, sizes) + points % COUNTED
+    flat = codes % COUNTED + COUNTED * np.arange(len(codes))[:, None]
     # Squares of longer words need more digits than a single-precision number has.
-    return np.bincount(flat, minlength=len(words) * COUNTED).reshape(-1, COUNTED).astype(np.float32 if sizes.max() < 2000 else np.float64)
+    exact = np.float32 if codes.shape[1] < 2000 else np.float64
+    return np.bincount(flat.ravel(), minlength=len(codes) * COUNTED).reshape(-1, COUNTED).astype(exact)
+
+
+def one_letter_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether one replaced letter makes a word of ``a`` that of ``b``, row by row, or one inserted letter if those are longer."""
+    if a.shape[1] == b.shape[1]:
+        return (a != b).sum(1) == 1
+    differ = np.ones((2, len(a), a.shape[1] + 1), bool)
+    differ[0, :, :-1], differ[1, :, :-1] = a != b[:, :-1], (a != b[:, 1:])[:, ::-1]
+    from_start, from_end = differ.argmax(2)
+    return from_start + from_end >= a.shape[1]
 
 
-def near_pairs(left: list[str], right: list[str] | None) -> Iterator[tuple[int, int]]:
-    """Places of near words in two blocks, or within one if ``right`` is None."""
-    a = letter_counts(left)
-    b = a if right is None else letter_counts(right)
+def near_pairs(left: list[str], right: list[str] | None) -> np.ndarray:
+    """Places of near words in two blocks, or within one if ``right`` is None; those of ``right`` aren't shorter."""
+    codes = letter_codes(left), letter_codes(left if right is None else right)
+    a, b = map(letter_counts, codes)
     # With half the squared lengths as further columns, the product is half the squared distance, negative.
     half_a, half_b = ((m * m).sum(1, keepdims=True) / 2 for m in (a, b))
     close = np.hstack([a, -half_a, np.ones_like(half_a)]) @ np.hstack([b, np.ones_like(half_b), -half_b]).T >= -1
-    if right is None:
-        close, right = np.triu(close, 1), left
-    for i, j in np.argwhere(close).tolist():
-        if one_letter_apart(left[i], right[j]):
-            yield i, j
+    pairs = np.argwhere(np.triu(close, 1) if right is None else close)
+    together = max(1, LETTERS_TOGETHER // codes[1].shape[1])
+    near = [one_letter_apart(codes[0][some[:, 0]], codes[1][some[:, 1]])
+            for some in (pairs[lo:lo + together] for lo in range(0, len(pairs), together))]
+    return pairs[np.concatenate(near)] if near else pairs
 
 
 def compare_blocks(rows: pa.Table) -> pa.Table:
     """Near words of the blocks on side 0 and side 1, each pair in both directions."""
-    sides = [rows.filter(pc.equal(rows["side"], side)) for side in (0, 1)]
-    words, counts = ([s[c].to_pylist() for s in sides] for c in ("word", "n"))
-    other = int(len(words[1]) > 0 or rows["two"][0].as_py())
-    found = [((words[0][i], words[other][j], counts[other][j]), (words[other][j], words[0][i], counts[0][i]))
-             for i, j in near_pairs(words[0], words[1] if other else None)]
-    columns = list(zip(*(row for pair in found for row in pair))) or [()] * 3
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], names=["word", "near", "near_n"])
+    sides = [rows.filter(pc.equal(rows["side"], side)).combine_chunks() for side in (0, 1)]
+    words = [side["word"].to_pylist() for side in sides]
+    other = int(rows["two"][0].as_py())
+    if not words[0] or not words[other]:  # a tile can be empty
+        return rows.slice(0, 0).select(["word", "word", "n"]).rename_columns(["word", "near", "near_n"])
+    i, j = near_pairs(words[0], words[1] if other else None).T
+    a, b = sides[0].take(pa.array(i)), sides[other].take(pa.array(j))
+    return pa.concat_tables(pa.table([x["word"], y["word"], y["n"]], names=["word", "near", "near_n"]) for x, y in ((a, b), (b, a)))
 
 
 def near_words(counts: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
