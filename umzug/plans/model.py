@@ -10,10 +10,11 @@ from __future__ import annotations
 import hashlib
 import pathlib
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from umzug.functions.text import email_key, strip_or_null
@@ -28,25 +29,18 @@ from umzug.sources.documents import scan_user_documents
 from umzug.sources.sheets import scan_profile_sheets
 from umzug.session import checkpoint_dir
 from umzug.sources.tables import SOURCE_TABLES, Sources
+from umzug.sources.versions import file_system
 from umzug.sources.xml_users import scan_xml_users
 
 USER_COLUMNS = ["email", *USER_ATTRIBUTES]
 
-# Tables the migration writes once per delivery, in dependency order; later
-# tables are computed from the written earlier ones.
-STORED_TABLES: list[str] = []
-
-
 def stored(fn):
-    """A model table that is read back from the written migration when present."""
+    """A model table that is written on first use, and read from then on, where the model has a store."""
     name = fn.__name__
-    STORED_TABLES.append(name)
 
     def getter(self):
         if name not in self._tables:
-            self._tables[name] = self._read_stored(name) if self.store else None
-            if self._tables[name] is None:
-                self._tables[name] = fn(self)
+            self._tables[name] = self._written(name, fn) if self.store else fn(self)
         return self._tables[name]
 
     getter.__doc__ = fn.__doc__
@@ -63,15 +57,15 @@ def _code_fingerprint() -> str:
 
 _CODE = _code_fingerprint()
 
-# One lock per written-table folder: jobs of one application that ask for
-# the same delivery at once wait for a single build instead of racing.
+# One lock per written table: jobs of one application that ask for the same
+# table at once wait for a single build instead of racing.
 _BUILD_LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
 
-def _build_lock(store: str) -> threading.Lock:
+def _build_lock(path: str) -> threading.Lock:
     with _LOCKS_GUARD:
-        return _BUILD_LOCKS.setdefault(store, threading.Lock())
+        return _BUILD_LOCKS.setdefault(path, threading.Lock())
 
 # Source ranks in the default load order; later sources win name conflicts.
 SHEET_RANK, XML_RANK = 0, 1
@@ -101,7 +95,7 @@ def merge_people(sheet_people: DataFrame, xml_names: DataFrame | None) -> DataFr
     return merged
 
 
-# Written tables grouped so that each depends only on earlier groups.
+# The written tables, grouped so that each depends only on earlier groups.
 STORED_LEVELS = [
     ["assessed_sheet", "xml_users", "doc_likes", "doc_messages", "doc_friends"],
     ["interest_pairs", "hobby_preferences", "user_hobbies", "users_with_ids", "hobbies"],
@@ -113,28 +107,24 @@ STORED_LEVELS = [
 class Migration:
     """Target tables of one migration run over one delivery folder."""
 
-    def __init__(self, sources: Sources, run_ts: str = "2025-01-01 00:00:00", store: str | None = None):
+    def __init__(self, sources: Sources, run_ts: str | None = None, store: str | None = None):
         self.sources = sources
         self.spark: SparkSession = sources.spark
         self.run_ts = run_ts
         self.store = store
-        self._tables: dict[str, DataFrame | None] = {}
+        self._tables: dict[str, DataFrame] = {}
+        self._made: list[str] = []
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> "Migration":
         return cls(Sources(spark, folder), **kwargs)
 
     # ---- written tables ---------------------------------------------------
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def source_fingerprint(self) -> str:
         """Hash of the source files (paths, sizes, times), the run time and the code."""
         digest = hashlib.sha1(f"{self.sources.folder}|{self.run_ts}|{_CODE}".encode())
         for name in SOURCE_TABLES:
-            p, fs = self._fs(f"{self.sources.folder.rstrip('/')}/{name}.parquet")
+            p, fs = file_system(self.spark, f"{self.sources.folder.rstrip('/')}/{name}.parquet")
             if not fs.exists(p):
                 continue
             files = fs.listFiles(p, True)
@@ -145,41 +135,46 @@ class Migration:
             digest.update("\n".join(sorted(listing)).encode())
         return digest.hexdigest()[:20]
 
-    def _read_stored(self, name: str) -> DataFrame | None:
-        path = f"{self.store}/{name}"
-        p, fs = self._fs(f"{self.store}/_COMPLETE")
-        if not fs.exists(p):
-            return None
-        return self.spark.read.parquet(path)
-
-    def _build(self, store: str) -> None:
-        built = Migration(self.sources, run_ts=self.run_ts, store=store)
+    def _written(self, name: str, compute) -> DataFrame:
+        """The table as written in the store; computed and written first if it isn't there yet."""
+        path, fs = file_system(self.spark, f"{self.store}/{name}")
+        if not fs.exists(path):
+            with _build_lock(path.toString()):
+                if not fs.exists(path):
+                    # Written aside and renamed, so that a build that stops half way leaves no table.
+                    part, _ = file_system(self.spark, f"{self.store}/unfinished/{name}-{uuid.uuid4().hex}")
+                    compute(self).write.parquet(part.toString())
+                    if not fs.rename(part, path):
+                        raise RuntimeError(f"{part} could not be renamed to {path}")
+                    self._made.append(path.toString())
+        return self.spark.read.parquet(path.toString())
+
+    def write_all(self) -> "Migration":
+        """Write every table of the store now, those that don't need each other at the same time."""
         for level in STORED_LEVELS:
-            # Tables of one level depend only on earlier levels, so their
-            # jobs are submitted together and share the cluster.
             with ThreadPoolExecutor(max_workers=len(level)) as pool:
-                list(pool.map(lambda name: getattr(built, name).write.mode("overwrite")
-                              .parquet(f"{store}/{name}"), level))
-            for name in level:
-                built._tables[name] = self.spark.read.parquet(f"{store}/{name}")
+                list(pool.map(lambda name: getattr(self, name), level))
+        return self
+
+    def remove_written(self) -> None:
+        """Remove the tables that this object has written to its store."""
+        for name in self._made:
+            path, fs = file_system(self.spark, name)
+            fs.delete(path, True)
+        self._made, self._tables = [], {}
 
     def materialized(self, base: str | None = None) -> "Migration":
-        """This migration with its tables written under ``base`` (once per delivery).
+        """This migration with a store under ``base``: tables are written once per delivery, when first needed.
 
         ``base`` defaults to the shared checkpoint folder.  The folder name is
-        the fingerprint of the sources, so a changed delivery is built anew;
-        a build that stopped half way is rewritten from the start, and a
-        ``_COMPLETE`` marker is written last.
+        the fingerprint of the sources, so a changed delivery is built anew.
         """
         base = base or f"{checkpoint_dir(self.spark)}/umzug-tables"
-        store = f"{base.rstrip('/')}/{self.source_fingerprint()}"
-        marker, fs = self._fs(f"{store}/_COMPLETE")
-        if not fs.exists(marker):
-            with _build_lock(store):
-                if not fs.exists(marker):
-                    self._build(store)
-                    fs.create(marker, True).close()
-        return Migration(self.sources, run_ts=self.run_ts, store=store)
+        return Migration(self.sources, run_ts=self.run_ts, store=f"{base.rstrip('/')}/{self.source_fingerprint()}")
+
+    def load_time(self) -> Column:
+        """The given run time, or else the time of the load."""
+        return F.to_timestamp(F.lit(self.run_ts)) if self.run_ts else F.current_timestamp()
 
     # ---- sheet path -------------------------------------------------------
     @cached_property
@@ -256,7 +251,7 @@ class Migration:
         """Users with dense ids in order of first appearance and load times."""
         ordered = self.merged_people.select("first_ord", *USER_COLUMNS)
         with_ids = assign_dense_ids(ordered, ["first_ord"])
-        run_ts = F.to_timestamp(F.lit(self.run_ts))
+        run_ts = self.load_time()
         return with_ids.select("id", *USER_COLUMNS, run_ts.alias("updated_at"), run_ts.alias("created_at"))
 
     # ---- bridges ----------------------------------------------------------
