@@ -137,10 +137,9 @@ def test_concurrent_requests_share_one_build(spark, small_dir):
 
 
 def test_references_hold_after_erasure(spark, odd_dir):
-    import tempfile
-    m = privacy._m(spark, odd_dir)
-    paths = privacy.write_erasure(m, tempfile.mkdtemp(prefix="umzug-erased-"))
-    t = {name: spark.read.parquet(p) for name, p in paths.items()}
+    privacy.erase_accounts(spark, odd_dir)
+    versions = privacy.versions_of(privacy._m(spark, odd_dir), "erasure")
+    t = {name: versions.read(name) for name in versions.paths()}
     users = t["users"].select("email")
     for name, cols in [("user_interests", ["email"]), ("hobby_preferences", ["email"]), ("user_hobbies", ["email"]),
                        ("likes", ["liker_email", "liked_email"]), ("friendships", ["email_1", "email_2"]),

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from umzug.functions.cleansing import parse_birthdate
 from umzug.functions.text import digits_only, email_key, strip, strip_or_null
 from umzug.plans.model import USER_COLUMNS, Migration
+from umzug.session import checkpoint_dir
+from umzug.sources.versions import TableVersions
 
 # Retention of anonymised messages before they are deleted.
 RETENTION_MONTHS = 12
@@ -53,50 +55,46 @@ def anonymize_messages(messages: DataFrame, erased: DataFrame) -> DataFrame:
         F.greatest("_s_at", "_r_at").alias("anonymized_at"))
 
 
-def erase(m: Migration) -> dict[str, DataFrame]:
-    """Every affected table after erasing the requesting users.
-
-    Users and their interests, ratings, own hobbies and pictures are
-    deleted; likes and friendships with an erased user on either side too.
-    Messages stay, with erased endpoints cleared and ``anonymized_at`` set.
-    """
-    erased = erased_users(m)
-    gone = erased.select("email")
-
+def without_people(m: Migration, gone: DataFrame, users: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The tables that lose rows when the people of ``gone`` (email) are deleted."""
     def without(df: DataFrame, *cols: str) -> DataFrame:
         for c in cols:
             df = df.join(gone.withColumnRenamed("email", c), c, "left_anti")
         return df
 
     return {
-        "users": without(m.users_with_ids, "email"),
+        "users": without(m.users_with_ids if users is None else users, "email"),
         "user_interests": without(m.user_interests, "email"),
         "hobby_preferences": without(m.hobby_preferences, "email"),
         "user_hobbies": without(m.user_hobbies, "email"),
         "likes": without(m.likes, "liker_email", "liked_email"),
         "friendships": without(m.friendships, "email_1", "email_2"),
         "pictures": without(m.pictures, "owner_email"),
-        "messages": anonymize_messages(m.messages, erased),
     }
 
 
-def write_erasure(m: Migration, output: str) -> dict[str, str]:
-    """Rewrite every affected table without the erased users into ``output``.
+def erase(m: Migration) -> dict[str, DataFrame]:
+    """Every affected table after erasing the requesting users.
 
-    ``output`` must be a new folder: the tables are read from the current
-    version while they are written.  Older versions are left for the
-    operator's retention process to remove.
+    Users and their interests, ratings, own hobbies and pictures are
+    deleted; likes and friendships with an erased user on either side too.
+    Messages stay, with erased endpoints cleared and ``anonymized_at`` set.
     """
-    paths = {}
-    for name, df in erase(m).items():
-        paths[name] = f"{output.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-    return paths
+    erased = erased_users(m)
+    return {**without_people(m, erased.select("email")), "messages": anonymize_messages(m.messages, erased)}
+
+
+def versions_of(m: Migration, name: str) -> TableVersions:
+    """Where a job keeps the tables that it changes, for each delivery."""
+    return TableVersions(m.spark, f"{checkpoint_dir(m.spark)}/umzug-{name}/{m.source_fingerprint()}")
 
 
 def erase_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows removed and messages anonymised per table by erasing requesting users."""
+    """Erase requesting users: publish all affected tables without them; return rows removed and messages anonymised per table."""
     m = _m(spark, folder)
+    versions = versions_of(m, "erasure")
+    versions.publish(erase(m))
+    versions.remove_old()
     erased = erased_users(m)
     gone = erased.select("email")
 
@@ -140,15 +138,17 @@ def anonymized_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def purge_messages(messages: DataFrame, as_of: str) -> DataFrame:
     """Messages left after deleting anonymised ones older than the retention period."""
-    cutoff = F.to_timestamp(F.lit(as_of)) - F.expr(f"INTERVAL {RETENTION_MONTHS} MONTHS")
+    cutoff = F.to_timestamp(F.lit(f"{as_of}+00:00")) - F.expr(f"INTERVAL {RETENTION_MONTHS} MONTHS")
     expired = F.col("anonymized_at").isNotNull() & (F.col("anonymized_at") <= cutoff)
     return messages.where(~expired)
 
 
 def purge_anonymized_messages(spark: SparkSession, folder: str,
                               as_of: str = "2026-03-01 00:00:00") -> DataFrame:
-    """Anonymised messages remaining at ``as_of`` (UTC)."""
-    return purge_messages(anonymized_messages(spark, folder), as_of)
+    """Publish and return the messages that remain at ``as_of`` (UTC)."""
+    versions = versions_of(_m(spark, folder), "purge")
+    versions.publish({"messages": purge_messages(anonymized_messages(spark, folder), as_of)})
+    return versions.read("messages")
 
 
 # ---- rectification -------------------------------------------------------
@@ -170,21 +170,23 @@ def rectification_requests(m: Migration) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
+def latest_values(requests: DataFrame, key: str, order: str) -> DataFrame:
+    """Per ``key`` the latest requested value of each field, as ``new_<field>``."""
+    mine = {f: F.col("field_name") == f for f in RECTIFIABLE}
+    return requests.groupBy(key).agg(*[F.max_by(F.when(mine[f], F.col("value")), F.when(mine[f], F.col(order))).alias(f"new_{f}")
+                                       for f in RECTIFIABLE])
+
+
+def with_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """User rows with the values of ``latest_values`` in place of their own."""
+    new = {f: F.coalesce(F.col(f"new_{f}").cast("date" if f == "birthdate" else "string"), F.col(f)).alias(f) for f in RECTIFIABLE}
+    return rows.join(values, key, "left").select(*[new.get(c, F.col(c)) for c in rows.columns])
+
+
 def rectify(users: DataFrame, requests: DataFrame) -> DataFrame:
     """Users with the latest request per field applied (ties to the larger id)."""
-    order = F.struct("requested_at", "request_id")
-    winners = requests.groupBy(F.col("email_key").alias("email")).agg(
-        *[F.max_by(F.when(F.col("field_name") == f, F.col("value")),
-                   F.when(F.col("field_name") == f, order)).alias(f"_new_{f}") for f in RECTIFIABLE])
-    joined = users.join(winners, "email", "left")
-    cols = []
-    for c in users.columns:
-        if c in RECTIFIABLE:
-            new = F.col(f"_new_{c}")
-            cols.append(F.coalesce(new.cast("date") if c == "birthdate" else new, F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols)
+    ordered = requests.select(F.col("email_key").alias("email"), "field_name", "value", F.struct("requested_at", "request_id").alias("at"))
+    return with_values(users, latest_values(ordered, "email", "at"), "email")
 
 
 def rectification_log(m: Migration) -> DataFrame:
@@ -207,23 +209,28 @@ def rectification_log(m: Migration) -> DataFrame:
                          reason.alias("reason"))
 
 
-def rectify_with_stamp(m: Migration, run_ts: str) -> DataFrame:
-    """Users with ids after rectification; ``updated_at`` moves to ``run_ts`` where a value changed."""
-    before = m.users_with_ids
-    after = rectify(before, rectification_requests(m))
-    old = before.select("email", *[F.col(c).alias(f"_old_{c}") for c in RECTIFIABLE])
+def changed_users(before: DataFrame, after: DataFrame, stamp: Column) -> DataFrame:
+    """Corrected users; ``updated_at`` moves to ``stamp`` where a value changed."""
+    old = before.select("email", *[F.col(c).alias(f"old_{c}") for c in RECTIFIABLE])
     changed = F.lit(False)
     for c in RECTIFIABLE:
-        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    return (after.join(old, "email")
-            .withColumn("updated_at", F.when(changed, F.to_timestamp(F.lit(run_ts))).otherwise(F.col("updated_at")))
-            .drop(*[f"_old_{c}" for c in RECTIFIABLE]))
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    return (after.join(old, "email").withColumn("updated_at", F.when(changed, stamp).otherwise(F.col("updated_at")))
+            .select(*after.columns))
+
+
+def rectify_with_stamp(m: Migration, run_ts: str | None = None) -> DataFrame:
+    """Users with ids after rectification; ``updated_at`` is ``run_ts``, by default now, where a value changed."""
+    stamp = F.to_timestamp(F.lit(run_ts)) if run_ts else F.current_timestamp()
+    return changed_users(m.users_with_ids, rectify(m.users_with_ids, rectification_requests(m)), stamp)
 
 
 def rectify_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Users after applying their correction requests."""
+    """Apply correction requests: publish the users and a log of all requests; return the users."""
     m = _m(spark, folder)
-    return rectify(m.users, rectification_requests(m)).select(*USER_COLUMNS)
+    versions = versions_of(m, "rectification")
+    versions.publish({"users": rectify_with_stamp(m), "rectification_log": rectification_log(m)})
+    return versions.read("users").select(*USER_COLUMNS)
 
 
 # ---- dictionary deletes --------------------------------------------------
