@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from umzug.plans import analytics, audits, learning, loads, migrate, privacy, reports
+from umzug.plans import analytics, audits, deliveries, learning, loads, migrate, privacy, reports
 from umzug.streaming import edges as streams
 
 JOBS = [getattr(mod, name) for mod, names in [
@@ -92,7 +92,7 @@ def test_streams_equal_batch_results(spark, odd_dir):
 
 
 def test_incremental_upserts_equal_one_shot_import(spark, odd_dir):
-    inc = migrate.upsert_users_incremental(spark, odd_dir)
+    inc = deliveries.upsert_users_incremental(spark, odd_dir)
     assert inc.count() == loads.import_profile_sheets(spark, odd_dir).count()
     assert inc.select("id").distinct().count() == inc.count()
 

@@ -56,17 +56,31 @@ class TableVersions:
         """A table of the latest version."""
         return self.spark.read.parquet(self.paths()[name])
 
-    def publish(self, tables: dict[str, DataFrame]) -> int:
+    def parts(self, name: str, numbers: list[int] | None = None) -> list[str]:
+        """Folders of a table's parts in the latest version, of all or of the given numbers."""
+        found = {int(k.rsplit("/", 1)[-1]): p for k, p in self.paths().items() if k.startswith(f"{name}/")}
+        return [p for n, p in sorted(found.items()) if numbers is None or n in numbers]
+
+    def publish(self, tables: dict[str, DataFrame], by_part: str | None = None) -> int:
         """Write new tables and make them, with all others as they are, the latest version.
 
         The tables may be computed from the latest version.  A run that stops
-        before the end leaves that version as it is.
+        before the end leaves that version as it is.  A table with the column
+        ``by_part``, a number, is written in parts; only the parts that it has
+        rows of are replaced.
         """
         number, paths = self.version() + 1, self.paths()
         new = {name: f"{self.folder}/tables/{name}-{uuid.uuid4().hex}" for name in tables}
         self._made.update(new.values())
         with ThreadPoolExecutor(max_workers=4) as pool:
-            list(pool.map(lambda name: tables[name].write.parquet(new[name]), tables))
+            list(pool.map(lambda name: tables[name].write.partitionBy(*[by_part] * (by_part in tables[name].columns)).parquet(new[name]), tables))
+        for name in [n for n, df in tables.items() if by_part in df.columns]:
+            path, fs = file_system(self.spark, whole := new.pop(name))
+            written = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+            parts = {f"{name}/{part.split('=')[1]}": f"{whole}/{part}" for part in written}
+            self._made.update(parts.values())
+            self._made.discard(whole)
+            new |= parts
         draft, fs = file_system(self.spark, f"{self.folder}/manifests/{uuid.uuid4().hex}.draft")
         out = fs.create(draft, False)
         out.write(bytearray(json.dumps(paths | new, indent=1).encode()))

@@ -123,11 +123,16 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[tuple[str | None
             yield int(row.get("r")), [cells.get(i, (None, False)) for i in range(width)]
 
 
+def _cell_of(header: str) -> str | None:
+    """The cell that a column fills; hobbies are listed under a header that only begins the same everywhere."""
+    return "hobbies" if header.startswith("Hobby1") else HEADER_MAP.get(header)
+
+
 def _rows_of(path: str, content: bytes) -> list[tuple]:
     rows = list(decode_workbook(content))
     if not rows:
         return []
-    header = {i: HEADER_MAP.get((text or "").strip()) for i, (text, _) in enumerate(rows[0][1])}
+    header = {i: _cell_of((text or "").strip()) for i, (text, _) in enumerate(rows[0][1])}
     found = set(header.values())
     missing = [c for c in ("gender", "interested_in") if c not in found]
     if missing:
@@ -156,6 +161,30 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              for n, col in zip(names, columns)], names=names)
 
 
+def _decode_or_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["src_file", "row_num", *SHEET_CELLS, "problem"]
+    for batch in batches:
+        for path, content in zip(batch.column(0), batch.column(1)):
+            try:
+                if not content.is_valid:
+                    raise ValueError("no content")
+                rows = [(*r, None) for r in _rows_of(path.as_py(), content.as_py())]
+            except Exception as problem:  # whatever is wrong with a file, the others are loaded
+                rows = [(path.as_py(), None, *[None] * len(SHEET_CELLS), f"{type(problem).__name__}: {problem}")]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(col, pa.int64() if n == "row_num" else pa.string())
+                                                  for n, col in zip(names, zip(*rows))], names=names)
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Rows of workbooks that a table holds as (src_file, content), with ``problem`` NULL.
+
+    An unreadable file gives one row without a row number that says what is
+    wrong with it.
+    """
+    return files.select("src_file", "content").mapInArrow(_decode_or_name, f"{ROW_SCHEMA}, problem string")
+
+
 def read_workbooks(spark: SparkSession, path_glob: str) -> DataFrame:
     """Rows of every workbook matching ``path_glob`` under the raw sheet schema.
 
