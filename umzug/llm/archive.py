@@ -71,9 +71,17 @@ def write_archive(pages: DataFrame, folder: str, revisit_from: int = 0, captured
      .write.option("compression", "zstd").parquet(f"{folder}/payloads"))
 
 
+def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """(digest, payload); bytes that no longer have the digest they are stored under stop the job."""
+    sound = F.sha2("payload", 256) == F.col("digest")
+    damaged = F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary")
+    return spark.read.parquet(f"{folder}/payloads").select("digest", F.when(sound, F.col("payload")).otherwise(damaged).alias("payload"))
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records as written: header bytes, and the payload of responses and revisits alike."""
-    return spark.read.parquet(f"{folder}/headers").join(spark.read.parquet(f"{folder}/payloads"), "digest").drop("digest")
+    """The records as written: ``header``, ``payload`` of responses and revisits alike, and ``record``, the whole for a WARC file."""
+    records = spark.read.parquet(f"{folder}/headers").join(read_payloads(spark, folder), "digest").drop("digest")
+    return records.withColumn("record", record_bytes(F.col("header"), F.col("payload")))
 
 
 def record_bytes(header: Column, payload: Column) -> Column:
@@ -88,7 +96,7 @@ def record_index(spark: SparkSession, folder: str, id_type: str = "long") -> Dat
     Size and digest are taken from the stored bytes, once for each payload,
     not from the headers.
     """
-    payloads = spark.read.parquet(f"{folder}/payloads").select(
+    payloads = read_payloads(spark, folder).select(
         "digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
         base32_sha1(F.col("payload")).alias("payload_digest"))
     text = F.decode("header", "UTF-8")

@@ -42,8 +42,6 @@ KNOWN_WORDS = 150_000
 #: Printable ASCII and accented Latin letters: one character each in every normal form and letter case.
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]*")
 
-_encoders: dict[int, "WordEncoder"] = {}
-
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, each distinct word once.
@@ -116,10 +114,8 @@ class WordEncoder:
         return ids, before[first]
 
 
-def token_ids(column: pa.Array, spec: str) -> Iterator[np.ndarray]:
-    """Ids of each text, ``END_ID`` last; a worker process keeps its encoder from task to task."""
-    key = zlib.crc32(spec.encode())
-    encode = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(spec))
+def token_ids(column: pa.Array, encode: WordEncoder) -> Iterator[np.ndarray]:
+    """Ids of each text, ``END_ID`` last."""
     for texts in slices(column):
         ids, bounds = encode(texts)
         for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -149,9 +145,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
         return pa.RecordBatch.from_arrays(arrays, names=names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = WordEncoder(shared.value)  # gone with the task: the process goes on to tasks of other operators
         for batch in batches:
             rows, parts, held = [], [], 0
-            for doc, ids in zip(batch.column(0).to_pylist(), token_ids(batch.column(1), shared.value)):
+            for doc, ids in zip(batch.column(0).to_pylist(), token_ids(batch.column(1), encode)):
                 for piece, at in enumerate(range(0, len(ids), size)):
                     part = ids[at:at + size]
                     rows.append((doc, piece, at, len(part), zlib.crc32(part)))
@@ -163,8 +160,6 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
                             rows, parts, held = [], [], 0
             if rows:
                 yield as_batch(rows, parts)
-        for encoder in _encoders.values():  # the process goes on to other tasks, perhaps of other operators
-            encoder.forget()
 
     id_type = docs.schema["doc_id"].dataType
     types = [pa.string() if isinstance(id_type, T.StringType) else pa.int64(), pa.int32(), pa.int64(),
