@@ -46,3 +46,19 @@ def test_hourly_counts_go_on_after_stops(spark, odd_dir, tmp_path):
     for folder in deliveries(spark, odd_dir, "user_docs", ["_id"], tmp_path):
         hourly = streams.stream_hourly_messages(spark, folder)
     assert rows(hourly) == rows(streams.stream_hourly_messages(spark, odd_dir))
+
+
+def test_edges_of_people_who_come_later_are_kept(spark, odd_dir, tmp_path):
+    """Each run brings documents and a third of the sheet rows; likes wait for both of their people."""
+    counts = []
+    for turn, folder in enumerate(deliveries(spark, odd_dir, "user_docs", ["_id"], tmp_path)):
+        sheet = read_table(spark, odd_dir, "profile_sheet").where(F.pmod(F.xxhash64("src_file", "row_num"), F.lit(3)) == turn)
+        sheet.write.mode("append").parquet(f"{folder}/profile_sheet.parquet")
+        if turn == 0:
+            read_table(spark, odd_dir, "hobby_xml").write.parquet(f"{folder}/hobby_xml.parquet")
+        counts.append(streams.stream_document_edges(spark, folder).count())
+    assert counts[0] < counts[2]
+    for table, job in {"likes": loads.build_likes, "messages": loads.build_messages, "skipped_edges": loads.skipped_edges_log,
+                       "quarantine": loads.quarantine_document_edges}.items():
+        assert rows(streams.stream_document_edges(spark, folder, return_table=table)) == rows(job(spark, odd_dir).select(
+            *streams.stream_document_edges(spark, folder, return_table=table).columns)), table

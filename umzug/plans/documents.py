@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from umzug.functions.text import email_key
 from umzug.functions.times import is_bad_time_text, parse_utc_timestamp
+from umzug.operators.merge import first_row_per_key
 
 MAX_STATUS = 100
 
@@ -79,3 +80,43 @@ def resolve_endpoints(edges: DataFrame, users: DataFrame, left: str, right: str)
     keys = users.select(F.col("email").alias("_k"))
     known_left = edges.join(keys, edges[left] == keys["_k"], "left_semi")
     return known_left.join(keys, known_left[right] == keys["_k"], "left_semi")
+
+
+def first_likes(resolved: DataFrame) -> DataFrame:
+    """First like per directed pair by (document id bytes, position)."""
+    ordered = resolved.withColumn("ord", F.struct("doc_id", "pos"))
+    first = first_row_per_key(ordered, ["liker_key", "liked_key"], ["status", "ts"], "ord")
+    return first.select(F.col("liker_key").alias("liker_email"), F.col("liked_key").alias("liked_email"), "status", "ts")
+
+
+def first_messages(resolved: DataFrame) -> DataFrame:
+    """Messages without repeats of a full key, of which the first stays; keys with a NULL part never repeat."""
+    full_key = F.col("conversation_id").isNotNull() & F.col("ts").isNotNull()
+    keyed = resolved.where(full_key).withColumn("ord", F.struct("doc_id", "pos"))
+    firsts = first_row_per_key(keyed, ["sender_key", "receiver_key", "conversation_id", "ts"],
+                               ["doc_id", "pos", "content"], "ord")
+    cols = ["doc_id", "pos", F.col("sender_key").alias("sender_email"),
+            F.col("receiver_key").alias("receiver_email"), "conversation_id", "content", "ts"]
+    return firsts.select(*cols).unionByName(resolved.where(~full_key).select(*cols))
+
+
+def skipped_edges(likes: DataFrame, messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Skip log of likes and messages with an unknown endpoint.
+
+    An unknown owner gives one entry per document, at position 0; known
+    owners give one per element whose target is unknown.
+    """
+    keys = users.select(F.col("email").alias("_k"))
+    entries = None
+    for edges, owner, target, kind, no_owner, no_target in (
+            (likes, "liker_key", "liked_key", "likes", "liker fehlt", "liked fehlt"),
+            (messages, "sender_key", "receiver_key", "messages", "sender fehlt", "empfänger fehlt")):
+        documents = edges.select("doc_id", owner).distinct()
+        unknown = documents.join(keys, documents[owner] == keys["_k"], "left_anti").select(
+            F.lit(kind).alias("kind"), "doc_id", F.lit(0).alias("pos"), F.col("doc_id").alias("raw_email"), F.lit(no_owner).alias("reason"))
+        known = edges.join(keys, edges[owner] == keys["_k"], "left_semi")
+        missing = known.join(keys, known[target] == keys["_k"], "left_anti").select(
+            F.lit(kind).alias("kind"), "doc_id", "pos", F.col("raw_target").alias("raw_email"), F.lit(no_target).alias("reason"))
+        found = unknown.unionByName(missing)
+        entries = found if entries is None else entries.unionByName(found)
+    return entries

@@ -21,7 +21,8 @@ from umzug.functions.text import email_key, strip_or_null
 from umzug.operators.ids import assign_dense_ids
 from umzug.operators.merge import first_row_per_key
 from umzug.plans.documents import (LIKE_COLUMNS, MESSAGE_COLUMNS, document_friend_lists, document_likes,
-                                   document_messages, like_rules, message_rules, resolve_endpoints)
+                                   document_messages, first_likes, first_messages, like_rules, message_rules,
+                                   resolve_endpoints, skipped_edges)
 from umzug.plans.sheet import (USER_ATTRIBUTES, assess_sheet_rows,
                                hobby_entries, sheet_interest_pairs)
 from umzug.plans.xml_hobbies import xml_hobby_slots, xml_people
@@ -310,48 +311,17 @@ class Migration:
     @stored
     def likes(self) -> DataFrame:
         """First like per directed pair by (document id bytes, position)."""
-        ordered = self.resolved_likes.withColumn("ord", F.struct("doc_id", "pos"))
-        first = first_row_per_key(ordered, ["liker_key", "liked_key"], ["status", "ts"], "ord")
-        return first.select(F.col("liker_key").alias("liker_email"), F.col("liked_key").alias("liked_email"),
-                            "status", "ts")
+        return first_likes(self.resolved_likes)
 
     @stored
     def messages(self) -> DataFrame:
         """Messages between known users; repeats of a full key keep the first."""
-        resolved = self.resolved_messages
-        full_key = F.col("conversation_id").isNotNull() & F.col("ts").isNotNull()
-        keyed = resolved.where(full_key).withColumn("ord", F.struct("doc_id", "pos"))
-        firsts = first_row_per_key(keyed, ["sender_key", "receiver_key", "conversation_id", "ts"],
-                                   ["doc_id", "pos", "content"], "ord")
-        rest = resolved.where(~full_key)
-        cols = ["doc_id", "pos", F.col("sender_key").alias("sender_email"),
-                F.col("receiver_key").alias("receiver_email"), "conversation_id", "content", "ts"]
-        return firsts.select(*cols).unionByName(rest.select(*cols))
+        return first_messages(self.resolved_messages)
 
     @stored
     def skipped_edges(self) -> DataFrame:
         """Skip log of likes and messages with an unknown endpoint."""
-        keys = self.users.select(F.col("email").alias("_k"))
-        owners = self.docs.select("_id", "likes", "messages", email_key("_id").alias("owner_key"))
-        unknown_owner = owners.join(keys, owners["owner_key"] == keys["_k"], "left_anti")
-        owner_entries = (
-            unknown_owner.where(F.size("likes") > 0).select(
-                F.lit("likes").alias("kind"), F.col("_id").alias("doc_id"), F.lit(0).alias("pos"),
-                F.col("_id").alias("raw_email"), F.lit("liker fehlt").alias("reason"))
-            .unionByName(unknown_owner.where(F.size("messages") > 0).select(
-                F.lit("messages").alias("kind"), F.col("_id").alias("doc_id"), F.lit(0).alias("pos"),
-                F.col("_id").alias("raw_email"), F.lit("sender fehlt").alias("reason"))))
-
-        def unknown_targets(edges, owner, target, kind, reason):
-            known = edges.join(keys, edges[owner] == keys["_k"], "left_semi")
-            missing = known.join(keys, known[target] == keys["_k"], "left_anti")
-            return missing.select(F.lit(kind).alias("kind"), "doc_id", "pos",
-                                  F.col("raw_target").alias("raw_email"), F.lit(reason).alias("reason"))
-
-        return (owner_entries
-                .unionByName(unknown_targets(self.doc_likes, "liker_key", "liked_key", "likes", "liked fehlt"))
-                .unionByName(unknown_targets(self.doc_messages, "sender_key", "receiver_key", "messages",
-                                             "empfänger fehlt")))
+        return skipped_edges(self.doc_likes, self.doc_messages, self.users)
 
     @stored
     def friendships(self) -> DataFrame:

@@ -16,11 +16,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from umzug.functions.times import utc_hour_start
 from umzug.operators.merge import first_row_per_key
-from umzug.plans.documents import (LIKE_COLUMNS, MESSAGE_COLUMNS, document_likes, document_messages,
-                                   like_rules, message_rules, resolve_endpoints)
+from umzug.plans.documents import (LIKE_COLUMNS, MESSAGE_COLUMNS, document_likes, document_messages, first_likes,
+                                   first_messages, like_rules, message_rules, resolve_endpoints, skipped_edges)
 from umzug.plans.model import Migration
 from umzug.plans.sheet import USER_ATTRIBUTES, assess_sheet_rows, hobby_entries, sheet_interest_pairs
 from umzug.session import checkpoint_dir
@@ -49,7 +50,7 @@ def _write_part(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _read_parts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def _read_parts(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     if not _path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder).drop("batch_id")
@@ -109,84 +110,43 @@ def stream_hourly_messages(spark: SparkSession, folder: str, max_files: int = 1)
 
 # ---- likes and messages tables -------------------------------------------
 
-LIKE_PART = ("liker_key string, liked_key string, doc_id string, pos int, status string, ts timestamp")
-KEYED_MESSAGE_PART = ("sender_key string, receiver_key string, conversation_id int, ts timestamp, "
-                      "doc_id string, pos int, content string")
-SKIP_PART = "kind string, doc_id string, pos int, raw_email string, reason string"
-
-
 def stream_document_edges(spark: SparkSession, folder: str, max_files: int = 1,
                           return_table: str = "likes") -> DataFrame:
     """Keep the likes and messages tables current as documents stream in.
 
-    Known users are those of the (batch) migration of the same delivery.
-    Each batch resolves and gates its edges; the tables are the first row
-    per key over all batches in (document id, position) order, so a
+    Each batch stores its edges with the rules that they break, whether or not
+    their people are known yet.  Reading resolves them against the users
+    migrated by then, so people who come with a later sheet get their earlier
+    edges.  The first row per key wins in (document id, position) order, so a
     document arriving late can still replace an earlier winner.
+    ``return_table`` names the table to return: ``likes``, ``messages``,
+    ``skipped_edges`` or ``quarantine``.
     """
-    state = _state_folder(spark, "document_edges", folder)
-    users = Migration.from_folder(spark, folder).materialized().users.select("email")
+    state = _state_folder(spark, "embedded_edges", folder)
+
+    def edges(docs: DataFrame) -> dict[str, DataFrame]:
+        return {"likes": like_rules(document_likes(docs)), "messages": message_rules(document_messages(docs))}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        likes = like_rules(document_likes(batch))
-        msgs = message_rules(document_messages(batch))
-        _write_part(likes.where(F.size("rules") > 0).select("doc_id", "pos", "rules"),
-                    f"{state}/quarantine_likes", batch_id)
-        _write_part(msgs.where(F.size("rules") > 0).select("doc_id", "pos", "rules"),
-                    f"{state}/quarantine_messages", batch_id)
-        ok_likes = resolve_endpoints(likes.where(F.size("rules") == 0).select(*LIKE_COLUMNS),
-                                     users, "liker_key", "liked_key")
-        first_likes = first_row_per_key(ok_likes.withColumn("ord", F.struct("doc_id", "pos")),
-                                        ["liker_key", "liked_key"], ["doc_id", "pos", "status", "ts"], "ord")
-        _write_part(first_likes, f"{state}/likes", batch_id)
-        ok_msgs = resolve_endpoints(msgs.where(F.size("rules") == 0).select(*MESSAGE_COLUMNS),
-                                    users, "sender_key", "receiver_key")
-        full = F.col("conversation_id").isNotNull() & F.col("ts").isNotNull()
-        keyed = first_row_per_key(ok_msgs.where(full).withColumn("ord", F.struct("doc_id", "pos")),
-                                  ["sender_key", "receiver_key", "conversation_id", "ts"],
-                                  ["doc_id", "pos", "content"], "ord")
-        _write_part(keyed, f"{state}/keyed_messages", batch_id)
-        _write_part(ok_msgs.where(~full), f"{state}/open_messages", batch_id)
-        skips = _skips(batch, likes, msgs, users)
-        _write_part(skips, f"{state}/skipped_edges", batch_id)
+        batch.persist()
+        for name, rows in edges(batch).items():
+            _write_part(rows, f"{state}/{name}", batch_id)
+        batch.unpersist()
 
     run_available(_doc_stream(spark, folder, max_files), handle, state)
-    likes = first_row_per_key(
-        _read_parts(spark, f"{state}/likes", LIKE_PART).withColumn("ord", F.struct("doc_id", "pos")),
-        ["liker_key", "liked_key"], ["status", "ts"], "ord").select(
-        F.col("liker_key").alias("liker_email"), F.col("liked_key").alias("liked_email"), "status", "ts")
-    if return_table == "likes":
-        return likes
-    keyed = first_row_per_key(
-        _read_parts(spark, f"{state}/keyed_messages", KEYED_MESSAGE_PART).withColumn("ord", F.struct("doc_id", "pos")),
-        ["sender_key", "receiver_key", "conversation_id", "ts"], ["doc_id", "pos", "content"], "ord")
-    open_rows = _read_parts(spark, f"{state}/open_messages",
-                            "doc_id string, pos int, sender_key string, receiver_key string, "
-                            "conversation_id int, content string, ts timestamp")
-    cols = ["doc_id", "pos", F.col("sender_key").alias("sender_email"),
-            F.col("receiver_key").alias("receiver_email"), "conversation_id", "content", "ts"]
-    return keyed.select(*cols).unionByName(open_rows.select(*cols))
-
-
-def _skips(batch: DataFrame, likes: DataFrame, msgs: DataFrame, users: DataFrame) -> DataFrame:
-    from umzug.functions.text import email_key
-    keys = users.select(F.col("email").alias("_k"))
-    owners = batch.select("_id", "likes", "messages", email_key("_id").alias("owner_key"))
-    unknown = owners.join(keys, owners["owner_key"] == keys["_k"], "left_anti")
-    entries = (unknown.where(F.size("likes") > 0).select(
-        F.lit("likes").alias("kind"), F.col("_id").alias("doc_id"), F.lit(0).alias("pos"),
-        F.col("_id").alias("raw_email"), F.lit("liker fehlt").alias("reason"))
-        .unionByName(unknown.where(F.size("messages") > 0).select(
-            F.lit("messages").alias("kind"), F.col("_id").alias("doc_id"), F.lit(0).alias("pos"),
-            F.col("_id").alias("raw_email"), F.lit("sender fehlt").alias("reason"))))
-    for edges, owner, target, kind, reason in ((likes, "liker_key", "liked_key", "likes", "liked fehlt"),
-                                               (msgs, "sender_key", "receiver_key", "messages", "empfänger fehlt")):
-        known = edges.join(keys, edges[owner] == keys["_k"], "left_semi")
-        missing = known.join(keys, known[target] == keys["_k"], "left_anti")
-        entries = entries.unionByName(missing.select(F.lit(kind).alias("kind"), "doc_id", "pos",
-                                                     F.col("raw_target").alias("raw_email"),
-                                                     F.lit(reason).alias("reason")))
-    return entries
+    likes, messages = (_read_parts(spark, f"{state}/{name}", rows.schema)
+                       for name, rows in edges(read_table(spark, folder, "user_docs")).items())
+    if return_table == "quarantine":
+        return (likes.select("doc_id", F.lit("like").alias("kind"), "pos", "rules")
+                .unionByName(messages.select("doc_id", F.lit("message").alias("kind"), "pos", "rules")).where(F.size("rules") > 0))
+    users = Migration.from_folder(spark, folder).materialized().users
+    if return_table == "skipped_edges":
+        return skipped_edges(likes, messages, users)
+    if return_table == "messages":
+        clean = messages.where(F.size("rules") == 0).select(*MESSAGE_COLUMNS)
+        return first_messages(resolve_endpoints(clean, users, "sender_key", "receiver_key"))
+    clean = likes.where(F.size("rules") == 0).select(*LIKE_COLUMNS)
+    return first_likes(resolve_endpoints(clean, users, "liker_key", "liked_key"))
 
 
 # ---- workbook rows -------------------------------------------------------
