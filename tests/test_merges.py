@@ -38,8 +38,9 @@ def test_dense_ids_keep_every_row_under_concurrent_jobs(spark):
         assert list(pool.map(run, range(4))) == [20000] * 4
 
 
-def test_incremental_upserts_keep_ids_and_stamp_changes(spark):
-    from umzug.plans.migrate import upsert_file
+def test_incremental_upserts_keep_ids_and_stamp_changes(spark, tmp_path):
+    from umzug.plans.deliveries import upsert_file
+    from umzug.sources.versions import TableVersions
     cols = ("src_file string, row_num bigint, email string, last_name string, first_name string, birthdate date, "
             "phone string, street string, house_number string, postcode string, city string, gender string")
     first = spark.createDataFrame([("f1", 2, "a@x", "A", None, None, "1", None, None, None, "X", None),
@@ -47,12 +48,18 @@ def test_incremental_upserts_keep_ids_and_stamp_changes(spark):
     second = spark.createDataFrame([("f2", 2, "b@x", "B", None, None, None, None, None, None, None, None),
                                     ("f2", 3, "a@x", None, None, None, None, None, None, None, "Y", None),
                                     ("f2", 4, "c@x", "C", None, None, None, None, None, None, None, None)], cols)
-    run1 = upsert_file(None, first, "f1", 1, "2025-01-01 00:00:00")
-    run2 = {r["email"]: r for r in upsert_file(run1, second, "f2", 3, "2025-02-01 00:00:00").collect()}
+    versions = TableVersions(spark, str(tmp_path))
+
+    def load(rows, name):
+        upsert_file(versions, rows, name)
+        return {r["email"]: r for r in spark.read.parquet(*versions.parts("users")).collect()}
+
+    run1, run2 = load(first, "f1"), load(second, "f2")
     assert {k: r["id"] for k, r in run2.items()} == {"a@x": 1, "c@x": 2, "b@x": 3}
     assert (run2["a@x"]["phone"], run2["a@x"]["city"]) == ("1", "Y")
-    assert run2["a@x"]["updated_at"].month == 2 and run2["c@x"]["updated_at"].month == 1
+    assert run2["a@x"]["updated_at"] > run1["a@x"]["updated_at"] and run2["c@x"]["updated_at"] == run1["c@x"]["updated_at"]
     assert run2["b@x"]["first_file"] == "f2" and run2["a@x"]["first_file"] == "f1"
+    assert load(second, "f2") == run2
 
 
 def test_insert_if_absent_keeps_old_rows_and_appends_open_keys(spark):
