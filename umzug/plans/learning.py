@@ -27,11 +27,14 @@ def _m(spark: SparkSession, folder: str) -> Migration:
 # ---- like acceptance -----------------------------------------------------
 
 LIKE_FEATURES = ["shared", "compatibility", "liked_in_degree", "liker_out_degree", "reverse_like",
-                 "gender_wanted", "age_gap"]
+                 "gender_wanted", "age_gap", "age_known"]
 
 
 def like_features(m: Migration) -> DataFrame:
-    """Per like: hobby overlap, popularity, reciprocity, stated interest and age gap."""
+    """Per like: hobby overlap, popularity, reciprocity, stated interest and age gap.
+
+    ``age_known`` tells people of one age from those whose gap is unknown.
+    """
     likes = m.likes.select("liker_email", "liked_email", "status")
     owned = m.user_hobbies.select(F.col("email").alias("liked_email"), "hobby")
     rated = m.hobby_preferences.select(F.col("email").alias("liker_email"), "hobby", "score")
@@ -53,7 +56,8 @@ def like_features(m: Migration) -> DataFrame:
           .join(reverse, ["liker_email", "liked_email"], "left")
           .join(liked_info, "liked_email", "left").join(wanted, ["liker_email", "_g"], "left")
           .join(liker_info, "liker_email", "left")
-          .withColumn("age_gap", F.abs(F.datediff("_bd_liked", "_bd_liker")) / F.lit(365.25)))
+          .withColumn("age_gap", F.abs(F.datediff("_bd_liked", "_bd_liker")) / F.lit(365.25))
+          .withColumn("age_known", F.col("age_gap").isNotNull()))
     return df.select("liker_email", "liked_email", F.lower(strip("status")).alias("state"),
                      *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in LIKE_FEATURES])
 

@@ -172,8 +172,3 @@ def import_user_documents(spark: SparkSession, folder: str) -> DataFrame:
     return (kinds.join(attempted, "kind", "left").join(inserted, "kind", "left").join(skipped, "kind", "left")
             .select("kind", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                               for c in ("attempted", "inserted", "skipped")]))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           ("DataFrame", "SparkSession", "F", "Migration", "USER_COLUMNS", "LIKE_COLUMNS",
-            "MESSAGE_COLUMNS", "annotations")]
