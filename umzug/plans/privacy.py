@@ -19,6 +19,8 @@ from umzug.sources.versions import TableVersions
 
 # Retention of anonymised messages before they are deleted.
 RETENTION_MONTHS = 12
+# Items of a person's data in one part of an export record.
+EXPORT_ITEMS = 10_000
 # Columns a rectification request may change.
 RECTIFIABLE = ("last_name", "first_name", "birthdate", "phone", "street", "house_number", "postcode", "city")
 
@@ -301,22 +303,26 @@ def encrypt_pictures(spark: SparkSession, folder: str, key: bytes | str | None =
 
 # ---- export --------------------------------------------------------------
 
-def export_subjects(m: Migration) -> DataFrame:
-    """One JSON record per export request with all stored data of the person.
+def export_subjects(m: Migration, part_items: int = EXPORT_ITEMS) -> DataFrame:
+    """All stored data of the people who asked for an export, as JSON: request_id, email, requested_at, record_of, part, record.
 
-    Child tables are first cut down to the requesting people (a semi join),
-    then grouped per person; only requesters' rows are ever collected.
+    A person's requests share one record, which stands at the request
+    ``record_of``; rows of the others have no ``record`` themselves.  A record
+    of more than ``part_items`` items comes in parts of about that size, since
+    one person may have millions of messages.  Every part is an object with
+    the same sections.
     """
     reqs = (requests_of_kind(m.sources.account_requests, "export")
             .join(m.users.select(F.col("email").alias("email_key")), "email_key", "left_semi")
             .select("request_id", F.col("email_key").alias("email"), "requested_at"))
-    people = reqs.select("email").distinct()
+    people = reqs.groupBy("email").agg(F.min("request_id").alias("record_of"))
 
     def section(df: DataFrame, key: str, name: str, cols: list[str]) -> DataFrame:
-        mine = df.join(people.withColumnRenamed("email", key), key, "left_semi")
-        return mine.groupBy(F.col(key).alias("email")).agg(
-            F.sort_array(F.collect_list(F.struct(*cols))).alias(name))
+        mine = df.join(people.select(F.col("email").alias(key)), key, "left_semi")
+        return mine.select(F.col(key).alias("email"), F.xxhash64(*df.columns).alias("_hash"), F.struct(*cols).alias(name))
 
+    friends = (m.friendships.select(F.col("email_1").alias("email"), F.col("email_2").alias("friend"), "mutual")
+               .unionByName(m.friendships.select(F.col("email_2").alias("email"), F.col("email_1").alias("friend"), "mutual")))
     sections = [
         section(m.user_interests, "email", "interests", ["gender"]),
         section(m.user_hobbies, "email", "hobbies", ["hobby"]),
@@ -327,27 +333,29 @@ def export_subjects(m: Migration) -> DataFrame:
                 ["ts", "receiver_email", "conversation_id", "content"]),
         section(m.messages, "receiver_email", "messages_received",
                 ["ts", "sender_email", "conversation_id", "content"]),
-        section(m.friendships.select(F.col("email_1").alias("email"), F.col("email_2").alias("friend"), "mutual")
-                .unionByName(m.friendships.select(F.col("email_2").alias("email"), F.col("email_1").alias("friend"),
-                                                  "mutual")), "email", "friends", ["friend", "mutual"]),
-        section(m.pictures, "owner_email", "pictures", ["upload_id", "is_profile", "has_content", "link"]),
+        section(friends, "email", "friends", ["friend", "mutual"]),
+        section(m.pictures.drop("content"), "owner_email", "pictures", ["upload_id", "is_profile", "has_content", "link"]),
     ]
-    profile = m.users.join(people, "email", "left_semi")
-    record = reqs.join(profile, "email", "left")
-    names = []
+    items = section(m.users, "email", "profile", USER_COLUMNS)
     for s in sections:
-        record = record.join(s, "email", "left")
-        names.append(s.columns[1])
-    body = F.struct(F.struct(*USER_COLUMNS).alias("profile"),
-                    *[F.col(n) for n in names])
-    return record.select("request_id", "email", "requested_at", F.to_json(body).alias("record"))
+        items = items.unionByName(s, allowMissingColumns=True)
+    parts = items.groupBy("email").agg(F.ceil(F.count(F.lit(1)) / part_items).alias("_parts"))
+    part = F.when(F.col("profile").isNotNull(), 0).otherwise(F.pmod("_hash", "_parts")).cast("int")
+    names = [s.columns[-1] for s in sections]
+    records = (items.join(parts, "email").groupBy("email", part.alias("part"))
+               .agg(F.max("profile").alias("profile"), *[F.sort_array(F.collect_list(n)).alias(n) for n in names])
+               .select("email", "part", F.to_json(F.struct(
+                   "profile", *[F.when(F.size(n) > 0, F.col(n)).alias(n) for n in names])).alias("record")))
+    records = people.join(records, "email").select(F.col("record_of").alias("request_id"), "email", "part", "record")
+    return (reqs.join(people, "email").join(records, ["request_id", "email"], "left")
+            .select("request_id", "email", "requested_at", "record_of", "part", "record"))
 
 
 def export_subject_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Machine-readable export of each requesting person's stored data."""
+    """Machine-readable export of each requesting person's stored data; see :func:`export_subjects`."""
     return export_subjects(_m(spark, folder))
 
 
 def write_exports(exports: DataFrame, folder: str) -> None:
-    """Write one JSON-lines file set with a record per export request."""
+    """Write the rows of :func:`export_subjects` as JSON lines."""
     exports.write.mode("overwrite").json(folder)
