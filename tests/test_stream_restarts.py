@@ -62,3 +62,10 @@ def test_edges_of_people_who_come_later_are_kept(spark, odd_dir, tmp_path):
                        "quarantine": loads.quarantine_document_edges}.items():
         assert rows(streams.stream_document_edges(spark, folder, return_table=table)) == rows(job(spark, odd_dir).select(
             *streams.stream_document_edges(spark, folder, return_table=table).columns)), table
+
+
+def test_small_files_share_a_batch(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "profile_sheet").repartition(6).write.parquet(f"{tmp_path}/profile_sheet.parquet")
+    users = streams.stream_sheet_upserts(spark, str(tmp_path))
+    assert rows(users) == rows(loads.import_profile_sheets(spark, odd_dir))
+    assert len({path.rsplit("/", 2)[1] for path in users.inputFiles()}) == 1

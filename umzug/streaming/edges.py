@@ -62,22 +62,27 @@ def _state_folder(spark: SparkSession, name: str, source: str) -> str:
     return f"{checkpoint_dir(spark)}/umzug-streams/{name}/{key}"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int) -> DataFrame:
-    """A source table read as a stream of its Parquet files.
+# Most bytes of new files in one batch.  Every batch costs some jobs, so many small files share one.
+BATCH_BYTES = 1 << 30
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A source table read as a stream of its Parquet files, ``BATCH_BYTES`` or else ``max_files`` of them at a time.
 
     A table stored as a folder streams that folder; a table stored as one
     file streams its parent folder, filtered to that file name.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     if p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _doc_stream(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+def _doc_stream(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
     return stream_table(spark, folder, "user_docs", max_files)
 
 
@@ -86,7 +91,7 @@ def _doc_stream(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
 HOURLY_PART = "window_start timestamp, sender_key string, messages bigint"
 
 
-def stream_hourly_messages(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def stream_hourly_messages(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Messages and distinct senders per UTC hour of message time, from a document stream.
 
     Late messages (stamped before ones already seen) still count: partial
@@ -110,7 +115,7 @@ def stream_hourly_messages(spark: SparkSession, folder: str, max_files: int = 1)
 
 # ---- likes and messages tables -------------------------------------------
 
-def stream_document_edges(spark: SparkSession, folder: str, max_files: int = 1,
+def stream_document_edges(spark: SparkSession, folder: str, max_files: int | None = None,
                           return_table: str = "likes") -> DataFrame:
     """Keep the likes and messages tables current as documents stream in.
 
@@ -128,10 +133,8 @@ def stream_document_edges(spark: SparkSession, folder: str, max_files: int = 1,
         return {"likes": like_rules(document_likes(docs)), "messages": message_rules(document_messages(docs))}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         for name, rows in edges(batch).items():
             _write_part(rows, f"{state}/{name}", batch_id)
-        batch.unpersist()
 
     run_available(_doc_stream(spark, folder, max_files), handle, state)
     likes, messages = (_read_parts(spark, f"{state}/{name}", rows.schema)
@@ -157,7 +160,7 @@ def _latest_columns() -> list:
             for c in USER_ATTRIBUTES]
 
 
-def stream_sheet_upserts(spark: SparkSession, folder: str, max_files: int = 1, return_table: str = "users") -> DataFrame:
+def stream_sheet_upserts(spark: SparkSession, folder: str, max_files: int | None = None, return_table: str = "users") -> DataFrame:
     """Upsert users, interests and hobby ratings from workbook rows as files arrive.
 
     Per e-mail key and column the value with the latest source position
@@ -171,7 +174,7 @@ def stream_sheet_upserts(spark: SparkSession, folder: str, max_files: int = 1, r
     stream = stream_table(spark, folder, "profile_sheet", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        assessed = assess_sheet_rows(scan_profile_sheets(batch)).persist()
+        assessed = assess_sheet_rows(scan_profile_sheets(batch)).drop("hobbies", "interested_in", "raw_email").persist()
         _write_part(assessed.where(F.size("rules") > 0).select("src_file", "row_num", "rules"),
                     f"{state}/quarantine", batch_id)
         accepted = assessed.where(F.size("rules") == 0).drop("rules")
