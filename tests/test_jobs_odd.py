@@ -161,3 +161,12 @@ def test_rectification_log_and_stamp(spark, odd_dir):
     assert stamped.count() == m.users.count()
     touched = stamped.where("updated_at = timestamp'2025-07-01 00:00:00'").count()
     assert touched <= applied
+
+
+def test_edges_need_no_merged_people(spark, odd_dir, tmp_path):
+    m = Migration.from_folder(spark, odd_dir).materialized(str(tmp_path))
+    likes = {tuple(r) for r in m.likes.collect()}
+    assert not list(tmp_path.glob("*/users_with_ids"))
+    keys = [r["email"] for r in m.user_keys.collect()]
+    assert sorted(keys) == sorted(r["email"] for r in m.users.collect())
+    assert likes == {tuple(r) for r in Migration.from_folder(spark, odd_dir).likes.collect()}

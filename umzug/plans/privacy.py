@@ -41,7 +41,7 @@ def erased_users(m: Migration) -> DataFrame:
     """(email, erased_at): users with an erase request, effective at the earliest one."""
     wanted = (requests_of_kind(m.sources.account_requests, "erase")
               .groupBy(F.col("email_key").alias("email")).agg(F.min("requested_at").alias("erased_at")))
-    return wanted.join(m.users.select("email"), "email", "left_semi")
+    return wanted.join(m.user_keys, "email", "left_semi")
 
 
 def anonymize_messages(messages: DataFrame, erased: DataFrame) -> DataFrame:
