@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from umzug.operators.graph import bfs_hops, min_label_components, pagerank, undirected
-from umzug.operators.similarity import jaccard_self_join
+from umzug.operators.similarity import candidate_pairs, jaccard_self_join
 
 
 def _edges(n, m, seed):
@@ -93,3 +93,8 @@ def test_jaccard_join_is_exact(spark):
     got = {(r["id_1"], r["id_2"]): r["similarity"] for r in jaccard_self_join(df).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_sets_with_too_short_rests_are_not_compared(spark):
+    ranked = spark.createDataFrame([(1, [1, 5, 6, 7, 8]), (2, [2, 5, 9, 10, 11]), (3, [1, 5, 6, 7, 12])], "set bigint, ranks array<bigint>")
+    assert [tuple(r) for r in candidate_pairs(ranked, 4, 5).collect()] == [(1, 3)]
