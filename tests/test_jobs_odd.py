@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from umzug.functions.times import is_bad_time_text, parse_utc_timestamp
 from umzug.plans import analytics, audits, deliveries, learning, loads, migrate, privacy, reports
 from umzug.streaming import edges as streams
 
@@ -170,3 +171,9 @@ def test_edges_need_no_merged_people(spark, odd_dir, tmp_path):
     keys = [r["email"] for r in m.user_keys.collect()]
     assert sorted(keys) == sorted(r["email"] for r in m.users.collect())
     assert likes == {tuple(r) for r in Migration.from_folder(spark, odd_dir).likes.collect()}
+
+
+def test_bad_times_are_known_by_their_parsed_value(spark):
+    texts = spark.createDataFrame([("2024-02-30 10:00:00",), (" 2024-02-29T10:00:00 ",), (" ",), (None,), ("soon",)], "t string")
+    bad = texts.select(is_bad_time_text("t", parse_utc_timestamp("t")).alias("bad"))
+    assert [r["bad"] for r in bad.collect()] == [True, False, False, False, True]
