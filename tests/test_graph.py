@@ -1,12 +1,14 @@
 """Graph and similarity operators against brute-force versions on small graphs."""
 
 import itertools
+import pathlib
 import random
 
 import numpy as np
 
 from umzug.operators.graph import bfs_hops, min_label_components, pagerank, undirected
 from umzug.operators.similarity import candidate_pairs, jaccard_self_join
+from umzug.session import checkpoint_dir
 
 
 def _edges(n, m, seed):
@@ -14,6 +16,11 @@ def _edges(n, m, seed):
     return [(f"n{rnd.randrange(n):03d}", f"n{rnd.randrange(n):03d}") for _ in range(m)]
 
 
+def _checkpointed(spark):
+    """Bytes under the checkpoint folder."""
+    return sum(p.stat().st_size for p in pathlib.Path(checkpoint_dir(spark).removeprefix("file:")).rglob("*") if p.is_file())
+
+
 def test_components_match_union_find(spark):
     edges = _edges(60, 45, 1)
     nodes = sorted({x for e in edges for x in e})
@@ -95,6 +102,15 @@ def test_jaccard_join_is_exact(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_rounds_of_components_do_not_store_names(spark):
+    names = [f"{i:03d}" + "x" * 5000 for i in range(60)]
+    nodes = spark.createDataFrame([(x, x) for x in names], "id string, label string")
+    edges = spark.createDataFrame(list(itertools.pairwise(names)), "src string, dst string")
+    before = _checkpointed(spark)
+    assert {r["component"] for r in min_label_components(nodes, edges).collect()} == {names[0]}
+    assert _checkpointed(spark) - before < 4 * 60 * 5003
+
+
 def test_sets_with_too_short_rests_are_not_compared(spark):
     ranked = spark.createDataFrame([(1, [1, 5, 6, 7, 8]), (2, [2, 5, 9, 10, 11]), (3, [1, 5, 6, 7, 12])], "set bigint, ranks array<bigint>")
     assert [tuple(r) for r in candidate_pairs(ranked, 4, 5).collect()] == [(1, 3)]

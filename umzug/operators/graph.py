@@ -14,6 +14,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from umzug.operators.ids import assign_dense_ids
 from umzug.session import checkpoint_dir
 
 # PageRank approaches its limit by degrees; reaching this raises rather than
@@ -42,19 +43,36 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the component diameter instead of one round per hop.
     """
     checkpoint_dir(nodes.sparkSession)
+    if dict(nodes.dtypes)["id"] == "bigint":
+        return _spread_labels(nodes, edges)
+    # Every round shuffles all nodes, so they go by short numbers in the order of their ids.
+    numbers = assign_dense_ids(nodes.select("id").distinct(), ["id"], id_col="node").checkpoint()
+
+    def numbered(df: DataFrame, *cols: str) -> DataFrame:
+        for c in cols:
+            df = df.join(numbers.select(F.col("id").alias(c), F.col("node").alias(f"_{c}")), c, "left").drop(c).withColumnRenamed(f"_{c}", c)
+        return df
+
+    labels = _spread_labels(numbered(nodes.select("id", "label"), "id", "label"), numbered(edges.select("src", "dst"), "src", "dst"))
+    names = numbers.select(F.col("node").alias("component"), F.col("id").alias("_name"))
+    return (labels.withColumnRenamed("id", "node").join(numbers, "node").join(names, "component", "left")
+            .select("id", F.col("_name").alias("component")))
+
+
+def _spread_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """:func:`min_label_components` for numbered nodes."""
     adj = undirected(edges).checkpoint()
     labels = nodes.select("id", F.col("label").alias("component")).checkpoint()
     while True:
-        offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        hop = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
+        offered = adj.join(labels, adj["src"] == labels["id"]).select(
+            F.col("dst").alias("id"), "component", F.lit(None).cast("bigint").alias("old"))
+        hop = (labels.withColumn("old", F.col("component")).unionByName(offered)
+               .groupBy("id").agg(F.min("component").alias("component"), F.min("old").alias("old")))
         parent = hop.select(F.col("id").alias("_pid"), F.col("component").alias("_pc"))
-        jumped = (hop.join(parent, hop["component"] == parent["_pid"], "left")
-                  .select("id", F.least("component", "_pc").alias("component")))
-        updated = (jumped.join(labels.withColumnRenamed("component", "_old"), "id")
-                   .withColumn("_changed", ~F.col("component").eqNullSafe(F.col("_old")))
-                   .drop("_old").checkpoint())
-        labels = updated.drop("_changed")
-        if updated.where("_changed").limit(1).count() == 0:
+        updated = (hop.join(parent, hop["component"] == parent["_pid"], "left")
+                   .select("id", F.least("component", "_pc").alias("component"), "old").checkpoint())
+        labels = updated.drop("old")
+        if updated.where(~F.col("component").eqNullSafe(F.col("old"))).limit(1).count() == 0:
             return labels
 
 
