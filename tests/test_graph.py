@@ -111,6 +111,15 @@ def test_rounds_of_components_do_not_store_names(spark):
     assert _checkpointed(spark) - before < 4 * 60 * 5003
 
 
+def test_rounds_of_pagerank_do_not_store_names(spark):
+    a, b, c = (x + "x" * 50_000 for x in "abc")
+    nodes = spark.createDataFrame([(x,) for x in (a, b, c)], "id string")
+    edges = spark.createDataFrame([(a, b), (b, a), (b, c), (c, a)], "src string, dst string")
+    before = _checkpointed(spark)
+    assert abs(sum(r["rank"] for r in pagerank(nodes, edges).collect()) - 1) < 1e-9
+    assert _checkpointed(spark) - before < 4 * 150_000
+
+
 def test_sets_with_too_short_rests_are_not_compared(spark):
     ranked = spark.createDataFrame([(1, [1, 5, 6, 7, 8]), (2, [2, 5, 9, 10, 11]), (3, [1, 5, 6, 7, 12])], "set bigint, ranks array<bigint>")
     assert [tuple(r) for r in candidate_pairs(ranked, 4, 5).collect()] == [(1, 3)]

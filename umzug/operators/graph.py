@@ -99,44 +99,55 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              check_every: int = 10) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
-    ``nodes`` has ``id``; ``edges`` directed ``src``/``dst`` (repeats are
-    merged).  Iterates rank(v) = (1-d)/N + d * (sum of rank(u)/out(u) over
-    in-neighbours u + D/N), D the rank held by nodes without out-edges,
-    until the L1 change over ``check_every`` rounds, which bounds the change
-    of the last round, falls below ``tol``.
-
-    A round reads the previous ranks twice (for D, a one-row aggregate
-    joined on a constant key, and for the inflow), so every round is
-    checkpointed: its plan stays one round deep instead of doubling.
+    ``nodes`` has ``id``; ``edges`` directed ``src``/``dst`` between nodes
+    (repeats are merged).  The ranks are the solution of
+    rank(v) = (1-d)/N + d * (sum of rank(u)/out(u) over in-neighbours u + D/N),
+    D the rank held by nodes without out-edges.  Teleport and D give every
+    node the same amount, so the ranks are in proportion to the solution of
+    score(v) = 1 + d * sum of score(u)/out(u), and add up to 1.
+
+    Only scores of nodes with in-edges and out-edges depend on each other, so
+    rounds run over these alone, until the L1 change over ``check_every``
+    rounds, which bounds the change of the last round, falls below ``tol``
+    as a share of the whole.  All other scores follow from them in one step.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select("src", "dst").distinct()
-    out_deg = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
-    base = nodes.select("id").distinct().join(out_deg, "id", "left").fillna(0, ["out"]).checkpoint()
-    n = base.count()
+    checkpoint_dir(nodes.sparkSession)
+    numbers = nodes.select("id").distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    n = numbers.count()
     if n == 0:
-        return base.select("id", F.lit(0.0).alias("rank"))
-    weighted = e.join(out_deg.withColumnRenamed("id", "src"), "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).checkpoint()
-    ranks = base.select("id", "out", F.lit(1.0 / n).alias("rank")).checkpoint()
-
-    def step(r: DataFrame) -> DataFrame:
-        dangling = (r.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
-                    .withColumn("_k", F.lit(0)))
-        inflow = (weighted.join(r.select(F.col("id").alias("src"), "rank"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        return (base.join(inflow, "id", "left").withColumn("_k", F.lit(0))
-                .join(F.broadcast(dangling), "_k")
-                .select("id", "out", (F.lit((1 - damping) / n) + F.lit(damping) * (
-                    F.coalesce("inflow", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("rank")))
-
+        return numbers.select("id", F.lit(0.0).alias("rank"))
+    src, dst = (numbers.select(F.col("id").alias(c), F.col("node").alias(f"_{c}")) for c in ("src", "dst"))
+    e = (edges.select("src", "dst").distinct().join(src, "src").join(dst, "dst")
+         .select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
+    out = e.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("w"))
+    liked = e.select(F.col("dst").alias("src")).distinct().withColumn("inner", F.lit(True))
+    # An edge passes on the share w of its source's score; inner sources have in-edges themselves.
+    weighted = (e.join(out.join(liked, "src", "left"), "src")
+                .select("src", "dst", "w", F.coalesce("inner", F.lit(False)).alias("inner")).checkpoint())
+    inner_nodes = weighted.where("inner").select(F.col("src").alias("dst")).distinct()
+    inner_edges = weighted.where("inner").join(inner_nodes, "dst", "left_semi").select("src", "dst", "w").checkpoint()
+    fixed = (inner_nodes.withColumn("w", F.lit(1.0)).unionByName(
+        weighted.where("not inner").join(inner_nodes, "dst", "left_semi").select("dst", "w"))
+        .groupBy("dst").agg(F.sum("w").alias("w"))).checkpoint()
+
+    def step(scores: DataFrame) -> DataFrame:
+        passed = inner_edges.join(scores, "src").select("dst", (F.col("w") * F.col("score")).alias("w"))
+        return (fixed.unionByName(passed).groupBy(F.col("dst").alias("src")).agg(F.sum("w").alias("score")))
+
+    scores = fixed.select(F.col("dst").alias("src"), F.lit(1.0).alias("score")).checkpoint()
     for _ in range(0, MAX_ROUNDS, check_every):
-        before = ranks
+        before = scores
         for _ in range(check_every):
-            ranks = step(ranks).checkpoint()
-        delta = (ranks.join(before.select("id", F.col("rank").alias("_prev")), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
-        if delta is not None and delta < tol:
-            return ranks.select("id", "rank")
-    raise RuntimeError("pagerank did not converge")
+            scores = step(scores)
+        scores = scores.checkpoint()
+        delta = (scores.join(before.withColumnRenamed("score", "_prev"), "src")
+                 .agg(F.coalesce(F.sum(F.abs(F.col("score") - F.col("_prev"))), F.lit(0.0))).first()[0])
+        if delta < tol * n:
+            break
+    else:
+        raise RuntimeError("pagerank did not converge")
+    inflow = (weighted.join(scores, "src", "left").groupBy(F.col("dst").alias("node"))
+              .agg(F.sum(F.col("w") * F.coalesce("score", F.lit(1.0))).alias("inflow")))
+    total = n + inflow.agg(F.coalesce(F.sum("inflow"), F.lit(0.0))).first()[0]
+    return numbers.join(inflow, "node", "left").select(
+        "id", ((F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))) / F.lit(total)).alias("rank"))
