@@ -1,10 +1,14 @@
 """Every job runs over the odd delivery (nulls, repeated rows and keys) and keeps its promises."""
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from umzug.functions.times import is_bad_time_text, parse_utc_timestamp
 from umzug.plans import analytics, audits, deliveries, learning, loads, migrate, privacy, reports
+from umzug.plans.model import Migration
 from umzug.streaming import edges as streams
 
 JOBS = [getattr(mod, name) for mod, names in [
@@ -104,7 +108,6 @@ def test_models_score_every_pending_like(spark, odd_dir):
 
 
 def test_written_tables_equal_their_plans(spark, medium_dir):
-    from umzug.plans.model import Migration
     planned = Migration.from_folder(spark, medium_dir)
     written = Migration.from_folder(spark, medium_dir).materialized()
     assert written.users.count() == planned.merged_people.count()
@@ -127,7 +130,6 @@ def test_deleting_dictionary_entries_removes_their_bridges(spark, odd_dir):
 
 def test_concurrent_requests_share_one_build(spark, small_dir):
     from concurrent.futures import ThreadPoolExecutor
-    from umzug.plans.model import Migration
 
     def users(_):
         return Migration.from_folder(spark, small_dir).materialized().users.count()
@@ -177,3 +179,11 @@ def test_bad_times_are_known_by_their_parsed_value(spark):
     texts = spark.createDataFrame([("2024-02-30 10:00:00",), (" 2024-02-29T10:00:00 ",), (" ",), (None,), ("soon",)], "t string")
     bad = texts.select(is_bad_time_text("t", parse_utc_timestamp("t")).alias("bad"))
     assert [r["bad"] for r in bad.collect()] == [True, False, False, False, True]
+
+
+def test_streamed_edges_need_no_merged_people(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "delivery")
+    shutil.copytree(small_dir, folder)
+    assert streams.stream_document_edges(spark, folder).count() > 0
+    store = Migration.from_folder(spark, folder).materialized().store.removeprefix("file:")
+    assert os.path.isdir(f"{store}/known_emails") and not os.path.exists(f"{store}/users_with_ids")

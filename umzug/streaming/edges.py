@@ -142,7 +142,7 @@ def stream_document_edges(spark: SparkSession, folder: str, max_files: int | Non
     if return_table == "quarantine":
         return (likes.select("doc_id", F.lit("like").alias("kind"), "pos", "rules")
                 .unionByName(messages.select("doc_id", F.lit("message").alias("kind"), "pos", "rules")).where(F.size("rules") > 0))
-    users = Migration.from_folder(spark, folder).materialized().users
+    users = Migration.from_folder(spark, folder).materialized().user_keys
     if return_table == "skipped_edges":
         return skipped_edges(likes, messages, users)
     if return_table == "messages":
