@@ -1,5 +1,7 @@
 """Grouping of people under different spellings; all people are made up for the test."""
 
+from pyspark.sql import functions as F
+
 from umzug.plans.learning import misspelt_people
 
 PEOPLE = [
@@ -47,3 +49,21 @@ def test_short_names_are_grouped_where_the_address_agrees(spark):
     found = {tuple(r) for r in misspelt_people(users).collect()}
     groups = ("max.berg@x.de", "mb@y.de", "berg@z.de"), ("li@x.de", "li.wu@y.de")
     assert found == {(e, min(group), len(group)) for group in groups for e in group}
+
+
+def test_people_are_read_once(spark):
+    """A user has dozens of keys, so they are made and moved once, not again for every step of the search."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    # Made-up people; the first two are one person with a letter missing.
+    people = [("a@x.test", "Mustermann", "Annegret"), ("b@x.test", "Mustermann", "Anegret"), ("c@x.test", "Beispiel", "Konrad")]
+    rows = spark.sparkContext.parallelize(people, 1).map(counted)
+    users = spark.createDataFrame(rows, "email string, last_name string, first_name string").select(
+        "*", F.lit("1980-02-03").cast("date").alias("birthdate"), *[F.lit(None).cast("string").alias(c) for c in ("street", "house_number")])
+    found = {(r["email"], r["cluster"], r["size"]) for r in misspelt_people(users).collect()}
+    assert found == {("a@x.test", "a@x.test", 2), ("b@x.test", "a@x.test", 2)}
+    assert read.value == len(people)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from umzug.functions.text import strip
 from umzug.operators.graph import min_label_components
 from umzug.plans.model import Migration
+from umzug.session import checkpoint_dir
 
 SEED = 7
 
@@ -148,11 +149,15 @@ def misspelt_people(users: DataFrame) -> DataFrame:
             _without_one("name"), lambda n: F.concat_ws("|", F.lit("home"), "born", "home", n))).otherwise(none),
         F.when((long_name | full_name) & F.col("has_home"), F.transform(
             _without_one("born"), lambda b: F.concat_ws("|", F.lit("born"), "name", "home", b))).otherwise(none))
-    keyed = rows.select("email", F.explode(keys).alias("key"))
+    # A user has dozens of keys.  Each is shortened to 96 bits of hash and moved once, for both steps below.
+    keyed = (rows.select("email", F.explode(keys).alias("text"))
+             .select("email", F.xxhash64("text").alias("key"), F.hash("text").alias("key2")).repartition("key", "key2"))
     # Everyone with a key is linked to the first of them: one link a user instead of one a pair.
-    first = keyed.groupBy("key").agg(F.min("email").alias("first"), F.max("email").alias("last")).where("first != last")
-    links = (keyed.join(first, "key").where(F.col("email") != F.col("first"))
+    first = keyed.groupBy("key", "key2").agg(F.min("email").alias("first"), F.max("email").alias("last")).where("first != last")
+    links = (keyed.join(first, ["key", "key2"]).where(F.col("email") != F.col("first"))
              .select(F.col("email").alias("src"), F.col("first").alias("dst")).distinct())
+    checkpoint_dir(users.sparkSession)
+    links = links.checkpoint()  # the search reads them many times
     nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct().withColumn("label", F.col("id"))
     members = min_label_components(nodes, links)
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
