@@ -113,3 +113,17 @@ def test_reloading_documents_appends_only_open_key_messages(spark, odd_dir):
     msgs1, msgs2 = read(first["messages"]), read(second["messages"])
     open_rows = msgs1.where(F.col("conversation_id").isNull() | F.col("ts").isNull()).count()
     assert msgs2.count() == msgs1.count() + open_rows
+
+
+def test_resolved_edges_are_grouped_without_moving_them_again(spark):
+    from umzug.plans.documents import resolve_endpoints
+    edges = spark.createDataFrame([("a", "b"), ("a", "x"), ("x", "b"), ("b", "a")], "owner string, target string").hint("merge")
+    users = spark.createDataFrame([("a",), ("b",)], "email string").hint("merge")
+
+    def moves(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    resolved = resolve_endpoints(edges, users, "owner", "target")
+    grouped = resolved.groupBy("owner", "target").count()
+    assert {tuple(r) for r in grouped.collect()} == {("a", "b", 1), ("b", "a", 1)}
+    assert moves(resolved) == moves(resolved.groupBy("owner").count()) > 0
