@@ -85,3 +85,11 @@ def test_edge_times_are_utc_and_strict(spark):
     assert got[2:] == [None, None, None]
     df = spark.createDataFrame([("2024-01-01 23:30:00",)], "v string")
     assert df.select(utc_day(parse_utc_timestamp("v"))).first()[0] == dt.date(2024, 1, 1)
+
+
+def test_edge_times_of_any_valid_day(spark):
+    from umzug.functions.times import parse_utc_timestamp
+    times = {"0000-01-01 00:00:00": True, "2024-02-29T23:59:59": True, " 9999-12-31 00:00:00 ": True, "2023-02-29 00:00:00": False,
+             "2024-01-01 24:00:00": False, "2024-01-01 23:59:60": False, "2024-1-01 00:00:00": False, "": False}
+    rows = spark.createDataFrame([(t,) for t in times], "t string")
+    assert {r["t"]: r["ok"] for r in rows.select("t", parse_utc_timestamp("t").isNotNull().alias("ok")).collect()} == times
