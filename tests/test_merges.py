@@ -127,3 +127,23 @@ def test_resolved_edges_are_grouped_without_moving_them_again(spark):
     grouped = resolved.groupBy("owner", "target").count()
     assert {tuple(r) for r in grouped.collect()} == {("a", "b", 1), ("b", "a", 1)}
     assert moves(resolved) == moves(resolved.groupBy("owner").count()) > 0
+
+
+def test_only_keys_are_sorted_for_ids(spark, small_dir, monkeypatch):
+    """Numbering sorts and stores its rows, so profiles and message texts stay out of it."""
+    from types import SimpleNamespace
+
+    from umzug.plans import migrate, model, withdrawals
+    numbered = []
+
+    def seen(df, order_cols):
+        numbered.append(df.columns)
+        return assign_dense_ids(df, order_cols)
+
+    for module in (model, migrate, withdrawals):
+        monkeypatch.setattr(module, "assign_dense_ids", seen)
+    m = model.Migration.from_folder(spark, small_dir)
+    migrate.target_tables(m)
+    withdrawals.start_from_migration(m, SimpleNamespace(publish=lambda tables: None))
+    assert ["first_ord", "email"] in numbered and ["doc_id", "pos"] in numbered
+    assert not [c for columns in numbered for c in columns if c in ("last_name", "content")]
