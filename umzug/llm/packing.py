@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ BLOCK_PIECES, BLOCK_SEQUENCES = 2000, 16
 FREE_ROOM = 1 / 256
 #: Tokens after which a task passes on the ids it has, so that it never holds those of many long texts.
 BATCH_TOKENS = 1 << 19
-#: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 150_000
+#: Distinct words whose ids a task remembers, at about 40 bytes each, and parts of words, which take more.
+KNOWN_WORDS, KNOWN_PARTS = 400_000, 30_000
 #: Printable ASCII and accented Latin letters: one character each in every normal form and letter case.
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]*")
 
@@ -63,12 +64,13 @@ class WordEncoder:
                                 .replace("\\p{N}", digits)).findall
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.byte_names = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(33, 256)}
+        self.parts: dict[str, list[int]] = {}  # ids of the matches within words of several
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[int, int] = {}  # by hash
-        self.parts: dict[str, list[int]] = {}  # ids of the matches within words of several
-        self.ids, self.starts, self.used = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.int64), 0
+        # Known words in the order of their hashes: where the ids of each begin, and how many it has.
+        self.hashes, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def word_ids(self, word: str) -> list[int]:
         if not PLAIN_WORD.fullmatch(word):
@@ -76,6 +78,8 @@ class WordEncoder:
         parts = self.split(word.lower())
         if len(parts) == 1:
             return self.part_ids(parts[0])
+        if len(self.parts) > KNOWN_PARTS:
+            self.parts = {}
         ids = []
         for part in parts:
             if part not in self.parts:
@@ -86,29 +90,29 @@ class WordEncoder:
     def part_ids(self, part: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(part.translate(self.byte_names))]
 
-    def learn(self, key: int, word: bytes) -> int:
-        ids, number = self.word_ids(word.decode()), len(self.numbers)
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        if number + 2 > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.ids[self.used:self.used + len(ids)] = ids
-        self.used += len(ids)
-        self.starts[number + 1] = self.used
-        self.numbers[key] = number
-        return number
+    def learn(self, hashes: np.ndarray, words: Iterator[str]) -> None:
+        """Remember the ids of new words, which come in the order of their hashes."""
+        ids = [self.word_ids(word) for word in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.begins, self.sizes = (
+            np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.begins, begins), (self.sizes, sizes)))
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin (and the last one's end)."""
-        if len(self.numbers) > KNOWN_WORDS:
+        if len(self.hashes) > KNOWN_WORDS:
             self.forget()
         starts, ends, hashes, first = words(texts, separators=(10, 32))
         distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-        get, learn, data = self.numbers.get, self.learn, texts.data
-        numbers = np.fromiter(
-            (n if (n := get(key)) is not None else learn(key, data[starts[i]:ends[i]].tobytes())
-             for key, i in zip(distinct.tolist(), at.tolist())), np.int64, len(distinct))[which]
-        begins, sizes = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
+        place = np.searchsorted(self.hashes, distinct)
+        new = place == len(self.hashes)
+        new[~new] = self.hashes[place[~new]] != distinct[~new]
+        data, spans = texts.data.tobytes(), zip(starts[at[new]].tolist(), ends[at[new]].tolist())
+        self.learn(distinct[new], (data[lo:hi].decode() for lo, hi in spans))
+        known = np.searchsorted(self.hashes, distinct)[which]
+        begins, sizes = self.begins[known], self.sizes[known]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(begins - before[:-1], sizes) + np.arange(before[-1])]
         return ids, before[first]
