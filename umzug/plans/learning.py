@@ -6,6 +6,8 @@ estimators, trained and applied on the cluster.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -35,28 +37,26 @@ def like_features(m: Migration) -> DataFrame:
     """Per like: hobby overlap, popularity, reciprocity, stated interest and age gap.
 
     ``age_known`` tells people of one age from those whose gap is unknown.
+    What is known of a person is gathered first, so that likes are dealt out
+    once by either side and are not multiplied by hobbies.
     """
     likes = m.likes.select("liker_email", "liked_email", "status")
-    owned = m.user_hobbies.select(F.col("email").alias("liked_email"), "hobby")
-    rated = m.hobby_preferences.select(F.col("email").alias("liker_email"), "hobby", "score")
-    overlap = (likes.select("liker_email", "liked_email").join(owned, "liked_email")
-               .join(rated, ["liker_email", "hobby"]).groupBy("liker_email", "liked_email")
-               .agg(F.count(F.lit(1)).alias("shared"), F.sum("score").alias("compatibility")))
-    in_deg = m.likes.groupBy(F.col("liked_email")).agg(F.count(F.lit(1)).alias("liked_in_degree"))
-    out_deg = m.likes.groupBy(F.col("liker_email")).agg(F.count(F.lit(1)).alias("liker_out_degree"))
-    reverse = m.likes.select(F.col("liked_email").alias("liker_email"), F.col("liker_email").alias("liked_email"),
-                             F.lit(1.0).alias("reverse_like"))
+    reverse = likes.select(F.col("liked_email").alias("liker_email"), F.col("liker_email").alias("liked_email"), F.lit(1.0).alias("reverse_like"))
     users = m.users.select("email", "gender", "birthdate")
-    wanted = m.user_interests.select(F.col("email").alias("liker_email"), F.col("gender").alias("_g"),
-                                     F.lit(1.0).alias("gender_wanted"))
-    liked_info = users.select(F.col("email").alias("liked_email"), F.col("gender").alias("_g"),
-                              F.col("birthdate").alias("_bd_liked"))
-    liker_info = users.select(F.col("email").alias("liker_email"), F.col("birthdate").alias("_bd_liker"))
-    df = (likes.join(overlap, ["liker_email", "liked_email"], "left")
-          .join(in_deg, "liked_email", "left").join(out_deg, "liker_email", "left")
-          .join(reverse, ["liker_email", "liked_email"], "left")
-          .join(liked_info, "liked_email", "left").join(wanted, ["liker_email", "_g"], "left")
-          .join(liker_info, "liker_email", "left")
+    owned = m.user_hobbies.groupBy("email").agg(F.collect_list("hobby").alias("_owned"))
+    rated = m.hobby_preferences.groupBy("email").agg(F.collect_list(F.struct("hobby", "score")).alias("_rated"))
+    wanted = m.user_interests.groupBy("email").agg(F.collect_list("gender").alias("_wanted"))
+    liked = (likes.groupBy(F.col("liked_email").alias("email")).agg(F.count(F.lit(1)).alias("liked_in_degree"))
+             .join(users, "email", "left").join(owned, "email", "left")
+             .select(F.col("email").alias("liked_email"), "liked_in_degree", F.col("gender").alias("_g"), F.col("birthdate").alias("_bd_liked"), "_owned"))
+    liker = (likes.groupBy(F.col("liker_email").alias("email")).agg(F.count(F.lit(1)).alias("liker_out_degree"))
+             .join(users, "email", "left").join(rated, "email", "left").join(wanted, "email", "left")
+             .select(F.col("email").alias("liker_email"), "liker_out_degree", F.col("birthdate").alias("_bd_liker"), "_rated", "_wanted"))
+    common = F.filter("_rated", lambda r: F.array_contains("_owned", r["hobby"]))
+    df = (likes.join(reverse, ["liker_email", "liked_email"], "left").join(liked, "liked_email").join(liker, "liker_email")
+          .withColumn("shared", F.array_size(common))
+          .withColumn("compatibility", F.aggregate(common, F.lit(0).cast("bigint"), lambda total, r: total + F.coalesce(r["score"], F.lit(0))))
+          .withColumn("gender_wanted", F.array_contains("_wanted", F.col("_g")))
           .withColumn("age_gap", F.abs(F.datediff("_bd_liked", "_bd_liker")) / F.lit(365.25))
           .withColumn("age_known", F.col("age_gap").isNotNull()))
     return df.select("liker_email", "liked_email", F.lower(strip("status")).alias("state"),
@@ -65,7 +65,11 @@ def like_features(m: Migration) -> DataFrame:
 
 def like_acceptance_model(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each pending like is accepted, learned from answered likes."""
-    feats = VectorAssembler(inputCols=LIKE_FEATURES, outputCol="features").transform(like_features(_m(spark, folder)))
+    # Written once: training and scoring both read them.
+    written = f"{checkpoint_dir(spark)}/like-features-{uuid.uuid4().hex}"
+    (like_features(_m(spark, folder)).where(F.col("state").isin("accepted", "rejected", "pending"))
+     .write.option("compression", "zstd").parquet(written))
+    feats = VectorAssembler(inputCols=LIKE_FEATURES, outputCol="features").transform(spark.read.parquet(written))
     answered = feats.where(F.col("state").isin("accepted", "rejected")).withColumn(
         "label", (F.col("state") == "accepted").cast("double"))
     pending = feats.where(F.col("state") == "pending")
