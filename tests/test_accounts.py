@@ -78,3 +78,14 @@ def test_a_stopped_run_changes_nothing_for_readers(spark, tmp_path):
     later.publish({"b": spark.range(1)})
     assert len(later.remove_old()) == 2  # what another run wrote stays and is named
     assert versions.read("a").count() == 2
+
+
+def test_erased_rows_are_counted_without_joining_tables_again(spark, small_dir):
+    result = privacy.erase_accounts(spark, small_dir)
+    assert "SortMergeJoin" not in (plan := result._jdf.queryExecution().sparkPlan().toString()) and "HashJoin" not in plan
+    m = Migration.from_folder(spark, small_dir).materialized()
+    gone = {r["email"] for r in privacy.erased_users(m).collect()}
+    found = {r["table_name"]: (r["removed"], r["anonymized"]) for r in result.collect()}
+    assert gone and found["users"] == (len(gone), 0)
+    assert found["likes"] == (sum(bool(gone & {r[0], r[1]}) for r in m.likes.select("liker_email", "liked_email").collect()), 0)
+    assert found["messages"] == (0, sum(bool(gone & {r[0], r[1]}) for r in m.messages.select("sender_email", "receiver_email").collect()))

@@ -95,40 +95,21 @@ def erase_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Erase requesting users: publish all affected tables without them; return rows removed and messages anonymised per table."""
     m = _m(spark, folder)
     versions = versions_of(m, "erasure")
-    versions.publish(erase(m))
+    after = erase(m)
+    versions.publish(after)
     versions.remove_old()
-    erased = erased_users(m)
-    gone = erased.select("email")
 
-    def touching(df: DataFrame, *cols: str) -> DataFrame:
-        hit = F.lit(False)
-        for c in cols:
-            hit = hit | F.col(f"_{c}").isNotNull()
-        for c in cols:
-            df = df.join(gone.select(F.col("email").alias(f"_{c}")), F.col(c) == F.col(f"_{c}"), "left")
-        return df.where(hit)
-
-    def removed(name: str, df: DataFrame, *cols: str) -> DataFrame:
-        return touching(df, *cols).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("removed"),
-                                       F.lit(0).cast("bigint").alias("anonymized"))
-
-    anonymized = touching(m.messages, "sender_email", "receiver_email").agg(
-        F.lit("messages").alias("table_name"), F.lit(0).cast("bigint").alias("removed"),
-        F.count(F.lit(1)).alias("anonymized"))
-    parts = [
-        removed("users", m.users, "email"),
-        removed("user_interests", m.user_interests, "email"),
-        removed("hobby_preferences", m.hobby_preferences, "email"),
-        removed("user_hobbies", m.user_hobbies, "email"),
-        removed("likes", m.likes, "liker_email", "liked_email"),
-        removed("friendships", m.friendships, "email_1", "email_2"),
-        removed("pictures", m.pictures, "owner_email"),
-        anonymized,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def counted(name: str, df: DataFrame, sign: int) -> DataFrame:
+        anonymized = F.count("anonymized_at") if "anonymized_at" in df.columns else F.lit(0).cast("bigint")
+        return df.agg(F.lit(name).alias("table_name"), (F.count(F.lit(1)) * sign).alias("removed"), anonymized.alias("anonymized"))
+
+    # What was deleted is what the new tables lack, so nothing is joined again to count it.
+    rows = None
+    for name in after:
+        before = m.users_with_ids if name == "users" else getattr(m, name)
+        both = counted(name, before, 1).unionByName(counted(name, versions.read(name), -1))
+        rows = both if rows is None else rows.unionByName(both)
+    return rows.groupBy("table_name").agg(F.sum("removed").alias("removed"), F.sum("anonymized").alias("anonymized"))
 
 
 def anonymized_messages(spark: SparkSession, folder: str) -> DataFrame:
